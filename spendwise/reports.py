@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwise.operators import cleaning, marts
+from spendwise.operators import cleaning, marts, quality, spend
 from spendwise.sources import tables
 
 # Reference date for recency-style reports over the bundled history (it ends in 2019).
@@ -109,3 +109,160 @@ def spend_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_by_year_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.spend_by_year_gender(client_summary(spark, data_dir))
+
+
+# --- data quality ---------------------------------------------------------
+
+def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest received version of each purchase id."""
+    return quality.dedup_transactions(tables.card_purchases(spark, data_dir))
+
+
+def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_transaction_ids(tables.card_purchases(spark, data_dir))
+
+
+def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_dimension_keys(tables.cardholders(spark, data_dir),
+                                            tables.payment_cards(spark, data_dir))
+
+
+def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_transactions(tables.card_purchases(spark, data_dir),
+                                       tables.cardholders(spark, data_dir),
+                                       tables.payment_cards(spark, data_dir),
+                                       mcc_codes(spark, data_dir))
+
+
+def card_owner_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.card_owner_mismatch(tables.card_purchases(spark, data_dir),
+                                       tables.payment_cards(spark, data_dir))
+
+
+def amount_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.amount_parse_failures(tables.card_purchases(spark, data_dir))
+
+
+def merchant_city_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.merchant_city_variants(tables.card_purchases(spark, data_dir))
+
+
+def mcc_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.mcc_lookup_conflicts(tables.mcc_code_documents(spark, data_dir))
+
+
+def expired_card_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.expired_card_purchases(tables.card_purchases(spark, data_dir),
+                                          cards(spark, data_dir))
+
+
+def pre_open_card_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.pre_open_card_purchases(tables.card_purchases(spark, data_dir),
+                                           tables.payment_cards(spark, data_dir))
+
+
+def _profiled_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
+        "card_purchases": tables.card_purchases(spark, data_dir),
+        "cardholders": tables.cardholders(spark, data_dir),
+        "payment_cards": tables.payment_cards(spark, data_dir),
+    }
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.raw_column_profile(_profiled_tables(spark, data_dir))
+
+
+def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.approx_column_profile(_profiled_tables(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_report(tables.card_purchases(spark, data_dir))
+
+
+# --- spend analytics ------------------------------------------------------
+
+def client_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.client_monthly_spend(transactions(spark, data_dir))
+
+
+def top_merchants_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.top_merchants_by_month(transactions(spark, data_dir))
+
+
+def top_industries_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.top_industries_by_state(transactions(spark, data_dir))
+
+
+def industry_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.industry_share_by_month(transactions(spark, data_dir))
+
+
+def mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.mom_growth(transactions(spark, data_dir))
+
+
+def merchant_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.merchant_rolling_spend(transactions(spark, data_dir))
+
+
+def channel_pivot_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.channel_pivot_by_year(transactions(spark, data_dir))
+
+
+def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.refund_summary(transactions(spark, data_dir))
+
+
+def state_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.state_spend_summary(transactions(spark, data_dir))
+
+
+def city_state_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.city_state_spend(transactions(spark, data_dir))
+
+
+def card_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.card_utilization(transactions(spark, data_dir), cards(spark, data_dir))
+
+
+def client_debt_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.client_debt_to_income(users(spark, data_dir))
+
+
+def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.client_cohort_retention(transactions(spark, data_dir))
+
+
+def new_merchants_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.new_merchants_by_month(transactions(spark, data_dir))
+
+
+def dormant_cards(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return spend.dormant_cards(tables.card_purchases(spark, data_dir),
+                               tables.payment_cards(spark, data_dir), as_of)
+
+
+def weekday_hour_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.weekday_hour_spend(dedup_transactions(spark, data_dir))
+
+
+def daily_spend_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.daily_spend_series(transactions(spark, data_dir))
+
+
+def age_at_purchase_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.age_at_purchase_spend(transactions(spark, data_dir), users(spark, data_dir))
+
+
+def credit_band_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.credit_band_spend(transactions(spark, data_dir), users(spark, data_dir))
+
+
+def home_grid_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.home_grid_spend(transactions(spark, data_dir), users(spark, data_dir))
+
+
+def client_card_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.client_card_portfolio(cards(spark, data_dir))
