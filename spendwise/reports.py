@@ -14,7 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwise.operators import cleaning, marts, quality, spend
+from spendwise.operators import (
+    affinity, cleaning, graph, marts, quality, ranking, scoring, segments, sequences,
+    sketches, spend, trend,
+)
 from spendwise.sources import tables
 
 # Reference date for recency-style reports over the bundled history (it ends in 2019).
@@ -266,3 +269,80 @@ def home_grid_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_card_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.client_card_portfolio(cards(spark, data_dir))
+
+
+# --- sequences, sketches, rankings ----------------------------------------
+
+def client_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.client_running_spend(dedup_transactions(spark, data_dir))
+
+
+def card_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.card_velocity_alerts(dedup_transactions(spark, data_dir))
+
+
+def card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.card_bursts(dedup_transactions(spark, data_dir))
+
+
+def client_spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.client_spend_anomalies(dedup_transactions(spark, data_dir))
+
+
+def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_merchants(tables.card_purchases(spark, data_dir))
+
+
+def approx_daily_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_daily_distinct_clients(tables.card_purchases(spark, data_dir))
+
+
+def amount_quantiles_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.amount_quantiles_by_industry(transactions(spark, data_dir))
+
+
+def client_rfm_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return ranking.client_rfm_scores(transactions(spark, data_dir), as_of)
+
+
+# Audit sample parameters: one percent per (year, industry) stratum, fixed seed.
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 20240101
+
+
+def stratified_transaction_sample(spark: SparkSession, data_dir: str,
+                                  fraction: float = SAMPLE_FRACTION,
+                                  seed: int = SAMPLE_SEED) -> DataFrame:
+    return ranking.stratified_sample(transactions(spark, data_dir),
+                                     ["year", "merchant_industry"], fraction, seed)
+
+
+def shared_card_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.shared_card_client_groups(tables.card_purchases(spark, data_dir),
+                                           tables.payment_cards(spark, data_dir))
+
+
+def industry_affinity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.industry_affinity_pairs(transactions(spark, data_dir))
+
+
+def industry_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trend.industry_spend_trend(transactions(spark, data_dir))
+
+
+def monthly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trend.monthly_spend_forecast(transactions(spark, data_dir))
+
+
+def client_segments_kmeans(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return segments.client_segments_kmeans(transactions(spark, data_dir),
+                                           users(spark, data_dir), as_of)
+
+
+def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.transaction_anomaly_scores(dedup_transactions(spark, data_dir),
+                                              cards(spark, data_dir), users(spark, data_dir))
+
+
+def mask_card_export_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.mask_card_export(cards(spark, data_dir))
