@@ -50,13 +50,15 @@ def label_industry(purchases: DataFrame, mcc_codes: DataFrame) -> DataFrame:
     return purchases.join(lookup, purchases["mcc"] == lookup["mcc_id"], "left")
 
 
-def clean_transactions(purchases: DataFrame, mcc_codes: DataFrame) -> DataFrame:
+def clean_transactions(purchases: DataFrame, mcc_codes: DataFrame,
+                       keep: list[str] | None = None) -> DataFrame:
     """Raw purchase records to the clean transaction table (14 columns).
 
     ``date`` is the calendar date of the purchase time, ``year``/``month``
     come from it. Money follows the money rule. Afterwards NULL use_chip,
     merchant_city, merchant_state, merchant_industry and currency become
-    ``N/A``. ``zip`` and ``mcc`` are dropped.
+    ``N/A``. ``zip`` and ``mcc`` are dropped. ``keep`` names raw columns to
+    carry along after the clean ones (such as ``received_at``).
     """
     joined = label_industry(purchases, mcc_codes)
     day = calendar_date(F.col("date"))
@@ -75,6 +77,7 @@ def clean_transactions(purchases: DataFrame, mcc_codes: DataFrame) -> DataFrame:
         currency_code("amount").alias("currency"),
         F.year(day).alias("year"),
         F.month(day).alias("month"),
+        *[F.col(c) for c in (keep or [])],
     )
     return fill_missing_text(typed)
 

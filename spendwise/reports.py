@@ -18,7 +18,12 @@ from spendwise.operators import (
     affinity, cleaning, graph, marts, quality, ranking, scoring, segments, sequences,
     sketches, spend, trend,
 )
-from spendwise.sources import tables
+from spendwise import schemas
+from spendwise.plans import jobs, maintenance
+from spendwise.plans import landing as landing_job
+from spendwise.settings import join_path, new_run_dir
+from spendwise.sources import landing as landing_source
+from spendwise.sources import storage, tables
 
 # Reference date for recency-style reports over the bundled history (it ends in 2019).
 DEFAULT_AS_OF = dt.date(2020, 1, 1)
@@ -346,3 +351,83 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_card_export_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.mask_card_export(cards(spark, data_dir))
+
+
+# --- jobs that write tables -----------------------------------------------
+# Each run writes below a fresh folder in the shared work folder and returns
+# what it read back, so the result stays valid after the call.
+
+def build_clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "build_clean_layer")
+    return jobs.build_clean_layer(spark, data_dir, join_path(out, "clean"))
+
+
+def build_marts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    out = new_run_dir(spark, "build_marts")
+    clean = join_path(out, "clean")
+    jobs.build_clean_layer(spark, data_dir, clean)
+    return jobs.build_marts(spark, clean, join_path(out, "marts"), as_of)
+
+
+def build_marts_for_period(spark: SparkSession, data_dir: str,
+                           start_year: int = DEFAULT_START_YEAR,
+                           no_of_years: int = DEFAULT_NO_OF_YEARS,
+                           as_of=DEFAULT_AS_OF) -> DataFrame:
+    out = new_run_dir(spark, "build_marts_for_period")
+    clean = join_path(out, "clean")
+    jobs.build_clean_layer(spark, data_dir, clean)
+    return jobs.build_marts_for_period(spark, clean, join_path(out, "period_marts"),
+                                       start_year, no_of_years, as_of)
+
+
+def full_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    out = new_run_dir(spark, "full_refresh")
+    return jobs.full_refresh(spark, data_dir, join_path(out, "clean"),
+                             join_path(out, "marts"), as_of)
+
+
+def compact_transaction_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "compact_transaction_partitions")
+    clean = join_path(out, "clean")
+    jobs.build_clean_layer(spark, data_dir, clean)
+    return maintenance.compact_transactions(spark, clean)
+
+
+# Batches per commit of the incremental load: a year of receipt days per commit.
+INCREMENTAL_DAYS_PER_COMMIT = 366
+
+
+def incremental_clean_load(spark: SparkSession, data_dir: str,
+                           days_per_commit: int = INCREMENTAL_DAYS_PER_COMMIT) -> DataFrame:
+    out = new_run_dir(spark, "incremental_clean_load")
+    return maintenance.incremental_clean_load(
+        spark, tables.card_purchases(spark, data_dir), mcc_codes(spark, data_dir),
+        join_path(out, "transactions"), days_per_commit)
+
+
+def mask_card_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the analyst card export with masked numbers and read it back."""
+    out = new_run_dir(spark, "mask_card_export")
+    path = join_path(out, "card_export")
+    storage.write_table(spend.mask_card_export(cards(spark, data_dir)), path)
+    return storage.read_table(spark, path, schemas.CARD_DATA)
+
+
+def write_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the deduplicated purchase records as a table and read it back."""
+    out = new_run_dir(spark, "dedup_transactions")
+    path = join_path(out, "purchases_latest")
+    storage.write_table(dedup_transactions(spark, data_dir), path)
+    return storage.read_table(spark, path, schemas.CARD_PURCHASES)
+
+
+# --- landed CSV files -----------------------------------------------------
+
+def parse_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records from the landed CSV lines (headers, blanks and cut files skipped)."""
+    return landing_source.parse_landing_lines(tables.landing_lines(spark, data_dir))
+
+
+def quarantine_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "quarantine_landing_lines")
+    return landing_job.quarantine_landing(spark, tables.landing_lines(spark, data_dir), out)

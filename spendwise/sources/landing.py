@@ -54,7 +54,7 @@ def split_fields(line: Column) -> Column:
 def parse_date_text(c: Column) -> Column:
     """``yyyy-MM-dd`` with an optional time of day to a date; NULL otherwise."""
     day = F.regexp_extract(c, DATE_TEXT, 1)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(day, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_TEXT), F.try_to_date(day, "yyyy-MM-dd"))
 
 
 def typed_field(name: str, text: Column) -> Column:
