@@ -66,3 +66,10 @@ def dti_band(ratio: Column | str) -> Column:
     """``none`` for 0, else ``<1``, ``1-2``, ``2-3`` or ``>=3``; NULL for NULL."""
     r = _col(ratio)
     return F.when(r == 0, F.lit("none")).otherwise(band(r, DTI_BANDS))
+
+
+def age_band_sql(col: str) -> str:
+    """DuckDB expression equal to ``age_band``, for oracle queries."""
+    parts = " ".join(f"WHEN {col} >= {lower} THEN '{label}'"
+                     for lower, label in reversed(AGE_BANDS) if lower is not None)
+    return f"CASE {parts} WHEN {col} IS NOT NULL THEN '{AGE_BANDS[0][1]}' END"

@@ -83,3 +83,13 @@ def epoch_micros(c: Column | str) -> Column:
     """
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
     return F.timestamp_diff("MICROSECOND", epoch, _col(c).cast("timestamp_ntz"))
+
+
+# --- the same rules in DuckDB SQL, for oracle queries -----------------------
+
+def month_year_end_sql(col: str) -> str:
+    """DuckDB expression equal to ``month_year_end`` for a text column."""
+    valid = f"(regexp_matches({col}, '^(0[1-9]|1[0-2])[\\s\\S][0-9]{{4}}') AND substr({col}, 4, 4) <> '0000')"
+    first = (f"make_date(CAST(substr({col}, 4, 4) AS INTEGER), "
+             f"CAST(substr({col}, 1, 2) AS INTEGER), 1)")
+    return f"(CASE WHEN {valid} THEN last_day({first}) END)"

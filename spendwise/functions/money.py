@@ -87,3 +87,23 @@ def format_percent(c: Column | str, decimals: int = 2) -> Column:
     """A fraction as percentage text with fixed decimals: 0.125 -> ``12.50%``; NULL stays NULL."""
     x = _col(c)
     return F.when(x.isNotNull(), F.format_string(f"%.{decimals}f%%", x.cast("double") * 100))
+
+
+# --- the same rule in DuckDB SQL, for oracle queries ------------------------
+
+def money_symbol_sql(col: str) -> str:
+    return f"(CASE WHEN regexp_matches({col}, '^[^0-9+.\\-]') THEN substr({col}, 1, 1) ELSE '' END)"
+
+
+def parse_amount_sql(col: str) -> str:
+    """DuckDB expression equal to ``parse_amount`` for a text column."""
+    sym = money_symbol_sql(col)
+    rest = f"(CASE WHEN {sym} <> '' THEN substr({col}, 2) ELSE {col} END)"
+    return (f"(CASE WHEN regexp_full_match({rest}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN TRY_CAST({rest} AS DECIMAL(18,2)) END)")
+
+
+def currency_code_sql(col: str) -> str:
+    """DuckDB expression equal to ``currency_code`` for a text column."""
+    sym = money_symbol_sql(col)
+    return f"(CASE WHEN {sym} = '$' THEN 'USD' WHEN {sym} <> '' THEN {sym} END)"

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendwise.operators.cleaning import with_clean
+
 MIN_SUPPORT = 0.01
 
 
@@ -71,3 +73,21 @@ def industry_affinity_pairs(tx: DataFrame, min_support: float = MIN_SUPPORT) ->
             .join(F.broadcast(names_a), "a").join(F.broadcast(names_b), "b")
             .select("industry_a", "industry_b", F.col("n").alias("both_clients"),
                     support.alias("support"), confidence.alias("confidence"), lift.alias("lift")))
+
+
+# --- oracle SQL (DuckDB): the same counts by a plain self join --------------
+
+INDUSTRY_AFFINITY_PAIRS_SQL = with_clean("""
+SELECT a.merchant_industry AS industry_a, b.merchant_industry AS industry_b,
+       count(*) AS both_clients,
+       count(*) / any_value(c.total) AS support,
+       count(*) / any_value(na.n) AS confidence,
+       (count(*) / any_value(na.n)) / (any_value(nb.n) / any_value(c.total)) AS lift
+FROM b a JOIN b b ON a.client_id = b.client_id AND a.merchant_industry <> b.merchant_industry
+JOIN (SELECT merchant_industry, CAST(count(*) AS DOUBLE) AS n FROM b GROUP BY 1) na
+  ON na.merchant_industry = a.merchant_industry
+JOIN (SELECT merchant_industry, CAST(count(*) AS DOUBLE) AS n FROM b GROUP BY 1) nb
+  ON nb.merchant_industry = b.merchant_industry
+CROSS JOIN (SELECT CAST(count(DISTINCT client_id) AS DOUBLE) AS total FROM b) c
+GROUP BY 1, 2 HAVING count(*) >= 0.01 * any_value(c.total)
+""", b="""SELECT DISTINCT client_id, merchant_industry FROM tx WHERE client_id IS NOT NULL""")

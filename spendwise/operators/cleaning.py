@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwise import schemas
-from spendwise.functions.calendar import calendar_date, month_year_end
-from spendwise.functions.money import currency_code, parse_amount
+from spendwise.functions.calendar import calendar_date, month_year_end, month_year_end_sql
+from spendwise.functions.money import (
+    currency_code, currency_code_sql, parse_amount, parse_amount_sql,
+)
 from spendwise.functions.text import integer_key, trim_spaces
 from spendwise.operators.lookup import checked_broadcast
 from spendwise.sources.category_document import latest_entries
@@ -124,3 +126,54 @@ def filter_period(transactions: DataFrame, start_year: int, no_of_years: int) ->
     laid out by year, the predicate prunes partitions at the scan.
     """
     return transactions.where(F.col("year").between(start_year, start_year + no_of_years))
+
+
+# --- oracle SQL (DuckDB, over the raw tables as views) ----------------------
+
+CLEAN_MCC_CODES_SQL = """
+SELECT CASE WHEN regexp_full_match(key, '[0-9]+') THEN TRY_CAST(key AS INTEGER) END AS mcc_id,
+       trim(name, ' ') AS merchant_industry
+FROM (SELECT d.file_name, e.key, arg_max(e.value ->> '$', e.id) AS name
+      FROM mcc_code_documents d, json_each(d.body) e
+      GROUP BY d.file_name, e.key)
+"""
+
+CLEAN_TRANSACTIONS_SQL = f"""
+SELECT p.id, CAST(p.date AS DATE) AS date, p.client_id, p.card_id,
+       {parse_amount_sql('p.amount')} AS amount,
+       coalesce(p.use_chip, 'N/A') AS use_chip, p.merchant_id, m.mcc_id,
+       coalesce(p.merchant_city, 'N/A') AS merchant_city,
+       coalesce(p.merchant_state, 'N/A') AS merchant_state,
+       coalesce(m.merchant_industry, 'N/A') AS merchant_industry,
+       coalesce({currency_code_sql('p.amount')}, 'N/A') AS currency,
+       CAST(year(p.date) AS INTEGER) AS year, CAST(month(p.date) AS INTEGER) AS month
+FROM card_purchases p LEFT JOIN ({CLEAN_MCC_CODES_SQL}) m ON p.mcc = m.mcc_id
+"""
+
+CLEAN_CARDHOLDERS_SQL = f"""
+SELECT id, current_age, retirement_age, birth_year, birth_month, gender, latitude, longitude,
+       {parse_amount_sql('per_capita_income')} AS per_capita_income,
+       {parse_amount_sql('yearly_income')} AS yearly_income,
+       {parse_amount_sql('total_debt')} AS total_debt,
+       credit_score, {currency_code_sql('total_debt')} AS currency
+FROM cardholders
+"""
+
+CLEAN_PAYMENT_CARDS_SQL = f"""
+SELECT id, client_id, card_brand, card_type, card_number,
+       {month_year_end_sql('expires')} AS expires_date, has_chip,
+       {parse_amount_sql('credit_limit')} AS credit_limit,
+       {currency_code_sql('credit_limit')} AS currency,
+       {month_year_end_sql('acct_open_date')} AS acct_open_date
+FROM payment_cards
+"""
+
+
+def with_clean(sql: str, **ctes: str) -> str:
+    """Prefix ``sql`` with CTEs ``tx``, ``users`` and ``cards`` of the clean tables, then ``ctes``."""
+    parts = {"tx": CLEAN_TRANSACTIONS_SQL, "users": CLEAN_CARDHOLDERS_SQL,
+             "cards": CLEAN_PAYMENT_CARDS_SQL, **ctes}
+    return "WITH " + ", ".join(f"{k} AS ({v})" for k, v in parts.items()) + " " + sql
+
+
+SPEND_IN_PERIOD_SQL = with_clean("SELECT * FROM tx WHERE year BETWEEN 2016 AND 2018")

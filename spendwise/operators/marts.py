@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendwise.functions.bands import age_band
+from spendwise.functions.bands import age_band, age_band_sql
 from spendwise.functions.calendar import days_since
 from spendwise.functions.money import format_percent, growth_ratio
+from spendwise.operators.cleaning import with_clean
 from spendwise.operators.lookup import lookup
 from spendwise.operators.measures import average, distinct_count, total, tx_count
 
@@ -159,3 +160,61 @@ def build_all(transactions: DataFrame, users: DataFrame, cards: DataFrame,
         "yoy_growth": yoy_growth(transactions),
         "client_recency": client_recency(transactions, as_of),
     }
+
+
+# --- oracle SQL (DuckDB, over the raw tables as views) ----------------------
+
+_AVG_SQL = "CAST(sum(amount) AS DOUBLE) / nullif(count(amount), 0)"
+
+CLIENT_SUMMARY_SELECT_SQL = f"""
+SELECT year AS "Year", month AS "Month", u.gender AS "Gender",
+       {age_band_sql('u.current_age')} AS "Client Age",
+       count(t.id) AS "Transaction Count", CAST(sum(amount) AS DECIMAL(28,2)) AS "Total Spent",
+       {_AVG_SQL} AS "AVG Transaction", min(date) AS "First Transaction",
+       max(date) AS "Last Transaction"
+FROM tx t LEFT JOIN users u ON t.client_id = u.id
+GROUP BY ALL
+"""
+CLIENT_SUMMARY_SQL = with_clean(CLIENT_SUMMARY_SELECT_SQL)
+
+MERCHANT_SUMMARY_SQL = with_clean(f"""
+SELECT year AS "Year", month AS "Month", merchant_city AS "Merchant City",
+       merchant_industry AS "Merchant Industry", count(id) AS "Transaction Count",
+       CAST(sum(amount) AS DECIMAL(28,2)) AS "Total Spent", {_AVG_SQL} AS "AVG Transaction",
+       count(DISTINCT client_id) AS "Client Count"
+FROM tx GROUP BY ALL
+""")
+
+CARD_SUMMARY_SQL = with_clean(f"""
+SELECT year AS "Year", month AS "Month", c.card_type AS "Card Type", c.card_brand AS "Card Brand",
+       count(t.id) AS transaction_count, CAST(sum(amount) AS DECIMAL(28,2)) AS "Total Spent",
+       {_AVG_SQL} AS "AVG Transaction", max(amount) AS "Max Amount", min(amount) AS "Min Amount"
+FROM tx t LEFT JOIN cards c ON t.card_id = c.id
+GROUP BY ALL
+""")
+
+YEARLY_SPEND_SQL = with_clean(
+    "SELECT year, CAST(sum(amount) AS DECIMAL(28,2)) AS total_spent FROM tx GROUP BY year")
+
+YOY_GROWTH_SQL = with_clean("""
+SELECT year AS "Year", total AS "Total Spent", prev AS prev_year_spent,
+       CAST(total - prev AS DOUBLE) / nullif(CAST(prev AS DOUBLE), 0) AS "YoY Growth"
+FROM l
+""", y="SELECT year, CAST(sum(amount) AS DECIMAL(28,2)) AS total FROM tx GROUP BY year",
+    l="SELECT year, total, lag(total) OVER (ORDER BY year NULLS FIRST) AS prev FROM y")
+
+CLIENT_RECENCY_SQL = with_clean("""
+SELECT client_id, count(id) AS "Transaction Frequency", max(date) AS "Last Transaction Date",
+       CAST(date_diff('day', max(date), DATE '2020-01-01') AS INTEGER) AS "Recency"
+FROM tx GROUP BY client_id
+""")
+
+SPEND_BY_AGE_SQL = with_clean("""
+SELECT "Client Age", CAST(sum("Total Spent") AS DECIMAL(28,2)) AS "Total Spent"
+FROM cs GROUP BY ALL
+""", cs=CLIENT_SUMMARY_SELECT_SQL)
+
+SPEND_BY_YEAR_GENDER_SQL = with_clean("""
+SELECT "Year", "Gender", CAST(sum("Total Spent") AS DECIMAL(28,2)) AS "Total Spent"
+FROM cs GROUP BY ALL
+""", cs=CLIENT_SUMMARY_SELECT_SQL)

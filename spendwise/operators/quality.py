@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwise import schemas
-from spendwise.functions.calendar import calendar_date, epoch_micros, parse_month_year
-from spendwise.functions.money import is_unreadable_money
+from spendwise.functions.calendar import (
+    calendar_date, epoch_micros, month_year_end_sql, parse_month_year,
+)
+from spendwise.functions.money import is_unreadable_money, parse_amount_sql
+from spendwise.operators.cleaning import CLEAN_MCC_CODES_SQL, CLEAN_PAYMENT_CARDS_SQL
 from spendwise.functions.text import integer_key, normal_city
 from spendwise.sources.category_document import document_pairs
 
@@ -235,3 +238,97 @@ def late_arrival_report(purchases: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("delay_days") >= LATE_AFTER_DAYS, 1)).alias("late"),
                  F.max("delay_days").alias("max_delay_days"),
                  F.count(F.when(F.col("date").isNull(), 1)).alias("undated")))
+
+
+# --- oracle SQL (DuckDB, over the raw tables as views) ----------------------
+
+_PURCHASE_COLUMNS = ", ".join(schemas.names(schemas.CARD_PURCHASES))
+_DESC_ROW = ", ".join(f"{c} DESC NULLS LAST" for c in schemas.names(schemas.CARD_PURCHASES))
+
+DEDUP_TRANSACTIONS_SQL = f"""
+SELECT {_PURCHASE_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, {_DESC_ROW}) AS rn
+  FROM card_purchases) WHERE rn = 1
+"""
+
+DUPLICATE_TRANSACTION_IDS_SQL = f"""
+SELECT id, sum(n) AS copies, count(*) AS versions, min(first_r) AS first_received,
+       max(last_r) AS last_received
+FROM (SELECT {_PURCHASE_COLUMNS}, count(*) AS n, min(received_at) AS first_r,
+             max(received_at) AS last_r
+      FROM card_purchases GROUP BY ALL)
+GROUP BY id HAVING sum(n) > 1
+"""
+
+DUPLICATE_DIMENSION_KEYS_SQL = """
+SELECT 'cardholders' AS table_name, id, sum(n) AS copies, count(*) AS versions
+FROM (SELECT *, count(*) AS n FROM cardholders GROUP BY ALL) GROUP BY id HAVING sum(n) > 1
+UNION ALL
+SELECT 'payment_cards' AS table_name, id, sum(n) AS copies, count(*) AS versions
+FROM (SELECT *, count(*) AS n FROM payment_cards GROUP BY ALL) GROUP BY id HAVING sum(n) > 1
+"""
+
+ORPHAN_TRANSACTIONS_SQL = f"""
+WITH f AS (
+  SELECT p.id, p.received_at,
+         p.client_id IS NULL OR p.client_id NOT IN (SELECT id FROM cardholders WHERE id IS NOT NULL)
+           AS missing_client,
+         p.card_id IS NULL OR p.card_id NOT IN (SELECT id FROM payment_cards WHERE id IS NOT NULL)
+           AS missing_card,
+         p.mcc IS NULL OR p.mcc NOT IN (SELECT mcc_id FROM ({CLEAN_MCC_CODES_SQL}) WHERE mcc_id IS NOT NULL)
+           AS missing_category
+  FROM card_purchases p)
+SELECT * FROM f WHERE missing_client OR missing_card OR missing_category
+"""
+
+CARD_OWNER_MISMATCH_SQL = """
+SELECT p.id, p.received_at, p.card_id, p.client_id, o.owner_client_id
+FROM card_purchases p
+JOIN (SELECT id, min(client_id) AS owner_client_id FROM payment_cards GROUP BY id) o
+  ON p.card_id = o.id
+WHERE p.client_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM payment_cards c WHERE c.id = p.card_id AND c.client_id = p.client_id)
+"""
+
+AMOUNT_PARSE_FAILURES_SQL = f"""
+SELECT amount, count(*) AS rows FROM card_purchases
+WHERE amount IS NOT NULL AND {parse_amount_sql('amount')} IS NULL GROUP BY amount
+"""
+
+MCC_LOOKUP_CONFLICTS_SQL = """
+SELECT mcc_id, count(*) AS entries, list_sort(list(DISTINCT key)) AS key_texts,
+       list_sort(list(DISTINCT name)) AS names
+FROM (SELECT e.key, e.value ->> '$' AS name,
+             CASE WHEN regexp_full_match(e.key, '[0-9]+') THEN TRY_CAST(e.key AS INTEGER) END AS mcc_id
+      FROM mcc_code_documents d, json_each(d.body) e)
+WHERE mcc_id IS NOT NULL GROUP BY mcc_id HAVING count(*) > 1
+"""
+
+EXPIRED_CARD_PURCHASES_SQL = f"""
+SELECT p.id, p.received_at, p.card_id, CAST(p.date AS DATE) AS purchase_date, e.expires_date,
+       CAST(date_diff('day', e.expires_date, CAST(p.date AS DATE)) AS INTEGER) AS days_after
+FROM card_purchases p
+JOIN (SELECT id, max(expires_date) AS expires_date FROM ({CLEAN_PAYMENT_CARDS_SQL}) GROUP BY id) e
+  ON p.card_id = e.id
+WHERE p.date IS NOT NULL AND e.expires_date IS NOT NULL AND CAST(p.date AS DATE) > e.expires_date
+"""
+
+PRE_OPEN_CARD_PURCHASES_SQL = f"""
+SELECT p.id, p.received_at, p.card_id, CAST(p.date AS DATE) AS purchase_date, o.open_month_start
+FROM card_purchases p
+JOIN (SELECT id, CAST(min(date_trunc('month', acct_open)) AS DATE) AS open_month_start
+      FROM (SELECT id, {month_year_end_sql('acct_open_date')} AS acct_open FROM payment_cards)
+      GROUP BY id) o ON p.card_id = o.id
+WHERE p.date IS NOT NULL AND o.open_month_start IS NOT NULL
+  AND CAST(p.date AS DATE) < o.open_month_start
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH d AS (SELECT received_at, date,
+                  CAST(floor((epoch_us(received_at) - epoch_us(date)) / 86400000000.0) AS INTEGER) AS delay
+           FROM card_purchases)
+SELECT CAST(received_at AS DATE) AS received_day, count(*) AS received,
+       count(*) FILTER (WHERE delay >= 2) AS late, max(delay) AS max_delay_days,
+       count(*) FILTER (WHERE date IS NULL) AS undated
+FROM d GROUP BY ALL
+"""

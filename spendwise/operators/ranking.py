@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendwise.functions.calendar import days_since
+from spendwise.operators.cleaning import with_clean
 from spendwise.operators.measures import TOTAL_TYPE, total, tx_count
 from spendwise.settings import ensure_checkpoint_dir
 
@@ -108,3 +109,16 @@ def stratified_sample(df: DataFrame, strata: list[str], fraction: float, seed: i
     k = F.col("a._pos") - F.col("b._first") + 1
     take = F.floor(k * fraction) > F.floor((k - 1) * fraction)
     return joined.where(take).select(*[F.col(f"a.{c}").alias(c) for c in cols])
+
+
+# --- oracle SQL (DuckDB, over the raw tables as views) ----------------------
+
+CLIENT_RFM_SCORES_SQL = with_clean("""
+SELECT client_id, recency_days, frequency, monetary,
+       CAST(6 - ntile(5) OVER (ORDER BY recency_days ASC NULLS LAST, client_id) AS INTEGER) AS r_score,
+       CAST(6 - ntile(5) OVER (ORDER BY frequency DESC, client_id) AS INTEGER) AS f_score,
+       CAST(6 - ntile(5) OVER (ORDER BY monetary DESC, client_id) AS INTEGER) AS m_score
+FROM c
+""", c="""SELECT client_id, CAST(date_diff('day', max(date), DATE '2020-01-01') AS INTEGER) AS recency_days,
+  count(id) AS frequency, coalesce(CAST(sum(amount) AS DECIMAL(28,2)), 0) AS monetary
+  FROM tx WHERE client_id IS NOT NULL GROUP BY client_id""")

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendwise.functions.calendar import epoch_micros
-from spendwise.functions.money import parse_amount
+from spendwise.functions.money import parse_amount, parse_amount_sql
+from spendwise.operators.quality import DEDUP_TRANSACTIONS_SQL
 from spendwise.operators.measures import TOTAL_TYPE
 
 MICROS_PER_MINUTE = 60 * 1_000_000
@@ -167,3 +168,50 @@ def client_spend_anomalies(latest: DataFrame, sigmas: float = OUTLIER_SIGMAS,
     return (scored.where(F.col("amount").cast("double")
                          > F.col("client_mean") + sigmas * F.col("client_stddev"))
             .select("id", "client_id", "amount", "client_mean", "client_stddev", "z"))
+
+
+# --- oracle SQL (DuckDB, over the raw tables as views) ----------------------
+
+CLIENT_RUNNING_SPEND_SQL = f"""
+SELECT id, client_id, date AS purchase_time, amount,
+       row_number() OVER w AS seq,
+       CAST(sum(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2))
+         AS running_total
+FROM (SELECT id, client_id, date, {parse_amount_sql('amount')} AS amount
+      FROM ({DEDUP_TRANSACTIONS_SQL}) WHERE client_id IS NOT NULL AND date IS NOT NULL)
+WINDOW w AS (PARTITION BY client_id ORDER BY date, id)
+"""
+
+CARD_VELOCITY_ALERTS_SQL = f"""
+WITH d AS (SELECT id, card_id, date, {parse_amount_sql('amount')} AS amount
+           FROM ({DEDUP_TRANSACTIONS_SQL}) WHERE card_id IS NOT NULL AND date IS NOT NULL)
+SELECT a.id, a.card_id, a.date AS window_start, count(*) AS window_count,
+       CAST(sum(b.amount) AS DECIMAL(28,2)) AS window_total
+FROM d a JOIN d b ON a.card_id = b.card_id AND b.date >= a.date
+                 AND b.date < a.date + INTERVAL 60 MINUTE
+GROUP BY a.id, a.card_id, a.date HAVING count(*) >= 5
+"""
+
+CARD_BURSTS_SQL = f"""
+WITH d AS (SELECT id, card_id, date, merchant_id, {parse_amount_sql('amount')} AS amount,
+                  lag(date) OVER (PARTITION BY card_id ORDER BY date, id) AS prev
+           FROM ({DEDUP_TRANSACTIONS_SQL}) WHERE card_id IS NOT NULL AND date IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR date - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY card_id ORDER BY date, id ROWS UNBOUNDED PRECEDING) AS sid
+      FROM d)
+SELECT card_id, min(date) AS session_start, max(date) AS session_end, count(*) AS purchases,
+       count(DISTINCT merchant_id) AS merchants, CAST(sum(amount) AS DECIMAL(28,2)) AS total_spent
+FROM s GROUP BY card_id, sid HAVING count(*) >= 3
+"""
+
+CLIENT_SPEND_ANOMALIES_SQL = f"""
+WITH d AS (SELECT id, client_id, {parse_amount_sql('amount')} AS amount
+           FROM ({DEDUP_TRANSACTIONS_SQL}) WHERE client_id IS NOT NULL),
+a AS (SELECT * FROM d WHERE amount IS NOT NULL),
+s AS (SELECT client_id, count(*) AS n, avg(CAST(amount AS DOUBLE)) AS m,
+             stddev_pop(CAST(amount AS DOUBLE)) AS sd FROM a GROUP BY client_id)
+SELECT a.id, a.client_id, a.amount, s.m AS client_mean, s.sd AS client_stddev,
+       (CAST(a.amount AS DOUBLE) - s.m) / s.sd AS z
+FROM a JOIN s USING (client_id)
+WHERE s.n >= 10 AND s.sd > 0 AND CAST(a.amount AS DOUBLE) > s.m + 3 * s.sd
+"""

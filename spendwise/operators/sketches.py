@@ -72,3 +72,12 @@ def amount_quantiles_by_industry(tx: DataFrame, accuracy: int = QUANTILE_ACCURAC
     return out.select("year", "merchant_industry", "n",
                       *[F.col("_q")[i].cast("decimal(18,2)").alias(name)
                         for i, name in enumerate(["p50", "p90", "p99"])])
+
+
+# --- oracle SQL (DuckDB): the exact counts the estimates must agree with ----
+
+APPROX_TOP_MERCHANTS_SQL = """
+SELECT merchant_id, count(*) AS est_rows FROM card_purchases WHERE merchant_id IS NOT NULL
+GROUP BY merchant_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM card_purchases WHERE merchant_id IS NOT NULL)
+"""

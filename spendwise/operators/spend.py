@@ -13,11 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendwise.functions.bands import age_band, dti_band, score_band
+from spendwise.functions.bands import age_band, age_band_sql, dti_band, score_band
 from spendwise.functions.calendar import age_at, calendar_date, month_index
-from spendwise.functions.money import growth_ratio, parse_amount, safe_ratio
+from spendwise.functions.money import growth_ratio, parse_amount, parse_amount_sql, safe_ratio
 from spendwise.functions.text import mask_card_number
+from spendwise.operators.cleaning import with_clean
 from spendwise.operators.marts import with_client
+from spendwise.operators.quality import DEDUP_TRANSACTIONS_SQL
 from spendwise.operators.measures import TOTAL_TYPE, average, total, tx_count
 
 TOP_MERCHANTS = 10
@@ -302,3 +304,195 @@ def client_card_portfolio(clean_cards: DataFrame) -> DataFrame:
 def mask_card_export(clean_cards: DataFrame) -> DataFrame:
     """The clean card table with card numbers masked to their last four characters."""
     return clean_cards.withColumn("card_number", mask_card_number("card_number"))
+
+
+# --- oracle SQL (DuckDB, over the raw tables as views) ----------------------
+
+_TOTAL = "CAST(sum(amount) AS DECIMAL(28,2))"
+
+CLIENT_MONTHLY_SPEND_SQL = with_clean(f"""
+SELECT client_id, year, month, count(id) AS transactions, {_TOTAL} AS total_spent,
+       CAST(sum(amount) AS DOUBLE) / nullif(count(amount), 0) AS avg_amount,
+       count(*) FILTER (WHERE amount < 0) AS refunds
+FROM tx GROUP BY ALL
+""")
+
+TOP_MERCHANTS_BY_MONTH_SQL = with_clean("""
+SELECT year, month, rank, merchant_id, total_spent, transactions FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year, month
+                 ORDER BY total_spent DESC NULLS LAST, merchant_id) AS INTEGER) AS rank
+  FROM m) WHERE rank <= 10
+""", m=f"""SELECT year, month, merchant_id, {_TOTAL} AS total_spent, count(id) AS transactions
+  FROM tx WHERE year IS NOT NULL AND month IS NOT NULL AND merchant_id IS NOT NULL GROUP BY ALL""")
+
+TOP_INDUSTRIES_BY_STATE_SQL = with_clean("""
+SELECT merchant_state, rank, merchant_industry, total_spent, share FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY merchant_state
+                 ORDER BY total_spent DESC NULLS LAST, merchant_industry) AS INTEGER) AS rank,
+         CAST(total_spent AS DOUBLE) / nullif(CAST(sum(total_spent) OVER (PARTITION BY merchant_state)
+              AS DOUBLE), 0) AS share
+  FROM s) WHERE rank <= 5
+""", s=f"SELECT merchant_state, merchant_industry, {_TOTAL} AS total_spent FROM tx GROUP BY ALL")
+
+INDUSTRY_SHARE_BY_MONTH_SQL = with_clean("""
+SELECT year, month, merchant_industry, total_spent, month_total,
+       CAST(total_spent AS DOUBLE) / nullif(CAST(month_total AS DOUBLE), 0) AS share
+FROM (SELECT *, CAST(sum(total_spent) OVER (PARTITION BY year, month) AS DECIMAL(28,2)) AS month_total
+      FROM s)
+""", s=f"SELECT year, month, merchant_industry, {_TOTAL} AS total_spent FROM tx GROUP BY ALL")
+
+MOM_GROWTH_SQL = with_clean("""
+SELECT a.year, a.month, a.total_spent, b.total_spent AS prev_month_spent,
+       CAST(a.total_spent - b.total_spent AS DOUBLE) / nullif(CAST(b.total_spent AS DOUBLE), 0) AS growth
+FROM m a LEFT JOIN m b ON b.idx = a.idx - 1
+""", m=f"""SELECT year, month, year * 12 + month - 1 AS idx, {_TOTAL} AS total_spent
+  FROM tx WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY ALL""")
+
+MERCHANT_ROLLING_SPEND_SQL = with_clean("""
+SELECT merchant_id, year, month, month_spent,
+       CAST(sum(month_spent) OVER w AS DECIMAL(28,2)) AS rolling_3m_spent,
+       sum(n) OVER w AS rolling_3m_transactions
+FROM m WINDOW w AS (PARTITION BY merchant_id ORDER BY idx RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
+""", m=f"""SELECT merchant_id, year, month, year * 12 + month - 1 AS idx,
+  {_TOTAL} AS month_spent, count(id) AS n
+  FROM tx WHERE year IS NOT NULL AND month IS NOT NULL AND merchant_id IS NOT NULL GROUP BY ALL""")
+
+CHANNEL_PIVOT_BY_YEAR_SQL = with_clean("""
+SELECT year,
+  CAST(sum(amount) FILTER (WHERE use_chip = 'Swipe Transaction') AS DECIMAL(28,2)) AS swipe_spent,
+  CAST(sum(amount) FILTER (WHERE use_chip = 'Chip Transaction') AS DECIMAL(28,2)) AS chip_spent,
+  CAST(sum(amount) FILTER (WHERE use_chip = 'Online Transaction') AS DECIMAL(28,2)) AS online_spent,
+  CAST(sum(amount) FILTER (WHERE use_chip = 'N/A') AS DECIMAL(28,2)) AS unknown_spent,
+  CAST(sum(amount) FILTER (WHERE use_chip NOT IN ('Swipe Transaction', 'Chip Transaction',
+       'Online Transaction', 'N/A')) AS DECIMAL(28,2)) AS other_spent
+FROM tx GROUP BY year
+""")
+
+REFUND_SUMMARY_SQL = with_clean("""
+SELECT year, month, merchant_industry,
+       count(*) FILTER (WHERE amount < 0) AS refund_count,
+       CAST(sum(amount) FILTER (WHERE amount < 0) AS DECIMAL(28,2)) AS refund_total,
+       count(*) FILTER (WHERE amount > 0) AS sale_count,
+       CAST(sum(amount) FILTER (WHERE amount > 0) AS DECIMAL(28,2)) AS sale_total,
+       CAST(count(*) FILTER (WHERE amount < 0) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE amount <> 0), 0) AS refund_rate
+FROM tx GROUP BY ALL HAVING count(amount) > 0
+""")
+
+STATE_SPEND_SUMMARY_SQL = with_clean(f"""
+SELECT year, merchant_state, count(id) AS transactions, {_TOTAL} AS total_spent,
+       count(DISTINCT merchant_id) AS merchants, count(DISTINCT client_id) AS clients
+FROM tx GROUP BY ALL
+""")
+
+CITY_STATE_SPEND_SQL = with_clean(f"""
+SELECT year, month, merchant_state, merchant_city, count(id) AS transactions,
+       {_TOTAL} AS total_spent, count(DISTINCT client_id) AS clients
+FROM tx GROUP BY ALL
+""")
+
+CARD_UTILIZATION_SQL = with_clean(f"""
+SELECT m.card_id, m.year, m.month, m.month_spent, l.credit_limit,
+       CAST(m.month_spent AS DOUBLE) / nullif(CAST(l.credit_limit AS DOUBLE), 0) AS utilization
+FROM (SELECT card_id, year, month, {_TOTAL} AS month_spent FROM tx
+      WHERE card_id IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL GROUP BY ALL) m
+LEFT JOIN (SELECT id, max(credit_limit) AS credit_limit FROM cards GROUP BY id) l ON m.card_id = l.id
+""")
+
+CLIENT_DEBT_TO_INCOME_SQL = with_clean("""
+SELECT id, yearly_income, total_debt, r AS debt_to_income,
+       CASE WHEN r = 0 THEN 'none' WHEN r >= 3 THEN '>=3' WHEN r >= 2 THEN '2-3'
+            WHEN r >= 1 THEN '1-2' WHEN r IS NOT NULL THEN '<1' END AS dti_band
+FROM (SELECT *, CAST(total_debt AS DOUBLE) / nullif(CAST(yearly_income AS DOUBLE), 0) AS r FROM users)
+""")
+
+CLIENT_COHORT_RETENTION_SQL = with_clean("""
+SELECT CAST(floor(c / 12) AS INTEGER) AS cohort_year, CAST(c % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(m - c AS INTEGER) AS months_since, count(*) AS active_clients,
+       any_value(size) AS cohort_size, CAST(count(*) AS DOUBLE) / any_value(size) AS retention
+FROM (SELECT a.client_id, a.m, f.c, f.size FROM a JOIN
+        (SELECT client_id, c, count(*) OVER (PARTITION BY c) AS size
+         FROM (SELECT client_id, min(m) AS c FROM a GROUP BY client_id)) f USING (client_id))
+GROUP BY c, m - c
+""", a="""SELECT DISTINCT client_id, year * 12 + month - 1 AS m FROM tx
+  WHERE client_id IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL""")
+
+NEW_MERCHANTS_BY_MONTH_SQL = with_clean(f"""
+SELECT year, month, count(*) AS new_merchants, CAST(sum(spent) AS DECIMAL(28,2)) AS first_month_spent
+FROM (SELECT *, min(idx) OVER (PARTITION BY merchant_id) AS first FROM
+        (SELECT merchant_id, year, month, year * 12 + month - 1 AS idx, {_TOTAL} AS spent
+         FROM tx WHERE merchant_id IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
+         GROUP BY ALL))
+WHERE idx = first GROUP BY year, month
+""")
+
+DORMANT_CARDS_SQL = """
+SELECT c.id AS card_id, min(c.client_id) AS client_id,
+       (SELECT max(CAST(p.date AS DATE)) FROM card_purchases p
+        WHERE p.card_id = c.id AND CAST(p.date AS DATE) < DATE '2020-01-01') AS last_purchase_date
+FROM payment_cards c
+WHERE NOT EXISTS (SELECT 1 FROM card_purchases p WHERE p.card_id = c.id
+                  AND CAST(p.date AS DATE) >= DATE '2019-01-01'
+                  AND CAST(p.date AS DATE) < DATE '2020-01-01')
+GROUP BY c.id
+"""
+
+WEEKDAY_HOUR_SPEND_SQL = f"""
+SELECT CAST(isodow(date) AS INTEGER) AS weekday, CAST(hour(date) AS INTEGER) AS hour,
+       count(*) AS transactions, CAST(sum({parse_amount_sql('amount')}) AS DECIMAL(28,2)) AS total_spent
+FROM ({DEDUP_TRANSACTIONS_SQL}) WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_SPEND_SERIES_SQL = with_clean(f"""
+SELECT CAST(d.day AS DATE) AS day, coalesce(s.transactions, 0) AS transactions,
+       coalesce(s.total_spent, CAST(0 AS DECIMAL(28,2))) AS total_spent
+FROM (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS day
+      FROM tx WHERE date IS NOT NULL) d
+LEFT JOIN (SELECT date, count(id) AS transactions, {_TOTAL} AS total_spent
+           FROM tx WHERE date IS NOT NULL GROUP BY date) s ON CAST(d.day AS DATE) = s.date
+""")
+
+AGE_AT_PURCHASE_SPEND_SQL = with_clean(f"""
+SELECT year, {age_band_sql('age')} AS age_band, count(t.id) AS transactions, {_TOTAL} AS total_spent
+FROM (SELECT t.*, t.year - u.birth_year - CASE WHEN t.month < u.birth_month THEN 1 ELSE 0 END AS age
+      FROM tx t LEFT JOIN users u ON t.client_id = u.id) t
+GROUP BY ALL
+""")
+
+CREDIT_BAND_SPEND_SQL = with_clean(f"""
+SELECT year, CASE WHEN credit_score >= 800 THEN '800+' WHEN credit_score >= 740 THEN '740-799'
+                  WHEN credit_score >= 670 THEN '670-739' WHEN credit_score >= 580 THEN '580-669'
+                  WHEN credit_score IS NOT NULL THEN '<580' END AS score_band,
+       count(t.id) AS transactions, count(DISTINCT t.client_id) AS clients, {_TOTAL} AS total_spent
+FROM tx t LEFT JOIN users u ON t.client_id = u.id GROUP BY ALL
+""")
+
+HOME_GRID_SPEND_SQL = with_clean(f"""
+SELECT year, CAST(floor(CAST(u.latitude AS DOUBLE)) AS INTEGER) AS lat_cell,
+       CAST(floor(CAST(u.longitude AS DOUBLE)) AS INTEGER) AS lon_cell,
+       count(DISTINCT t.client_id) AS clients, {_TOTAL} AS total_spent
+FROM tx t LEFT JOIN users u ON t.client_id = u.id GROUP BY ALL
+""")
+
+CLIENT_CARD_PORTFOLIO_SQL = with_clean("""
+SELECT client_id, count(*) AS cards, count(*) FILTER (WHERE credit) AS credit_cards,
+       count(*) FILTER (WHERE debit) AS debit_cards, any_value(brands) AS brands,
+       CAST(sum(lim) AS DECIMAL(28,2)) AS total_limit, count(*) FILTER (WHERE chip) AS chip_cards
+FROM (SELECT client_id, id, max(credit_limit) AS lim, bool_or(card_type = 'Credit') AS credit,
+             bool_or(starts_with(card_type, 'Debit')) AS debit, bool_or(has_chip = 'YES') AS chip,
+             any_value(b.brands) AS brands
+      FROM (SELECT DISTINCT * FROM cards WHERE client_id IS NOT NULL) c
+      JOIN (SELECT client_id, count(DISTINCT card_brand) AS brands
+            FROM (SELECT DISTINCT * FROM cards WHERE client_id IS NOT NULL) GROUP BY client_id) b
+      USING (client_id)
+      GROUP BY client_id, id)
+GROUP BY client_id
+""")
+
+MASK_CARD_EXPORT_SQL = with_clean("""
+SELECT id, client_id, card_brand, card_type,
+       CASE WHEN length(card_number) <= 4 THEN card_number
+            ELSE repeat('*', length(card_number) - 4) || right(card_number, 4) END AS card_number,
+       expires_date, has_chip, credit_limit, currency, acct_open_date
+FROM cards
+""")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwise.functions.calendar import month_index
+from spendwise.operators.cleaning import with_clean
 
 FORECAST_MONTHS = 12
 
@@ -77,3 +78,14 @@ def monthly_spend_forecast(tx: DataFrame, horizon: int = FORECAST_MONTHS) -> Dat
                       F.floor(F.col("t") / 12).cast("int").alias("year"),
                       (F.col("t") % 12 + 1).cast("int").alias("month"),
                       "forecast_spent", "trend_spent", "seasonal_offset")
+
+
+# --- oracle SQL (DuckDB, over the raw tables as views) ----------------------
+
+INDUSTRY_SPEND_TREND_SQL = with_clean("""
+SELECT merchant_industry, count(*) AS months, regr_slope(y, t) AS slope,
+       regr_intercept(y, t) AS intercept,
+       CASE WHEN min(y) <> max(y) THEN regr_r2(y, t) END AS r2
+FROM p GROUP BY merchant_industry
+""", p="""SELECT merchant_industry, year * 12 + month - 1 AS t, CAST(sum(amount) AS DOUBLE) AS y
+  FROM tx WHERE year IS NOT NULL AND month IS NOT NULL AND amount IS NOT NULL GROUP BY ALL""")
