@@ -52,14 +52,13 @@ def money_digits(c: Column | str) -> Column:
 def parse_amount(c: Column | str, max_chars: int | None = None) -> Column:
     """Money text to ``decimal(18,2)``, rounded half up; NULL when unreadable.
 
-    ``max_chars`` optionally keeps only that many characters of the text
-    before parsing, to reproduce figures produced by an older pipeline that
-    cut values short; by default the whole value is parsed.
+    ``max_chars`` optionally keeps only that many characters after the
+    symbol, to reproduce figures of an older pipeline that cut values short;
+    by default the whole value is parsed.
     """
-    text = _col(c)
+    digits = money_digits(c)
     if max_chars is not None:
-        text = F.substring(text, 1, max_chars)
-    digits = money_digits(text)
+        digits = F.substring(digits, 1, max_chars)
     return F.when(digits.rlike(PLAIN_DECIMAL_PATTERN), digits.try_cast(MONEY))
 
 

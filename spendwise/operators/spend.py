@@ -454,7 +454,8 @@ LEFT JOIN (SELECT date, count(id) AS transactions, {_TOTAL} AS total_spent
 
 AGE_AT_PURCHASE_SPEND_SQL = with_clean(f"""
 SELECT year, {age_band_sql('age')} AS age_band, count(t.id) AS transactions, {_TOTAL} AS total_spent
-FROM (SELECT t.*, t.year - u.birth_year - CASE WHEN t.month < u.birth_month THEN 1 ELSE 0 END AS age
+FROM (SELECT t.*, t.year - u.birth_year - CASE WHEN t.month < u.birth_month THEN 1
+                                                  WHEN t.month >= u.birth_month THEN 0 END AS age
       FROM tx t LEFT JOIN users u ON t.client_id = u.id) t
 GROUP BY ALL
 """)
