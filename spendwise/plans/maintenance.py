@@ -130,39 +130,47 @@ def _commit_groups(days: list[dt.date], days_per_commit: int) -> list[list[dt.da
     return [days[i:i + days_per_commit] for i in range(0, len(days), days_per_commit)]
 
 
+def apply_commit(spark: SparkSession, purchases: DataFrame, mcc_codes: DataFrame,
+                 table_path: str, first: dt.date, last: dt.date) -> None:
+    """Rewrite the partitions touched by purchases received from ``first`` to ``last``.
+
+    Each touched year/month partition is replaced (dynamic partition
+    overwrite) by the clean form of every purchase received up to ``last``
+    that falls in it, so applying the same commit again changes nothing.
+    """
+    received_day = calendar_date("received_at")
+    batch = purchases.where(received_day.between(F.lit(first), F.lit(last)))
+    touched = batch.select(F.year(calendar_date("date")).alias("year"),
+                           F.month(calendar_date("date")).alias("month")).distinct()
+    cleaned = cleaning.clean_transactions(purchases.where(received_day <= F.lit(last)), mcc_codes)
+    part = cleaned.join(F.broadcast(touched),
+                        [cleaned["year"].eqNullSafe(touched["year"]),
+                         cleaned["month"].eqNullSafe(touched["month"])], "left_semi")
+    (part.hint("rebalance", "year", "month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month").parquet(table_path))
+
+
 def incremental_clean_load(spark: SparkSession, purchases: DataFrame, mcc_codes: DataFrame,
                            table_path: str, days_per_commit: int = 1,
                            stop_after_commits: int | None = None) -> DataFrame:
     """Load purchases into the year/month clean table batch by batch (calendar days of receipt).
 
-    Each commit takes the next ``days_per_commit`` batches, finds the year
-    and month partitions their rows fall in, and rewrites exactly those
-    partitions (dynamic partition overwrite) with the clean form of every
-    row received up to the commit's last day. A partition's content is
-    therefore a function of the input and the progress point alone, so
-    applying a commit twice - after a stop between the write and the
-    progress record - changes nothing. The last completed day is appended
-    to a progress log after each commit, and a restart resumes after it.
-    ``stop_after_commits`` stops early, as an operator pause would.
+    Each commit takes the next ``days_per_commit`` batches and rewrites
+    exactly the partitions their rows fall in (see ``apply_commit``). A
+    partition's content is a function of the input and the progress point
+    alone, so a commit applied twice - after a stop between the write and
+    the progress record - changes nothing. The last completed day is
+    appended to a progress log after each commit, and a restart resumes
+    after it. ``stop_after_commits`` stops early, as an operator pause would.
+    The list of pending days (one small row per day) is the only thing
+    brought to the driver.
     """
     done = _completed_through(spark, table_path)
     days = batch_days(purchases, done)
-    received_day = calendar_date("received_at")
     for n, group in enumerate(_commit_groups(days, max(1, days_per_commit))):
         if stop_after_commits is not None and n >= stop_after_commits:
             break
-        first, last = group[0], group[-1]
-        batch = purchases.where(received_day.between(F.lit(first), F.lit(last)))
-        touched = (batch.select(F.year(calendar_date("date")).alias("year"),
-                                F.month(calendar_date("date")).alias("month")).distinct())
-        upto = purchases.where(received_day <= F.lit(last))
-        cleaned = cleaning.clean_transactions(upto, mcc_codes)
-        part = cleaned.join(F.broadcast(touched),
-                            [cleaned["year"].eqNullSafe(touched["year"]),
-                             cleaned["month"].eqNullSafe(touched["month"])], "left_semi")
-        (part.hint("rebalance", "year", "month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(table_path))
-        _record_progress(spark, table_path, last)
+        apply_commit(spark, purchases, mcc_codes, table_path, group[0], group[-1])
+        _record_progress(spark, table_path, group[-1])
     return storage.read_partitioned(spark, table_path, schemas.TRANSACTIONS)
-
