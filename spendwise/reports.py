@@ -23,7 +23,8 @@ from spendwise.plans import jobs, maintenance
 from spendwise.plans import landing as landing_job
 from spendwise.settings import join_path, new_run_dir
 from spendwise.sources import landing as landing_source
-from spendwise.sources import storage, tables
+from spendwise.sources import category_document, storage, tables
+from spendwise import functions as fn
 
 # Reference date for recency-style reports over the bundled history (it ends in 2019).
 DEFAULT_AS_OF = dt.date(2020, 1, 1)
@@ -431,3 +432,85 @@ def parse_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "quarantine_landing_lines")
     return landing_job.quarantine_landing(spark, tables.landing_lines(spark, data_dir), out)
+
+
+# --- single steps of the cleaners, over whole tables ----------------------
+
+def money_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase's amount text with its currency and exact parsed value."""
+    p = tables.card_purchases(spark, data_dir)
+    return p.select("id", "amount", fn.currency_code("amount").alias("currency"),
+                    fn.parse_amount("amount").alias("parsed_amount"))
+
+
+def card_month_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's expiry and opening texts as first and last day of their month."""
+    c = tables.payment_cards(spark, data_dir)
+    return c.select("id", "expires", fn.parse_month_year("expires").alias("expires_month"),
+                    fn.month_end(fn.parse_month_year("expires")).alias("expires_date"),
+                    "acct_open_date",
+                    fn.month_end(fn.parse_month_year("acct_open_date")).alias("acct_open_end"))
+
+
+def purchase_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase's calendar date, year and month."""
+    p = tables.card_purchases(spark, data_dir)
+    day = fn.calendar_date("date")
+    return p.select("id", day.alias("date"), F.year(day).alias("year"),
+                    F.month(day).alias("month"))
+
+
+def category_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key-value pair of the category documents with its integer code and trimmed name."""
+    pairs = category_document.document_pairs(tables.mcc_code_documents(spark, data_dir))
+    return pairs.select("file_name", "pos", "key", fn.integer_key("key").alias("mcc_id"),
+                        "name", fn.trim_spaces("name").alias("merchant_industry"))
+
+
+def client_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client record's current age and age band."""
+    u = tables.cardholders(spark, data_dir)
+    return u.select("id", "current_age", fn.age_band("current_age").alias("age_band"))
+
+
+def purchases_with_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw purchases joined to the category lookup (left join on the code)."""
+    return cleaning.label_industry(tables.card_purchases(spark, data_dir),
+                                   mcc_codes(spark, data_dir))
+
+
+def purchases_with_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean purchases with the client's gender and age (left join on client id)."""
+    return marts.with_client(transactions(spark, data_dir), users(spark, data_dir),
+                             "gender", "current_age")
+
+
+def purchases_with_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean purchases with the card's type and brand (left join on card id)."""
+    return marts.with_card(transactions(spark, data_dir), cards(spark, data_dir),
+                           "card_type", "card_brand")
+
+
+def clean_transactions_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean transactions laid out by year and month and read them back."""
+    path = join_path(new_run_dir(spark, "transactions_round_trip"), "transactions")
+    storage.write_partitioned(transactions(spark, data_dir), path)
+    return storage.read_partitioned(spark, path, schemas.TRANSACTIONS)
+
+
+def clean_cards_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean card table twice over the same path and read back the last write."""
+    path = join_path(new_run_dir(spark, "cards_round_trip"), "card_data")
+    storage.write_table(cards(spark, data_dir), path)
+    storage.write_table(cards(spark, data_dir), path)
+    return storage.read_table(spark, path, schemas.CARD_DATA)
+
+
+def mart_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, then read the client mart back as the union of its Parquet parts."""
+    out = new_run_dir(spark, "mart_parts")
+    clean = join_path(out, "clean")
+    jobs.build_clean_layer(spark, data_dir, clean)
+    jobs.build_marts(spark, clean, join_path(out, "marts"), DEFAULT_AS_OF)
+    parts = storage.read_parquet_parts(spark, join_path(out, "marts", "client_summary"))
+    return parts.select(*marts.CLIENT_SUMMARY_LABELS.values())

@@ -42,6 +42,6 @@ def read_json_lookup(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is read whole, so a multi-line object is one record.
     """
-    docs = (spark.read.option("wholetext", True).text(path)
+    docs = (spark.read.text(path, wholetext=True)
             .select(F.input_file_name().alias("file_name"), F.col("value").alias("body")))
     return latest_entries(docs).select(F.col("key").alias("id"), "name")
