@@ -138,7 +138,9 @@ FROM (SELECT d.file_name, e.key, arg_max(e.value ->> '$', e.id) AS name
       GROUP BY d.file_name, e.key)
 """
 
-CLEAN_TRANSACTIONS_SQL = f"""
+def clean_transactions_sql(keep: str = "") -> str:
+    """DuckDB SQL of the clean transaction table; ``keep`` adds raw columns (``, p.received_at``)."""
+    return f"""
 SELECT p.id, CAST(p.date AS DATE) AS date, p.client_id, p.card_id,
        {parse_amount_sql('p.amount')} AS amount,
        coalesce(p.use_chip, 'N/A') AS use_chip, p.merchant_id, m.mcc_id,
@@ -146,10 +148,13 @@ SELECT p.id, CAST(p.date AS DATE) AS date, p.client_id, p.card_id,
        coalesce(p.merchant_state, 'N/A') AS merchant_state,
        coalesce(m.merchant_industry, 'N/A') AS merchant_industry,
        coalesce({currency_code_sql('p.amount')}, 'N/A') AS currency,
-       CAST(year(p.date) AS INTEGER) AS year, CAST(month(p.date) AS INTEGER) AS month
+       CAST(year(p.date) AS INTEGER) AS year, CAST(month(p.date) AS INTEGER) AS month{keep}
 FROM card_purchases p LEFT JOIN ({CLEAN_MCC_CODES_SQL}) m ON p.mcc = m.mcc_id
 """
 
+
+CLEAN_TRANSACTIONS_SQL = clean_transactions_sql()
+
 CLEAN_CARDHOLDERS_SQL = f"""
 SELECT id, current_age, retirement_age, birth_year, birth_month, gender, latitude, longitude,
        {parse_amount_sql('per_capita_income')} AS per_capita_income,

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwise.operators import (
-    affinity, cleaning, graph, marts, quality, ranking, scoring, segments, sequences,
-    sketches, spend, trend,
+    affinity, cleaning, graph, marts, quality, ranking, reconcile, scoring, segments,
+    sequences, sketches, spend, trend,
 )
 from spendwise import schemas
 from spendwise.plans import jobs, maintenance
@@ -514,3 +514,17 @@ def mart_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.build_marts(spark, clean, join_path(out, "marts"), DEFAULT_AS_OF)
     parts = storage.read_parquet_parts(spark, join_path(out, "marts", "client_summary"))
     return parts.select(*marts.CLIENT_SUMMARY_LABELS.values())
+
+
+# --- reconciliation -------------------------------------------------------
+
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's total moved after it was first reported at month close."""
+    tx = cleaning.clean_transactions(tables.card_purchases(spark, data_dir),
+                                     mcc_codes(spark, data_dir), keep=["received_at"])
+    return reconcile.restatement_impact(tx)
+
+
+def mart_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart totals and counts against each other and the clean transactions."""
+    return reconcile.mart_consistency_check(transactions(spark, data_dir), users(spark, data_dir))

@@ -7,7 +7,7 @@ from compare import compare, duck_rows, spark_rows
 
 from spendwise import reports
 from spendwise.operators import (
-    affinity, cleaning, marts, quality, ranking, sequences, sketches, spend, trend,
+    affinity, cleaning, marts, quality, ranking, reconcile, sequences, sketches, spend, trend,
 )
 
 CASES = {
@@ -73,6 +73,9 @@ CASES = {
     "industry_spend_trend": (reports.industry_spend_trend, trend.INDUSTRY_SPEND_TREND_SQL),
     "industry_affinity_pairs": (reports.industry_affinity_pairs,
                                 affinity.INDUSTRY_AFFINITY_PAIRS_SQL),
+    "restatement_impact": (reports.restatement_impact, reconcile.RESTATEMENT_IMPACT_SQL),
+    "mart_consistency_check": (reports.mart_consistency_check,
+                               reconcile.MART_CONSISTENCY_CHECK_SQL),
 }
 
 
