@@ -171,49 +171,67 @@ def pre_open_card_purchases(purchases: DataFrame, payment_cards: DataFrame) -> D
 
 # --- column profiles ------------------------------------------------------
 
-def _profile(df: DataFrame, table_name: str, exact: bool, rsd: float) -> DataFrame:
-    """One row per column of ``df``: rows, nulls, distinct values, and (exact) min/max text."""
+def _profile(df: DataFrame, table_name: str, exact: bool, lg_k: int = 14) -> DataFrame:
+    """One row per column of ``df``: rows, nulls, distinct values, and (exact) min/max text.
+
+    Exact distinct counts are one group-by per column, each reading only
+    that column, so no row is copied once per column as a multi-column
+    ``count(DISTINCT)`` would do. Estimates use one HyperLogLog sketch per
+    column in a single pass: values are sketched as text, which is one
+    text per value for every column type here; small cardinalities are kept
+    exactly by the sketch.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
         if exact:
-            aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
             aggs.append(F.min(F.col(c)).cast("string").alias(f"_min{i}"))
             aggs.append(F.max(F.col(c)).cast("string").alias(f"_max{i}"))
         else:
-            aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}"))
+            text = F.col(c).cast("string")
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(text, lg_k)).alias(f"_d{i}"))
     one = df.agg(*aggs)
     entries = []
     for i, c in enumerate(df.columns):
         fields = [F.lit(c).alias("column_name"),
-                  (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count"),
-                  F.col(f"_d{i}").cast("bigint").alias("distinct_count")]
+                  (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count")]
         if exact:
             fields += [F.col(f"_min{i}").alias("min_text"), F.col(f"_max{i}").alias("max_text")]
+        else:
+            fields.append(F.col(f"_d{i}").cast("bigint").alias("distinct_count"))
         entries.append(F.struct(*fields))
-    exploded = one.select(F.col("_rows").alias("rows"), F.explode(F.array(*entries)).alias("_e"))
-    out = exploded.select(F.lit(table_name).alias("table_name"), "_e.column_name", "rows",
-                          "_e.null_count", "_e.distinct_count",
-                          *(["_e.min_text", "_e.max_text"] if exact else []))
-    return out
+    stats = one.select(F.col("_rows").alias("rows"), F.explode(F.array(*entries)).alias("_e")) \
+        .select("rows", "_e.*")
+    if exact:
+        distinct = None
+        for c in df.columns:
+            part = (df.select(F.col(c).alias("_v")).where(F.col("_v").isNotNull())
+                    .distinct().agg(F.count(F.lit(1)).alias("distinct_count"))
+                    .select(F.lit(c).alias("column_name"), "distinct_count"))
+            distinct = part if distinct is None else distinct.unionByName(part)
+        stats = stats.join(distinct, "column_name")
+    cols = ["column_name", "rows", "null_count", "distinct_count"]
+    if exact:
+        cols += ["min_text", "max_text"]
+    return stats.select(F.lit(table_name).alias("table_name"), *cols)
 
 
 def raw_column_profile(named_tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, NULLs, exact distinct non-NULL values, least and greatest value as text."""
-    parts = [_profile(df, name, exact=True, rsd=0.0) for name, df in named_tables.items()]
+    parts = [_profile(df, name, exact=True) for name, df in named_tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def approx_column_profile(named_tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Per table and column: exact rows and NULLs, HyperLogLog++ estimate of distinct values.
+def approx_column_profile(named_tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
+    """Per table and column: exact rows and NULLs, HyperLogLog estimate of distinct values.
 
     One pass per table with no shuffle of values: each task keeps one small
     sketch per column and only the sketches are merged.
     """
-    parts = [_profile(df, name, exact=False, rsd=rsd)
+    parts = [_profile(df, name, exact=False, lg_k=lg_k)
              .withColumnRenamed("distinct_count", "approx_distinct")
              for name, df in named_tables.items()]
     out = parts[0]
