@@ -93,3 +93,18 @@ def month_year_end_sql(col: str) -> str:
     first = (f"make_date(CAST(substr({col}, 4, 4) AS INTEGER), "
              f"CAST(substr({col}, 1, 2) AS INTEGER), 1)")
     return f"(CASE WHEN {valid} THEN last_day({first}) END)"
+
+
+def ntz_as_instant(c: Column | str) -> Column:
+    """A wall-clock timestamp as the instant with the same reading in UTC.
+
+    Event-time operators (watermarks, time windows) need ``TIMESTAMP``; this
+    conversion does not depend on the session time zone.
+    """
+    return F.timestamp_micros(epoch_micros(c))
+
+
+def instant_as_ntz(c: Column | str) -> Column:
+    """Inverse of ``ntz_as_instant``: the UTC reading of an instant, without time zone."""
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), epoch)

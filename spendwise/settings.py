@@ -54,38 +54,9 @@ def join_path(base: str, *parts: str) -> str:
     return out
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for the few callers that use the local file API."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def apply_defaults(spark: SparkSession) -> None:
-    """Runtime settings the jobs rely on; each is left alone when already set."""
-    defaults = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.sources.partitionOverwriteMode": "static",
-    }
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 __all__ = [
     "shared_dir",
     "ensure_checkpoint_dir",
     "new_run_dir",
     "join_path",
-    "is_local_path",
-    "local_path",
-    "apply_defaults",
 ]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendwise import schemas
+from spendwise.functions.calendar import instant_as_ntz, ntz_as_instant
 from spendwise.functions.money import parse_amount
 from spendwise.operators import cleaning
 from spendwise.operators.measures import TOTAL_TYPE
@@ -134,7 +135,7 @@ def velocity_alerts(stream: DataFrame, window: str = VELOCITY_WINDOW,
     late to act on, and dropping them bounds the state kept per card.
     """
     rows = (stream.where(F.col("card_id").isNotNull() & F.col("date").isNotNull())
-            .withColumn("_t", F.col("date").cast("timestamp"))
+            .withColumn("_t", ntz_as_instant("date"))
             .withColumn("_amount", parse_amount("amount"))
             .withWatermark("_t", lateness))
     counts = (rows.groupBy("card_id", F.window("_t", window, slide).alias("w"))
@@ -142,8 +143,8 @@ def velocity_alerts(stream: DataFrame, window: str = VELOCITY_WINDOW,
                    F.sum("_amount").cast(TOTAL_TYPE).alias("total_spent"),
                    F.min("date").alias("first_purchase"), F.max("date").alias("last_purchase")))
     return (counts.where(F.col("purchases") >= min_purchases)
-            .select("card_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            .select("card_id", instant_as_ntz("w.start").alias("window_start"),
+                    instant_as_ntz("w.end").alias("window_end"),
                     "purchases", "total_spent", "first_purchase", "last_purchase"))
 
 

@@ -65,3 +65,21 @@ def test_velocity_alert_stream(spark, workdir):
     cards = {r["card_id"] for r in alerts.collect()}
     assert 4 in cards and 1 in cards
     assert all(r["purchases"] >= 5 for r in alerts.collect())
+
+
+def test_velocity_alerts_ignore_session_time_zone(spark, workdir):
+    from test_sequences import _burst_rows
+    raw = land(spark, os.path.join(workdir, "raw"), card_purchases=_burst_rows())
+    src = os.path.join(workdir, "landing")
+    _land_files(spark, tables.card_purchases(spark, raw), src, 1)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for i, zone in enumerate(["UTC", "America/New_York"]):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            out = jobs.stream_card_velocity_alerts(spark, src, os.path.join(workdir, f"out{i}"))
+            results.append(sorted(tuple(r) for r in out.collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] and results[0]
+    assert all(r[1].minute % 10 == 0 for r in results[0])
