@@ -1,7 +1,7 @@
 """Data-quality reports over the raw inputs.
 
 These run on every refresh to watch input quality: repeated records, keys
-without a reference row, unreadable money, spelling variants, and dates that
+without a matching dimension row, unreadable money, spelling variants, and dates that
 contradict a card's life. Each is a shuffle-light plan: per-key aggregations
 with map-side partial aggregation, and anti/semi joins against key sets that
 Spark broadcasts only while they are measured to be small.
@@ -80,7 +80,7 @@ def _flag_known(fact: DataFrame, fact_key: str, keys: DataFrame, flag: str) -> D
 
 def orphan_transactions(purchases: DataFrame, cardholders: DataFrame,
                         payment_cards: DataFrame, mcc_codes: DataFrame) -> DataFrame:
-    """Purchases whose client, card or category code has no reference row (repeats kept)."""
+    """Purchases whose client, card or category code has no matching dimension row (repeats kept)."""
     facts = purchases.select("id", "received_at", "client_id", "card_id", "mcc")
     facts = _flag_known(facts, "client_id", cardholders.select(F.col("id").alias("_k")),
                         "missing_client")

@@ -26,7 +26,7 @@ from spendwise.sources import landing as landing_source
 from spendwise.sources import category_document, storage, tables
 from spendwise import functions as fn
 
-# Reference date for recency-style reports over the bundled history (it ends in 2019).
+# Default as-of date of recency-style reports: the day after the bundled history ends.
 DEFAULT_AS_OF = dt.date(2020, 1, 1)
 # Analysis period used by the period reports: 2016 and the two years after it.
 DEFAULT_START_YEAR = 2016
