@@ -69,7 +69,7 @@ def duplicate_dimension_keys(cardholders: DataFrame, payment_cards: DataFrame) -
     return parts[0].unionByName(parts[1])
 
 
-# --- keys without reference rows ------------------------------------------
+# --- keys without matching dimension rows ---------------------------------
 
 def _flag_known(fact: DataFrame, fact_key: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: the fact key is NULL or matches no key in ``keys``."""
