@@ -24,6 +24,7 @@ from spendwise.sources import storage
 
 VERSION_LOG = "_versions"
 PROGRESS_LOG = "_progress"
+RECEIVED_MONTH = "received_month"
 
 
 # --- versioned tables -----------------------------------------------------
@@ -132,23 +133,27 @@ def _commit_groups(days: list[dt.date], days_per_commit: int) -> list[list[dt.da
 
 def apply_commit(spark: SparkSession, purchases: DataFrame, mcc_codes: DataFrame,
                  table_path: str, first: dt.date, last: dt.date) -> None:
-    """Rewrite the partitions touched by purchases received from ``first`` to ``last``.
-
-    Each touched year/month partition is replaced (dynamic partition
-    overwrite) by the clean form of every purchase received up to ``last``
-    that falls in it, so applying the same commit again changes nothing.
+    """Load purchases received from ``first`` to ``last`` into the year/month table.
+
+    The table is laid out by purchase year and month, and below that by the
+    calendar month of receipt. A commit rewrites (dynamic partition
+    overwrite) only the receipt-month folders it touches, each with every
+    purchase of that receipt month received up to ``last``. The content of a
+    folder is therefore fixed by ``last`` alone: applying a commit twice, or
+    resuming with other commit sizes, stores the same rows, and a commit
+    reads at most one month of receipts plus its own days - never the
+    history. Months closed long ago receive their late rows in a new
+    receipt-month folder without being rewritten.
     """
     received_day = calendar_date("received_at")
-    batch = purchases.where(received_day.between(F.lit(first), F.lit(last)))
-    touched = batch.select(F.year(calendar_date("date")).alias("year"),
-                           F.month(calendar_date("date")).alias("month")).distinct()
-    cleaned = cleaning.clean_transactions(purchases.where(received_day <= F.lit(last)), mcc_codes)
-    part = cleaned.join(F.broadcast(touched),
-                        [cleaned["year"].eqNullSafe(touched["year"]),
-                         cleaned["month"].eqNullSafe(touched["month"])], "left_semi")
-    (part.hint("rebalance", "year", "month").write.mode("overwrite")
+    start = first.replace(day=1)
+    rows = purchases.where(received_day.between(F.lit(start), F.lit(last)))
+    cleaned = (cleaning.clean_transactions(rows, mcc_codes, keep=["received_at"])
+               .withColumn(RECEIVED_MONTH, F.date_format("received_at", "yyyy-MM"))
+               .drop("received_at"))
+    (cleaned.hint("rebalance", "year", "month", RECEIVED_MONTH).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(table_path))
+     .partitionBy("year", "month", RECEIVED_MONTH).parquet(table_path))
 
 
 def incremental_clean_load(spark: SparkSession, purchases: DataFrame, mcc_codes: DataFrame,
@@ -157,10 +162,10 @@ def incremental_clean_load(spark: SparkSession, purchases: DataFrame, mcc_codes:
     """Load purchases into the year/month clean table batch by batch (calendar days of receipt).
 
     Each commit takes the next ``days_per_commit`` batches and rewrites
-    exactly the partitions their rows fall in (see ``apply_commit``). A
-    partition's content is a function of the input and the progress point
-    alone, so a commit applied twice - after a stop between the write and
-    the progress record - changes nothing. The last completed day is
+    only the receipt-month folders their rows fall in (see
+    ``apply_commit``). A folder's content is a function of the input and the
+    progress point alone, so a commit applied twice - after a stop between
+    the write and the progress record - changes nothing. The last completed day is
     appended to a progress log after each commit, and a restart resumes
     after it. ``stop_after_commits`` stops early, as an operator pause would.
     The list of pending days (one small row per day) is the only thing
