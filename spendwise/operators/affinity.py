@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from spendwise.operators.cleaning import with_clean
 
 MIN_SUPPORT = 0.01
+# Largest industry list counted with a dense matrix (4096^2 counters, 128 MiB per task).
+# Industries come from the category document, whose codes are four-digit.
+MAX_INDUSTRIES = 4096
 
 
 def _pair_counter(size: int):
@@ -50,6 +53,8 @@ def industry_affinity_pairs(tx: DataFrame, min_support: float = MIN_SUPPORT) ->
     index = industries.withColumn(
         "idx", (F.row_number().over(Window.orderBy("merchant_industry")) - 1).cast("int"))
     size = index.count()
+    if size > MAX_INDUSTRIES:
+        raise ValueError(f"{size} industries exceed the dense pair-count limit of {MAX_INDUSTRIES}")
     per_client = (bought.join(F.broadcast(index), "merchant_industry")
                   .groupBy("client_id").agg(F.collect_list("idx").alias("idxs")))
     partial = per_client.select("idxs").mapInPandas(_pair_counter(max(size, 1)),
