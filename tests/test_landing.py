@@ -5,8 +5,10 @@ The CSV lines below are made up for the tests.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
+import re
 
 import pytest
 from rawdata import land
@@ -62,3 +64,64 @@ def test_quarantine_reasons(spark, landing_dir, workdir):
     loaded = spark.read.parquet(os.path.join(workdir, "loaded"))
     assert sorted(r["line_no"] for r in loaded.collect()) == [2, 11]
     assert out.where("line_no = 3").first()["line"] == LINES[2][2]
+
+
+# --- whole-table checks against a plain Python reading of the same lines ---------
+
+INTEGER = re.compile(r"[+-]?[0-9]+")
+MONEY_OK = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
+NAMES = ["id", "date", "client_id", "card_id", "amount", "use_chip", "merchant_id",
+         "merchant_city", "merchant_state", "zip", "mcc"]
+BITS = {"id": 64, "client_id": 64, "card_id": 64, "merchant_id": 64, "zip": 32, "mcc": 32}
+
+
+def _int(text, bits):
+    if text is None or not INTEGER.fullmatch(text):
+        return None
+    value = int(text)
+    return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+
+
+def _date(text):
+    m = re.fullmatch(r"([0-9]{4}-[0-9]{2}-[0-9]{2})( .*)?", text or "", re.S)
+    try:
+        return dt.date.fromisoformat(m.group(1)) if m else None
+    except ValueError:
+        return None
+
+
+def _money_ok(text):
+    symbol = text[0] if not (text[0].isascii() and (text[0].isdigit() or text[0] in "+-.")) else ""
+    return bool(MONEY_OK.fullmatch(text[1:] if symbol else text))
+
+
+def _python_reading(lines):
+    records, reasons = {}, {}
+    for name, no, line in lines:
+        if name.endswith(".partial") or no == 1 or line.strip(" ") == "":
+            continue
+        fields = [f if f != "" else None for f in next(csv.reader([line]))]
+        get = dict(zip(NAMES, fields + [None] * 11))
+        typed = tuple(_date(get[n]) if n == "date" else _int(get[n], BITS[n]) if n in BITS
+                      else get[n] for n in NAMES)
+        records[(name, no)] = typed
+        reason = ("field_count" if len(fields) != 11 else "id" if typed[0] is None
+                  else "date" if typed[1] is None
+                  else "amount" if get["amount"] is not None and not _money_ok(get["amount"])
+                  else "mcc" if get["mcc"] is not None and typed[10] is None else None)
+        if reason:
+            reasons[(name, no)] = reason
+    return records, reasons
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_whole_tables_match_python_reading(spark, request, folder, workdir):
+    data_dir = request.getfixturevalue(folder)
+    lines = [tuple(r) for r in tables.landing_lines(spark, data_dir).collect()]
+    records, reasons = _python_reading(lines)
+    got = {(r[0], r[1]): tuple(r[2:]) for r in reports.parse_landing_files(spark, data_dir).collect()}
+    assert got == records and len(got) > 0
+    out = landing_job.quarantine_landing(spark, tables.landing_lines(spark, data_dir), workdir)
+    assert {(r[0], r[1]): r[3] for r in out.collect()} == reasons
+    loaded = spark.read.parquet(os.path.join(workdir, "loaded"))
+    assert loaded.count() + out.count() == len(records)
