@@ -179,3 +179,20 @@ def test_anomaly_score_ranks_an_outlier_high(spark, workdir):
     raw = land(spark, os.path.join(workdir, "raw"), card_purchases=rows)
     top = reports.transaction_anomaly_scores(spark, raw).orderBy(F.col("score").desc()).first()
     assert top["id"] == 99
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_city_variants_match_python(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    cities = [r[0] for r in reports.tables.card_purchases(spark, data_dir)
+              .where("merchant_city IS NOT NULL").select("merchant_city").collect()]
+    counts = {}
+    for c in cities:
+        counts[c] = counts.get(c, 0) + 1
+    forms = {}
+    for c in counts:
+        forms.setdefault(c.strip().lower(), set()).add(c)
+    want = {(f, c, counts[c]) for f, spellings in forms.items() if len(spellings) >= 2
+            for c in spellings}
+    got = {tuple(r) for r in reports.merchant_city_variants(spark, data_dir).collect()}
+    assert got == want
