@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from spendwise.functions.calendar import month_index
 from spendwise.operators.cleaning import with_clean
+from spendwise.settings import ensure_checkpoint_dir
 
 FORECAST_MONTHS = 12
+BACKFIT_ROUNDS = 8
 
 
 def monthly_points(tx: DataFrame) -> DataFrame:
@@ -46,33 +48,56 @@ def industry_spend_trend(tx: DataFrame) -> DataFrame:
     return fit.select("merchant_industry", "months", "slope", "intercept", r2.alias("r2"))
 
 
-def monthly_spend_forecast(tx: DataFrame, horizon: int = FORECAST_MONTHS) -> DataFrame:
+def _trend_fit(points: DataFrame, season: DataFrame) -> DataFrame:
+    """Least-squares line per industry through the spend with its seasonal offsets removed."""
+    adjusted = (points.join(season, ["merchant_industry", "_moy"], "left")
+                .withColumn("_ya", F.col("y") - F.coalesce(F.col("_season"), F.lit(0.0))))
+    return (adjusted.groupBy("merchant_industry")
+            .agg(F.regr_slope("_ya", "t").alias("slope"),
+                 F.regr_intercept("_ya", "t").alias("intercept"),
+                 F.avg("_ya").alias("_mean")))
+
+
+def _trend_at(t: str = "t"):
+    return F.coalesce(F.col("intercept") + F.col("slope") * F.col(t), F.col("_mean"))
+
+
+def _seasonal_offsets(points: DataFrame, fit: DataFrame) -> DataFrame:
+    """Mean residual of each industry's history in each calendar month."""
+    return (points.join(fit, "merchant_industry")
+            .withColumn("_resid", F.col("y") - _trend_at())
+            .groupBy("merchant_industry", "_moy").agg(F.avg("_resid").alias("_season")))
+
+
+def monthly_spend_forecast(tx: DataFrame, horizon: int = FORECAST_MONTHS,
+                           rounds: int = BACKFIT_ROUNDS) -> DataFrame:
     """Forecast net spend per industry for the ``horizon`` months after the last month of data.
 
-    The forecast is the industry's linear trend plus its seasonal offset: the
-    mean residual of its history in the same calendar month (0 without
-    history). Industries with a single month of history carry that month's
-    spend forward.
+    The model per industry is a linear trend plus a calendar-month offset,
+    fitted by backfitting: the trend is fitted to the spend without the
+    current offsets, the offsets are the mean residuals per calendar month,
+    and the two steps alternate ``rounds`` times, which approaches the joint
+    least-squares fit. The monthly points (one row per industry and month)
+    are checkpointed first, so every round works on that small table.
+    Industries with a single month of history carry that month forward.
     """
-    points = monthly_points(tx)
-    fit = _fit(points)
+    ensure_checkpoint_dir(tx.sparkSession)
+    points = monthly_points(tx).withColumn("_moy", F.col("t") % 12).checkpoint(eager=True)
+    season = points.select("merchant_industry", "_moy", F.lit(0.0).alias("_season")).distinct()
+    fit = _trend_fit(points, season)
+    for _ in range(rounds):
+        season = _seasonal_offsets(points, fit)
+        fit = _trend_fit(points, season)
     last = points.agg(F.max("t").alias("_last"))
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("_mean"))
-    means = points.groupBy("merchant_industry").agg(F.avg("y").alias("_mean"))
-    model = fit.join(means, "merchant_industry")
-    seasonal = (points.join(model, "merchant_industry")
-                .withColumn("_resid", F.col("y") - trend)
-                .groupBy("merchant_industry", (F.col("t") % 12).alias("_moy"))
-                .agg(F.avg("_resid").alias("_season")))
-    future = (model.withColumn("_one", F.lit(1))
+    future = (fit.withColumn("_one", F.lit(1))
               .join(F.broadcast(last.withColumn("_one", F.lit(1))), "_one")
               .select("merchant_industry", "slope", "intercept", "_mean",
-                      F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + horizon)).alias("t")))
-    out = (future.join(seasonal, [future["merchant_industry"] == seasonal["merchant_industry"],
-                                  (future["t"] % 12) == seasonal["_moy"]], "left")
-           .select(future["merchant_industry"], future["t"],
-                   (trend + F.coalesce(F.col("_season"), F.lit(0.0))).alias("forecast_spent"),
-                   trend.alias("trend_spent"),
+                      F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + horizon)).alias("t"))
+              .withColumn("_moy", F.col("t") % 12))
+    out = (future.join(season, ["merchant_industry", "_moy"], "left")
+           .select("merchant_industry", "t",
+                   (_trend_at() + F.coalesce(F.col("_season"), F.lit(0.0))).alias("forecast_spent"),
+                   _trend_at().alias("trend_spent"),
                    F.coalesce(F.col("_season"), F.lit(0.0)).alias("seasonal_offset")))
     return out.select("merchant_industry",
                       F.floor(F.col("t") / 12).cast("int").alias("year"),
