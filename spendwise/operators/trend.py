@@ -78,7 +78,8 @@ def monthly_spend_forecast(tx: DataFrame, horizon: int = FORECAST_MONTHS,
     current offsets, the offsets are the mean residuals per calendar month,
     and the two steps alternate ``rounds`` times, which approaches the joint
     least-squares fit. The monthly points (one row per industry and month)
-    are checkpointed first, so every round works on that small table.
+    are checkpointed first, so every round works on that small table, and
+    each round's offsets are checkpointed to keep the plan short.
     Industries with a single month of history carry that month forward.
     """
     ensure_checkpoint_dir(tx.sparkSession)
@@ -86,7 +87,7 @@ def monthly_spend_forecast(tx: DataFrame, horizon: int = FORECAST_MONTHS,
     season = points.select("merchant_industry", "_moy", F.lit(0.0).alias("_season")).distinct()
     fit = _trend_fit(points, season)
     for _ in range(rounds):
-        season = _seasonal_offsets(points, fit)
+        season = _seasonal_offsets(points, fit).checkpoint(eager=True)
         fit = _trend_fit(points, season)
     last = points.agg(F.max("t").alias("_last"))
     future = (fit.withColumn("_one", F.lit(1))
