@@ -56,3 +56,24 @@ def test_flat_and_single_month_industries(spark):
     assert got["Once"]["months"] == 1
     fc = trend.monthly_spend_forecast(monthly_tx(spark, {"Once": single}))
     assert fc.where(F.col("forecast_spent") != 42).count() == 0
+
+
+def test_segments_separate_distinct_spend_profiles(spark):
+    import datetime as dt
+
+    from spendwise.operators import segments
+    rows, users = [], []
+    for c in range(40):
+        big = c % 2 == 0
+        for k in range(30 if big else 2):
+            rows.append((c * 100 + k, c, dt.date(2019, 12, 1 + k % 28),
+                         Decimal("900.00") if big else Decimal("10.00")))
+        users.append((c, 40 if big else 22, Decimal("150000.00") if big else Decimal("20000.00")))
+    tx = spark.createDataFrame(rows, "id long, client_id long, date date, amount decimal(18,2)")
+    people = spark.createDataFrame(users, "id long, current_age int, yearly_income decimal(18,2)")
+    seg = segments.client_segments_kmeans(tx, people, dt.date(2020, 1, 1), k=2)
+    got = {r["client_id"]: r["segment"] for r in seg.collect()}
+    assert len(got) == 40
+    assert len({got[c] for c in got if c % 2 == 0}) == 1
+    assert len({got[c] for c in got if c % 2 == 1}) == 1
+    assert got[0] != got[1]
