@@ -60,18 +60,28 @@ def clean_mcc_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw purchases to the typed, labelled transaction table."""
-    return transactions(spark, data_dir)
+    """Raw purchases to the typed, labelled transaction table, written by year and month.
+
+    The table is written below a fresh run folder and read back with its
+    declared schema, so year and month come back from the folder layout.
+    """
+    path = join_path(new_run_dir(spark, "clean_transactions"), "transactions")
+    storage.write_partitioned(transactions(spark, data_dir), path)
+    return storage.read_partitioned(spark, path, schemas.TRANSACTIONS)
 
 
 def clean_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw client records to the typed client table."""
-    return users(spark, data_dir)
+    """Raw client records to the typed client table, written and read back."""
+    path = join_path(new_run_dir(spark, "clean_cardholders"), "users_data")
+    storage.write_table(users(spark, data_dir), path)
+    return storage.read_table(spark, path, schemas.USERS_DATA)
 
 
 def clean_payment_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw card records to the typed card table."""
-    return cards(spark, data_dir)
+    """Raw card records to the typed card table, written and read back."""
+    path = join_path(new_run_dir(spark, "clean_payment_cards"), "card_data")
+    storage.write_table(cards(spark, data_dir), path)
+    return storage.read_table(spark, path, schemas.CARD_DATA)
 
 
 def spend_in_period(spark: SparkSession, data_dir: str,
@@ -122,11 +132,18 @@ def spend_by_year_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- data quality ---------------------------------------------------------
 
-def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest received version of each purchase id."""
+def latest_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest received version of each purchase id (not written)."""
     return quality.dedup_transactions(tables.card_purchases(spark, data_dir))
 
 
+def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the latest received version of each purchase id as a table and read it back."""
+    path = join_path(new_run_dir(spark, "dedup_transactions"), "purchases_latest")
+    storage.write_table(latest_purchases(spark, data_dir), path)
+    return storage.read_table(spark, path, schemas.CARD_PURCHASES)
+
+
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_transaction_ids(tables.card_purchases(spark, data_dir))
 
@@ -254,7 +271,7 @@ def dormant_cards(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 def weekday_hour_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spend.weekday_hour_spend(dedup_transactions(spark, data_dir))
+    return spend.weekday_hour_spend(latest_purchases(spark, data_dir))
 
 
 def daily_spend_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,19 +297,19 @@ def client_card_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sequences, sketches, rankings ----------------------------------------
 
 def client_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.client_running_spend(dedup_transactions(spark, data_dir))
+    return sequences.client_running_spend(latest_purchases(spark, data_dir))
 
 
 def card_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.card_velocity_alerts(dedup_transactions(spark, data_dir))
+    return sequences.card_velocity_alerts(latest_purchases(spark, data_dir))
 
 
 def card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.card_bursts(dedup_transactions(spark, data_dir))
+    return sequences.card_bursts(latest_purchases(spark, data_dir))
 
 
 def client_spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.client_spend_anomalies(dedup_transactions(spark, data_dir))
+    return sequences.client_spend_anomalies(latest_purchases(spark, data_dir))
 
 
 def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,7 +363,7 @@ def client_segments_kmeans(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.transaction_anomaly_scores(dedup_transactions(spark, data_dir),
+    return scoring.transaction_anomaly_scores(latest_purchases(spark, data_dir),
                                               cards(spark, data_dir), users(spark, data_dir))
 
 
@@ -414,14 +431,6 @@ def mask_card_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_table(spark, path, schemas.CARD_DATA)
 
 
-def write_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the deduplicated purchase records as a table and read it back."""
-    out = new_run_dir(spark, "dedup_transactions")
-    path = join_path(out, "purchases_latest")
-    storage.write_table(dedup_transactions(spark, data_dir), path)
-    return storage.read_table(spark, path, schemas.CARD_PURCHASES)
-
-
 # --- landed CSV files -----------------------------------------------------
 
 def parse_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

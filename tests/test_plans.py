@@ -13,12 +13,12 @@ def plan(df) -> str:
 
 
 def test_category_lookup_is_broadcast(spark, small_dir):
-    p = plan(reports.clean_transactions(spark, small_dir))
+    p = plan(reports.transactions(spark, small_dir))
     assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
 
 
 def test_cleaning_stays_in_the_jvm(spark, small_dir):
-    for q in (reports.clean_transactions, reports.clean_cardholders, reports.clean_payment_cards,
+    for q in (reports.transactions, reports.users, reports.cards,
               reports.merchant_summary, reports.card_velocity_alerts, reports.client_running_spend):
         p = plan(q(spark, small_dir))
         assert "PythonUDF" not in p and "BatchEvalPython" not in p and "ArrowEvalPython" not in p
