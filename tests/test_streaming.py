@@ -46,12 +46,18 @@ def test_daily_spend_stream_matches_batch(spark, workdir):
     purchases = tables.card_purchases(spark, raw)
     codes = reports.mcc_codes(spark, raw)
     src = os.path.join(workdir, "landing")
-    _land_files(spark, purchases, src, 3)
     sink, ckpt = os.path.join(workdir, "daily"), os.path.join(workdir, "ckpt")
+    # The first part lands and is processed; the query stops; the rest lands, including
+    # late records for days already reported; the restarted query continues its totals.
+    _land_files(spark, purchases.where("id <= 3"), src, 1)
+    jobs.start_daily_spend_stream(spark, src, codes, sink, ckpt, 1).awaitTermination()
+    _land_files(spark, purchases.where("id > 3"), src, 2)
+    _land_files(spark, purchases.where("id = 1"), src, 1)
     jobs.start_daily_spend_stream(spark, src, codes, sink, ckpt, 1).awaitTermination()
     jobs.start_daily_spend_stream(spark, src, codes, sink, ckpt, 1).awaitTermination()
     got = jobs.read_daily_spend(spark, sink)
-    batch = cleaning.clean_transactions(purchases, codes, keep=["received_at"])
+    landed = purchases.unionByName(purchases.where("id = 1"))
+    batch = cleaning.clean_transactions(landed, codes, keep=["received_at"])
     want = jobs.daily_spend_updates(batch)
     assert compare(spark_rows(got), spark_rows(want)) is None
 
