@@ -70,3 +70,25 @@ def test_month_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "x string")
     got = [r[0] for r in df.select(month_year_end("x")).collect()]
     assert got == [month_rule(t) for t in texts]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=1, max_size=60))
+def test_components_match_union_find(spark, edges):
+    from spendwise.operators import graph
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    nodes = {n for e in edges for n in e}
+    want = {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
+    df = spark.createDataFrame(edges, "u long, v long")
+    got = {r[0]: r[1] for r in graph.connected_components(df).collect()}
+    assert got == want

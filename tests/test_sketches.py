@@ -196,3 +196,12 @@ def test_city_variants_match_python(spark, request, folder):
             for c in spellings}
     got = {tuple(r) for r in reports.merchant_city_variants(spark, data_dir).collect()}
     assert got == want
+
+
+def test_sample_does_not_depend_on_partitioning(spark, small_dir):
+    tx = reports.transactions(spark, small_dir)
+    a = ranking.stratified_sample(tx.repartition(3), ["year", "merchant_industry"], 0.05, 11)
+    b = ranking.stratified_sample(tx.repartition(7, "id"), ["year", "merchant_industry"], 0.05, 11)
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+    c = ranking.stratified_sample(tx, ["year", "merchant_industry"], 0.05, 12)
+    assert sorted(map(repr, a.collect())) != sorted(map(repr, c.collect()))
