@@ -54,15 +54,17 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """(node, component) for every node with an edge; component is the least node number.
 
     ``edges`` has long columns ``u`` and ``v``. Rounds stop when an
-    iteration changes no edge.
+    iteration changes no edge, found with one full outer join of the old and
+    new edge sets.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     current = edges.where(F.col("u") != F.col("v")).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = (nxt.exceptAll(current).limit(1).count()
-                   + current.exceptAll(nxt).limit(1).count())
+        both = nxt.withColumn("_new", F.lit(True)).join(
+            current.withColumn("_old", F.lit(True)), ["u", "v"], "full")
+        changed = both.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
         current = nxt
         if changed == 0:
             break
