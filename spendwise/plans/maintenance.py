@@ -81,8 +81,16 @@ def compact_transactions(spark: SparkSession, clean_dir: str,
     before = partition_file_stats(spark, source)
     target = join_path(root, f"v-{uuid.uuid4().hex}")
     rows = storage.read_partitioned(spark, source)
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_file_bytes))
-    storage.write_partitioned(rows, target, rebalance=True)
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before_size = spark.conf.get(key, None)
+    spark.conf.set(key, str(target_file_bytes))
+    try:
+        storage.write_partitioned(rows, target, rebalance=True)
+    finally:
+        if before_size is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before_size)
     _publish(spark, root, target)
     after = partition_file_stats(spark, target)
     cond = [before["year"].eqNullSafe(after["year"]), before["month"].eqNullSafe(after["month"])]

@@ -169,3 +169,12 @@ def test_incremental_load_restarts_without_loss(spark, workdir):
     grouped = maintenance.incremental_clean_load(spark, purchases, codes,
                                                  os.path.join(workdir, "tx2"), 4)
     assert same_rows(grouped, want)
+
+
+def test_compaction_leaves_session_settings_alone(spark, small_dir, workdir):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key, None)
+    clean = os.path.join(workdir, "clean")
+    jobs.build_clean_layer(spark, small_dir, clean).collect()
+    maintenance.compact_transactions(spark, clean).collect()
+    assert spark.conf.get(key, None) == before
