@@ -178,3 +178,15 @@ def test_compaction_leaves_session_settings_alone(spark, small_dir, workdir):
     jobs.build_clean_layer(spark, small_dir, clean).collect()
     maintenance.compact_transactions(spark, clean).collect()
     assert spark.conf.get(key, None) == before
+
+
+def test_command_line_refresh(spark, workdir):
+    from spendwise.plans import cli
+    raw = land(spark, os.path.join(workdir, "raw"), **GOLDEN)
+    args = cli.build_parser().parse_args(
+        ["refresh", "--raw", raw, "--clean", os.path.join(workdir, "clean"),
+         "--marts", os.path.join(workdir, "marts"), "--as-of", "2024-01-01"])
+    rows = {r["table_name"]: r for r in cli.run(spark, args).collect()}
+    assert len(rows) == 8 and rows["transactions"]["rows"] == 7
+    args = cli.build_parser().parse_args(["compact", "--clean", os.path.join(workdir, "clean")])
+    assert sum(r["rows_after"] for r in cli.run(spark, args).collect()) == 7
