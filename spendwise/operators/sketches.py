@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from spendwise.functions.calendar import calendar_date
 
-# Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY (0.1%, ten times tighter
+# than the 1% the report promises, with sketches a tenth of the default size).
+QUANTILE_ACCURACY = 1_000
 QUANTILES = [0.5, 0.9, 0.99]
 # HyperLogLog sketch size: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
