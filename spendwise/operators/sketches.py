@@ -7,6 +7,9 @@ the cost grows with the data only through the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ QUANTILES = [0.5, 0.9, 0.99]
 # HyperLogLog sketch size: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
 HEAVY_HITTER_SHARE = 0.01
+# Counters per task of the heavy-hitter summary: estimates within N / 1001 of the truth.
+HEAVY_HITTER_COUNTERS = 1000
 
 
 def _with_total(df: DataFrame, total: DataFrame) -> DataFrame:
@@ -27,19 +32,54 @@ def _with_total(df: DataFrame, total: DataFrame) -> DataFrame:
         F.broadcast(total.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
-def approx_top_merchants(purchases: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
-    """Merchants carrying at least ``share`` of all purchase records, with their row counts.
+def _misra_gries(counters: int):
+    """Per-task Misra-Gries summary of ``merchant_id`` with at most ``counters`` counters.
 
-    Counts are partial aggregates per task (one small row per merchant and
-    task), so the one merchant that holds a large slice of all rows costs
-    nothing extra; the result is exact, well within the required bounds.
+    Each batch's exact counts are added to the running summary; whenever more
+    than ``counters`` merchants are held, the (counters + 1)-th largest count
+    is subtracted from all and non-positive ones are dropped. Every estimate
+    is at most the true count and at least the true count minus
+    rows / (counters + 1). The task's row count is emitted on a row with a
+    NULL merchant.
+    """
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            ids = batch["merchant_id"]
+            rows += len(ids)
+            summary = summary.add(ids.value_counts(), fill_value=0)
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        out = pd.DataFrame({"merchant_id": summary.index.astype("int64"),
+                            "est": summary.to_numpy().astype("int64")})
+        total = pd.DataFrame({"merchant_id": pd.array([None], dtype="Int64"), "est": [rows]})
+        yield pd.concat([out.astype({"merchant_id": "Int64"}), total], ignore_index=True)
+    return summarize
+
+
+def approx_top_merchants(purchases: DataFrame, share: float = HEAVY_HITTER_SHARE,
+                         counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+    """Merchants carrying at least ``share`` of all purchase records, with estimated row counts.
+
+    Each task keeps a Misra-Gries summary of at most ``counters`` merchants
+    (mergeable summaries, Agarwal et al., PODS 2012), so a task sends at
+    most ``counters`` rows however many merchants it sees. Summed over
+    tasks, an estimate is below the true count by at most N / (counters +
+    1), N being all rows with a merchant. Merchants whose estimate reaches
+    share * N - N / (counters + 1) are reported: every merchant with at least
+    ``share`` of the rows is in, and none with less than ``share`` minus
+    1 / (counters + 1) of them.
     """
-    rows = purchases.where(F.col("merchant_id").isNotNull())
-    counts = rows.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = counts.agg(F.sum("est_rows").alias("_n"))
-    return (_with_total(counts, total)
-            .where(F.col("est_rows") >= F.lit(share) * F.col("_n"))
-            .select("merchant_id", "est_rows"))
+    rows = purchases.where(F.col("merchant_id").isNotNull()).select("merchant_id")
+    partial = rows.mapInPandas(_misra_gries(counters), "merchant_id long, est long")
+    merged = partial.groupBy("merchant_id").agg(F.sum("est").alias("est_rows"))
+    total = merged.where(F.col("merchant_id").isNull()).select(F.col("est_rows").alias("_n"))
+    floor = F.lit(share) * F.col("_n") - F.col("_n") / F.lit(counters + 1)
+    return (_with_total(merged.where(F.col("merchant_id").isNotNull()), total)
+            .where(F.col("est_rows") >= floor)
+            .select("merchant_id", F.col("est_rows").cast("bigint").alias("est_rows")))
 
 
 def approx_daily_distinct_clients(purchases: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -75,9 +115,9 @@ def amount_quantiles_by_industry(tx: DataFrame, accuracy: int = QUANTILE_ACCURAC
                         for i, name in enumerate(["p50", "p90", "p99"])])
 
 
-# --- oracle SQL (DuckDB): the exact counts the estimates must agree with ----
+# --- exact counts the estimates are checked against (DuckDB) ----------------
 
-APPROX_TOP_MERCHANTS_SQL = """
+EXACT_TOP_MERCHANTS_SQL = """
 SELECT merchant_id, count(*) AS est_rows FROM card_purchases WHERE merchant_id IS NOT NULL
 GROUP BY merchant_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM card_purchases WHERE merchant_id IS NOT NULL)

@@ -7,7 +7,7 @@ from compare import compare, duck_rows, spark_rows
 
 from spendwise import reports
 from spendwise.operators import (
-    affinity, cleaning, marts, quality, ranking, reconcile, sequences, sketches, spend, trend,
+    affinity, cleaning, marts, quality, ranking, reconcile, sequences, spend, trend,
 )
 
 CASES = {
@@ -68,7 +68,6 @@ CASES = {
     "card_bursts": (reports.card_bursts, sequences.CARD_BURSTS_SQL),
     "client_spend_anomalies": (reports.client_spend_anomalies,
                                sequences.CLIENT_SPEND_ANOMALIES_SQL),
-    "approx_top_merchants": (reports.approx_top_merchants, sketches.APPROX_TOP_MERCHANTS_SQL),
     "client_rfm_scores": (reports.client_rfm_scores, ranking.CLIENT_RFM_SCORES_SQL),
     "industry_spend_trend": (reports.industry_spend_trend, trend.INDUSTRY_SPEND_TREND_SQL),
     "industry_affinity_pairs": (reports.industry_affinity_pairs,

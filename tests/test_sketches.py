@@ -13,15 +13,32 @@ from spendwise import reports
 from spendwise.operators import graph, ranking
 
 
-def test_heavy_hitters(spark, small_dir):
-    got = {r[0]: r[1] for r in reports.approx_top_merchants(spark, small_dir).collect()}
-    rows = reports.tables.card_purchases(spark, small_dir).where("merchant_id IS NOT NULL")
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_heavy_hitters(spark, request, folder):
+    from compare import duck_rows
+
+    from spendwise.operators import sketches
+    data_dir = request.getfixturevalue(folder)
+    got = {r[0]: r[1] for r in reports.approx_top_merchants(spark, data_dir).collect()}
+    rows = reports.tables.card_purchases(spark, data_dir).where("merchant_id IS NOT NULL")
     n = rows.count()
     exact = {r[0]: r[1] for r in rows.groupBy("merchant_id").count().collect()}
-    assert {m for m, c in exact.items() if c >= 0.01 * n} <= set(got)
+    _, heavy = duck_rows(data_dir, sketches.EXACT_TOP_MERCHANTS_SQL)
+    assert {m for m, _ in heavy} <= set(got)
     assert all(exact[m] >= 0.009 * n and abs(exact[m] - c) <= 0.001 * n for m, c in got.items())
 
 
+def test_heavy_hitters_with_few_counters(spark):
+    from spendwise.operators import sketches
+    # Made-up merchant ids: one merchant with a third of the rows, the rest spread thin.
+    ids = [7] * 3000 + [1000 + i % 4000 for i in range(6000)] + [8] * 200
+    df = spark.createDataFrame([(i,) for i in ids], "merchant_id long").repartition(5)
+    got = {r[0]: r[1] for r in sketches.approx_top_merchants(df, 0.01, counters=50).collect()}
+    n = len(ids)
+    assert 7 in got and abs(got[7] - 3000) <= n / 51
+    assert 8 in got and all(m in (7, 8) for m in got)
+
+
 def test_daily_distinct_clients_bounds(spark, small_dir):
     got = {(r[0], r[1]): r[2] for r in reports.approx_daily_distinct_clients(spark, small_dir).collect()}
     p = reports.tables.card_purchases(spark, small_dir).where("client_id IS NOT NULL AND date IS NOT NULL")
