@@ -40,6 +40,9 @@ def client_segments_kmeans(tx: DataFrame, users: DataFrame, as_of: dt.date,
                            k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
     """Assign every client with purchases to one of ``k`` segments."""
     feats = client_features(tx, users, as_of)
+    out_cols = ["client_id", F.lit(None).cast("int").alias("segment"), *FEATURES]
+    if feats.limit(1).count() == 0:
+        return feats.select(*out_cols)
     imputed = [f"_{c}" for c in FEATURES]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=FEATURES, outputCols=imputed, strategy="mean"),

@@ -186,4 +186,4 @@ def incremental_clean_load(spark: SparkSession, purchases: DataFrame, mcc_codes:
             break
         apply_commit(spark, purchases, mcc_codes, table_path, group[0], group[-1])
         _record_progress(spark, table_path, group[-1])
-    return storage.read_partitioned(spark, table_path, schemas.TRANSACTIONS)
+    return storage.read_partitioned_or_empty(spark, table_path, schemas.TRANSACTIONS)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from spendwise import schemas
 
@@ -53,6 +54,17 @@ def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return df.select(*schemas.names(schema))
 
 
+def read_partitioned_or_empty(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """``read_partitioned``, or an empty table with the schema when nothing was written yet."""
+    schema = schema or schemas.TRANSACTIONS
+    try:
+        return read_partitioned(spark, path, schema)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_parquet_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Union by column name of the ``*.parquet`` files directly in ``folder``.
 

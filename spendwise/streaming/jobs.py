@@ -68,7 +68,7 @@ def stream_clean_transactions(spark: SparkSession, source: str, mcc_codes: DataF
     query = start_clean_stream(spark, source, mcc_codes, table,
                                join_path(out_dir, "_checkpoints", "clean"), max_files_per_trigger)
     query.awaitTermination()
-    return storage.read_partitioned(spark, table, schemas.TRANSACTIONS)
+    return storage.read_partitioned_or_empty(spark, table, schemas.TRANSACTIONS)
 
 
 # --- daily spend with late updates ----------------------------------------

@@ -190,3 +190,23 @@ def test_command_line_refresh(spark, workdir):
     assert len(rows) == 8 and rows["transactions"]["rows"] == 7
     args = cli.build_parser().parse_args(["compact", "--clean", os.path.join(workdir, "clean")])
     assert sum(r["rows_after"] for r in cli.run(spark, args).collect()) == 7
+
+
+@pytest.mark.parametrize("name", [
+    "client_segments_kmeans", "incremental_clean_load", "merchant_summary", "client_rfm_scores",
+    "shared_card_client_groups", "industry_affinity_pairs", "monthly_spend_forecast",
+    "stratified_transaction_sample", "daily_spend_series", "card_bursts", "approx_top_merchants",
+])
+def test_empty_inputs_give_empty_results(spark, tmp_path_factory, name):
+    raw = land(spark, str(tmp_path_factory.mktemp("empty")),
+               mcc_code_documents=[document('{"5411": "Grocery"}')])
+    assert getattr(reports, name)(spark, raw).count() == 0
+
+
+def test_clean_stream_over_empty_folder(spark, workdir):
+    from spendwise.streaming import jobs as stream_jobs
+    src = os.path.join(workdir, "landing")
+    spark.createDataFrame([], schemas.CARD_PURCHASES).write.parquet(src)
+    raw = land(spark, os.path.join(workdir, "raw"), **GOLDEN)
+    out = stream_jobs.stream_clean_transactions(spark, src, reports.mcc_codes(spark, raw), workdir)
+    assert out.count() == 0 and out.columns == schemas.names(schemas.TRANSACTIONS)
