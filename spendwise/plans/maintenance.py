@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spendwise import schemas
 from spendwise.functions.calendar import calendar_date
 from spendwise.operators import cleaning
-from spendwise.settings import join_path
+from spendwise.settings import ensure_checkpoint_dir, join_path
 from spendwise.sources import storage
 
 VERSION_LOG = "_versions"
@@ -177,10 +177,14 @@ def incremental_clean_load(spark: SparkSession, purchases: DataFrame, mcc_codes:
     appended to a progress log after each commit, and a restart resumes
     after it. ``stop_after_commits`` stops early, as an operator pause would.
     The list of pending days (one small row per day) is the only thing
-    brought to the driver.
+    brought to the driver; the small category lookup is checkpointed once,
+    so commits do not parse the document again.
     """
     done = _completed_through(spark, table_path)
     days = batch_days(purchases, done)
+    if days:
+        ensure_checkpoint_dir(spark)
+        mcc_codes = mcc_codes.checkpoint(eager=True)
     for n, group in enumerate(_commit_groups(days, max(1, days_per_commit))):
         if stop_after_commits is not None and n >= stop_after_commits:
             break
