@@ -210,3 +210,22 @@ def test_clean_stream_over_empty_folder(spark, workdir):
     raw = land(spark, os.path.join(workdir, "raw"), **GOLDEN)
     out = stream_jobs.stream_clean_transactions(spark, src, reports.mcc_codes(spark, raw), workdir)
     assert out.count() == 0 and out.columns == schemas.names(schemas.TRANSACTIONS)
+
+
+def test_compaction_switches_versions_whole(spark, small_dir, workdir):
+    clean = os.path.join(workdir, "clean")
+    jobs.build_clean_layer(spark, small_dir, clean).collect()
+    root = os.path.join(clean, "transactions_versions")
+    base = os.path.join(clean, "transactions")
+    first = maintenance.current_version_path(spark, root, base)
+    assert first == base
+    held = storage.read_partitioned(spark, first)
+    maintenance.compact_transactions(spark, clean).collect()
+    second = maintenance.current_version_path(spark, root, base)
+    assert second != first
+    # A reader that resolved the old version still sees it whole; new readers see the new one.
+    assert same_rows(held, storage.read_partitioned(spark, second))
+    maintenance.compact_transactions(spark, clean).collect()
+    third = maintenance.current_version_path(spark, root, base)
+    assert third not in (first, second)
+    assert same_rows(maintenance.read_current_transactions(spark, clean), held)
