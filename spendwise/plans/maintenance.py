@@ -43,18 +43,27 @@ def _has_versions(spark: SparkSession, root: str) -> bool:
     return True
 
 
-def current_version_path(spark: SparkSession, root: str, base_path: str) -> str:
-    """The folder holding the current version of a versioned table (``base_path`` before any)."""
+def _latest_version(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """(number, path) of the latest published version; (0, None) before any."""
     if not _has_versions(spark, root):
-        return base_path
+        return 0, None
     rows = (spark.read.schema("version long, path string").json(_log_path(root))
             .orderBy(F.col("version").desc()).limit(1).collect())
-    return rows[0]["path"] if rows else base_path
+    return (rows[0]["version"], rows[0]["path"]) if rows else (0, None)
+
+
+def current_version_path(spark: SparkSession, root: str, base_path: str) -> str:
+    """The folder holding the current version of a versioned table (``base_path`` before any)."""
+    return _latest_version(spark, root)[1] or base_path
 
 
 def _publish(spark: SparkSession, root: str, path: str) -> None:
-    """Make ``path`` the current version by appending one row to the version log."""
-    version = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
+    """Make ``path`` the current version by appending one row numbered after the latest.
+
+    Numbers, not clocks, order the versions, so drivers with skewed clocks
+    agree on which version is current.
+    """
+    version = _latest_version(spark, root)[0] + 1
     (spark.createDataFrame([(version, path)], "version long, path string")
      .coalesce(1).write.mode("append").json(_log_path(root)))
 
