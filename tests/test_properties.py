@@ -92,3 +92,45 @@ def test_components_match_union_find(spark, edges):
     df = spark.createDataFrame(edges, "u long, v long")
     got = {r[0]: r[1] for r in graph.connected_components(df).collect()}
     assert got == want
+
+
+purchase_minutes = st.lists(
+    st.tuples(st.integers(1, 3), st.sampled_from([0, 1, 29, 30, 31, 59, 60, 61, 90, 600])),
+    min_size=1, max_size=40)
+
+
+@settings(max_examples=12, deadline=None)
+@given(purchase_minutes)
+def test_velocity_and_sessions_match_brute_force(spark, steps):
+    from spendwise import schemas
+    from spendwise.operators import sequences
+    base = dt.datetime(2019, 3, 1, 23, 0)
+    clock, rows = {}, []
+    for i, (card, gap) in enumerate(steps):
+        clock[card] = clock.get(card, 0) + gap
+        rows.append((i, base + dt.timedelta(minutes=clock[card]), 1, card, "$1.00", "Chip", i % 3,
+                     "A", "B", "1", 1, base))
+    df = spark.createDataFrame(rows, schemas.CARD_PURCHASES)
+    by_card = {}
+    for r in rows:
+        by_card.setdefault(r[3], []).append((r[1], r[0]))
+    want_alerts, want_sessions = {}, set()
+    for card, items in by_card.items():
+        items.sort()
+        for t, i in items:
+            n = sum(1 for u, _ in items if t <= u < t + dt.timedelta(minutes=60))
+            if n >= 5:
+                want_alerts[i] = n
+        session = []
+        for t, i in items + [(None, None)]:
+            if t is None or (session and t - session[-1] > dt.timedelta(minutes=30)):
+                if len(session) >= 3:
+                    want_sessions.add((card, session[0], session[-1], len(session)))
+                session = []
+            if t is not None:
+                session.append(t)
+    got_alerts = {r["id"]: r["window_count"] for r in sequences.card_velocity_alerts(df).collect()}
+    got_sessions = {(r["card_id"], r["session_start"], r["session_end"], r["purchases"])
+                    for r in sequences.card_bursts(df).collect()}
+    assert got_alerts == want_alerts
+    assert got_sessions == want_sessions
