@@ -36,19 +36,23 @@ DEFAULT_NO_OF_YEARS = 2
 # --- clean inputs ---------------------------------------------------------
 
 def mcc_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean category lookup (code, industry) from the category documents."""
     return cleaning.clean_mcc_codes(tables.mcc_code_documents(spark, data_dir))
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean transaction table as a lazy plan (not written)."""
     return cleaning.clean_transactions(tables.card_purchases(spark, data_dir),
                                        mcc_codes(spark, data_dir))
 
 
 def users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean client table as a lazy plan (not written)."""
     return cleaning.clean_cardholders(tables.cardholders(spark, data_dir))
 
 
 def cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean card table as a lazy plan (not written)."""
     return cleaning.clean_payment_cards(tables.payment_cards(spark, data_dir))
 
 
@@ -94,22 +98,27 @@ def spend_in_period(spark: SparkSession, data_dir: str,
 # --- marts ----------------------------------------------------------------
 
 def client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per gender and current-age band: count, total, average, first and last date."""
     return marts.client_summary(transactions(spark, data_dir), users(spark, data_dir))
 
 
 def merchant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per merchant city and industry, with exact distinct clients."""
     return marts.merchant_summary(transactions(spark, data_dir))
 
 
 def card_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per card type and brand, with largest and smallest amount."""
     return marts.card_summary(transactions(spark, data_dir), cards(spark, data_dir))
 
 
 def yearly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net spend per year."""
     return marts.yearly_spend(transactions(spark, data_dir))
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly spend, the previous year present in the data, and growth."""
     return marts.yoy_growth(transactions(spark, data_dir))
 
 
@@ -119,14 +128,17 @@ def yoy_growth_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_recency(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per client: purchases, last purchase date and days since it at ``as_of``."""
     return marts.client_recency(transactions(spark, data_dir), as_of)
 
 
 def spend_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client mart's total rolled up by age band."""
     return marts.spend_by_age(client_summary(spark, data_dir))
 
 
 def spend_by_year_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client mart's total rolled up by year and gender."""
     return marts.spend_by_year_gender(client_summary(spark, data_dir))
 
 
@@ -145,15 +157,18 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase ids received more than once, with copies and distinct versions."""
     return quality.duplicate_transaction_ids(tables.card_purchases(spark, data_dir))
 
 
 def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client and card ids repeated in their dimension tables."""
     return quality.duplicate_dimension_keys(tables.cardholders(spark, data_dir),
                                             tables.payment_cards(spark, data_dir))
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases whose client, card or category code has no matching row."""
     return quality.orphan_transactions(tables.card_purchases(spark, data_dir),
                                        tables.cardholders(spark, data_dir),
                                        tables.payment_cards(spark, data_dir),
@@ -161,33 +176,40 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_owner_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases with a known card whose rows name another client as owner."""
     return quality.card_owner_mismatch(tables.card_purchases(spark, data_dir),
                                        tables.payment_cards(spark, data_dir))
 
 
 def amount_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present amount texts that the money rule cannot read, with row counts."""
     return quality.amount_parse_failures(tables.card_purchases(spark, data_dir))
 
 
 def merchant_city_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City spellings that differ only in case or outer white space."""
     return quality.merchant_city_variants(tables.card_purchases(spark, data_dir))
 
 
 def mcc_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category codes given more than once in the documents."""
     return quality.mcc_lookup_conflicts(tables.mcc_code_documents(spark, data_dir))
 
 
 def expired_card_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases dated after the card's latest expiry."""
     return quality.expired_card_purchases(tables.card_purchases(spark, data_dir),
                                           cards(spark, data_dir))
 
 
 def pre_open_card_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases dated before the card's account opening month."""
     return quality.pre_open_card_purchases(tables.card_purchases(spark, data_dir),
                                            tables.payment_cards(spark, data_dir))
 
 
 def _profiled_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three raw tables the column profiles cover, by name."""
     return {
         "card_purchases": tables.card_purchases(spark, data_dir),
         "cardholders": tables.cardholders(spark, data_dir),
@@ -196,135 +218,167 @@ def _profiled_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: rows, NULLs, exact distinct values, least and greatest value."""
     return quality.raw_column_profile(_profiled_tables(spark, data_dir))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: rows, NULLs and an estimated distinct count, in one pass."""
     return quality.approx_column_profile(_profiled_tables(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: rows received, late rows, longest delay and undated rows."""
     return quality.late_arrival_report(tables.card_purchases(spark, data_dir))
 
 
 # --- spend analytics ------------------------------------------------------
 
 def client_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client and month: purchases, net total, average amount and refunds."""
     return spend.client_monthly_spend(transactions(spark, data_dir))
 
 
 def top_merchants_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten merchants with the highest net spend in each month."""
     return spend.top_merchants_by_month(transactions(spark, data_dir))
 
 
 def top_industries_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five industries with the highest net spend in each merchant state."""
     return spend.top_industries_by_state(transactions(spark, data_dir))
 
 
 def industry_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each industry's share of its month's net spend."""
     return spend.industry_share_by_month(transactions(spark, data_dir))
 
 
 def mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month growth against the immediately preceding calendar month."""
     return spend.mom_growth(transactions(spark, data_dir))
 
 
 def merchant_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and month: spend over a trailing three calendar months."""
     return spend.merchant_rolling_spend(transactions(spark, data_dir))
 
 
 def channel_pivot_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly net spend per payment channel, one column each."""
     return spend.channel_pivot_by_year(transactions(spark, data_dir))
 
 
 def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly refunds and sales per industry, and the refund rate."""
     return spend.refund_summary(transactions(spark, data_dir))
 
 
 def state_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly spend per merchant state with distinct merchants and clients."""
     return spend.state_spend_summary(transactions(spark, data_dir))
 
 
 def city_state_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per merchant city within its state."""
     return spend.city_state_spend(transactions(spark, data_dir))
 
 
 def card_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card and month: net spend as a fraction of the credit limit."""
     return spend.card_utilization(transactions(spark, data_dir), cards(spark, data_dir))
 
 
 def client_debt_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client record: total debt as a multiple of yearly income, banded."""
     return spend.client_debt_to_income(users(spark, data_dir))
 
 
 def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients by first-purchase month and how many buy in each later month."""
     return spend.client_cohort_retention(transactions(spark, data_dir))
 
 
 def new_merchants_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants making their first sale each month, and their first-month spend."""
     return spend.new_merchants_by_month(transactions(spark, data_dir))
 
 
 def dormant_cards(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cards with no purchase in the twelve months before ``as_of``."""
     return spend.dormant_cards(tables.card_purchases(spark, data_dir),
                                tables.payment_cards(spark, data_dir), as_of)
 
 
 def weekday_hour_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and net spend by weekday and hour of the purchase time."""
     return spend.weekday_hour_spend(latest_purchases(spark, data_dir))
 
 
 def daily_spend_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A complete daily series of purchases and net spend, gaps filled with zero."""
     return spend.daily_spend_series(transactions(spark, data_dir))
 
 
 def age_at_purchase_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly spend by the client's age band at the time of purchase."""
     return spend.age_at_purchase_spend(transactions(spark, data_dir), users(spark, data_dir))
 
 
 def credit_band_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly spend by the purchaser's credit-score band."""
     return spend.credit_band_spend(transactions(spark, data_dir), users(spark, data_dir))
 
 
 def home_grid_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly spend by the purchaser's home location on a one-degree grid."""
     return spend.home_grid_spend(transactions(spark, data_dir), users(spark, data_dir))
 
 
 def client_card_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: cards by type, brands, total limit and chip coverage."""
     return spend.client_card_portfolio(cards(spark, data_dir))
 
 
 # --- sequences, sketches, rankings ----------------------------------------
 
 def client_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's running net spend, attached to every purchase."""
     return sequences.client_running_spend(latest_purchases(spark, data_dir))
 
 
 def card_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases opening a run of five or more on one card within an hour."""
     return sequences.card_velocity_alerts(latest_purchases(spark, data_dir))
 
 
 def card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card sessions of three or more purchases with no gap over thirty minutes."""
     return sequences.card_bursts(latest_purchases(spark, data_dir))
 
 
 def client_spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases more than three standard deviations above the client's mean."""
     return sequences.client_spend_anomalies(latest_purchases(spark, data_dir))
 
 
 def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants with at least one percent of all purchase records, estimated."""
     return sketches.approx_top_merchants(tables.card_purchases(spark, data_dir))
 
 
 def approx_daily_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct clients per day and per month from daily sketches."""
     return sketches.approx_daily_distinct_clients(tables.card_purchases(spark, data_dir))
 
 
 def amount_quantiles_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile amount per industry and year."""
     return sketches.amount_quantiles_by_industry(transactions(spark, data_dir))
 
 
 def client_rfm_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Recency, frequency and monetary scores 1-5 per client."""
     return ranking.client_rfm_scores(transactions(spark, data_dir), as_of)
 
 
@@ -336,51 +390,56 @@ SAMPLE_SEED = 20240101
 def stratified_transaction_sample(spark: SparkSession, data_dir: str,
                                   fraction: float = SAMPLE_FRACTION,
                                   seed: int = SAMPLE_SEED) -> DataFrame:
+    """A reproducible one-percent sample per year and industry, for audits."""
     return ranking.stratified_sample(transactions(spark, data_dir),
                                      ["year", "merchant_industry"], fraction, seed)
 
 
 def shared_card_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients linked through shared cards, grouped into connected components."""
     return graph.shared_card_client_groups(tables.card_purchases(spark, data_dir),
                                            tables.payment_cards(spark, data_dir))
 
 
 def industry_affinity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry pairs bought by the same clients: support, confidence and lift."""
     return affinity.industry_affinity_pairs(transactions(spark, data_dir))
 
 
 def industry_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A least-squares trend of each industry's monthly net spend."""
     return trend.industry_spend_trend(transactions(spark, data_dir))
 
 
 def monthly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve months of forecast net spend per industry."""
     return trend.monthly_spend_forecast(transactions(spark, data_dir))
 
 
 def client_segments_kmeans(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Client segments by spend, frequency, recency, age and income."""
     return segments.client_segments_kmeans(transactions(spark, data_dir),
                                            users(spark, data_dir), as_of)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each purchase is for its card, scored from its history."""
     return scoring.transaction_anomaly_scores(latest_purchases(spark, data_dir),
                                               cards(spark, data_dir), users(spark, data_dir))
 
 
-def mask_card_export_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spend.mask_card_export(cards(spark, data_dir))
-
-
 # --- jobs that write tables -----------------------------------------------
 # Each run writes below a fresh folder in the shared work folder and returns
 # what it read back, so the result stays valid after the call.
 
 def build_clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the three clean tables; one summary row per table."""
     out = new_run_dir(spark, "build_clean_layer")
     return jobs.build_clean_layer(spark, data_dir, join_path(out, "clean"))
 
 
 def build_marts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Build the clean layer, then write the five marts; one summary row per mart."""
     out = new_run_dir(spark, "build_marts")
     clean = join_path(out, "clean")
     jobs.build_clean_layer(spark, data_dir, clean)
@@ -391,6 +450,7 @@ def build_marts_for_period(spark: SparkSession, data_dir: str,
                            start_year: int = DEFAULT_START_YEAR,
                            no_of_years: int = DEFAULT_NO_OF_YEARS,
                            as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the five marts for an analysis period, reading only its years."""
     out = new_run_dir(spark, "build_marts_for_period")
     clean = join_path(out, "clean")
     jobs.build_clean_layer(spark, data_dir, clean)
@@ -399,12 +459,14 @@ def build_marts_for_period(spark: SparkSession, data_dir: str,
 
 
 def full_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Clean layer then marts, with one run date; one row per written table."""
     out = new_run_dir(spark, "full_refresh")
     return jobs.full_refresh(spark, data_dir, join_path(out, "clean"),
                              join_path(out, "marts"), as_of)
 
 
 def compact_transaction_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the clean layer, then compact its transaction partitions."""
     out = new_run_dir(spark, "compact_transaction_partitions")
     clean = join_path(out, "clean")
     jobs.build_clean_layer(spark, data_dir, clean)
@@ -417,6 +479,7 @@ INCREMENTAL_DAYS_PER_COMMIT = 366
 
 def incremental_clean_load(spark: SparkSession, data_dir: str,
                            days_per_commit: int = INCREMENTAL_DAYS_PER_COMMIT) -> DataFrame:
+    """Load purchases batch by batch into a restartable clean table."""
     out = new_run_dir(spark, "incremental_clean_load")
     return maintenance.incremental_clean_load(
         spark, tables.card_purchases(spark, data_dir), mcc_codes(spark, data_dir),
@@ -439,6 +502,7 @@ def parse_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load passing landed CSV records and quarantine failing lines with a reason."""
     out = new_run_dir(spark, "quarantine_landing_lines")
     return landing_job.quarantine_landing(spark, tables.landing_lines(spark, data_dir), out)
 
