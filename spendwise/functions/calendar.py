@@ -41,10 +41,12 @@ def calendar_date(c: Column | str) -> Column:
 
 
 def year_of(c: Column | str) -> Column:
+    """Calendar year of a date or timestamp."""
     return F.year(_col(c))
 
 
 def month_of(c: Column | str) -> Column:
+    """Calendar month (1-12) of a date or timestamp."""
     return F.month(_col(c))
 
 

@@ -91,6 +91,7 @@ def format_percent(c: Column | str, decimals: int = 2) -> Column:
 # --- the same rule in DuckDB SQL, for oracle queries ------------------------
 
 def money_symbol_sql(col: str) -> str:
+    """DuckDB expression for the leading currency symbol ('' when there is none)."""
     return f"(CASE WHEN regexp_matches({col}, '^[^0-9+.\\-]') THEN substr({col}, 1, 1) ELSE '' END)"
 
 

@@ -26,6 +26,7 @@ def client_node(c):
 
 
 def card_node(c):
+    """Node number of a card: odd, so cards never collide with clients."""
     return F.col(c) * 2 + 1
 
 

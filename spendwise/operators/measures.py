@@ -15,16 +15,20 @@ TOTAL_TYPE = "decimal(28,2)"
 
 
 def tx_count(id_col: str = "id") -> Column:
+    """Purchases counted by transaction id (a NULL id is not counted)."""
     return F.count(id_col)
 
 
 def total(amount: str | Column = "amount") -> Column:
+    """Exact net total of the amounts, NULL when a group has none."""
     return F.sum(amount).cast(TOTAL_TYPE)
 
 
 def average(amount: str = "amount") -> Column:
+    """Exact total divided, as a double, by the number of non-NULL amounts."""
     return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
 
 
 def distinct_count(col: str) -> Column:
+    """Exact count of distinct non-NULL values."""
     return F.count_distinct(col)

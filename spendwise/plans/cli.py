@@ -29,6 +29,7 @@ def _date(text: str) -> dt.date:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Argument parser with one sub-command per scheduled job."""
     parser = argparse.ArgumentParser(prog="spendwise", description="Card spend analytics jobs.")
     sub = parser.add_subparsers(dest="command", required=True)
     clean = sub.add_parser("clean", help="raw inputs -> clean tables")
@@ -55,6 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, args: argparse.Namespace):
+    """Run the job named by the parsed arguments and return its summary table."""
     if args.command == "clean":
         return jobs.build_clean_layer(spark, args.raw, args.clean)
     if args.command == "marts":
@@ -75,6 +77,7 @@ def run(spark: SparkSession, args: argparse.Namespace):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse ``argv``, run the job on the active Spark session and print its summary."""
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"spendwise-{args.command}").getOrCreate()
     run(spark, args).show(truncate=False)

@@ -25,10 +25,12 @@ CLEAN_TABLE_TOTALS = {
 
 
 def clean_paths(clean_dir: str) -> dict[str, str]:
+    """Folder of each clean table below ``clean_dir``, by table name."""
     return {name: join_path(clean_dir, name) for name in schemas.CLEAN_TABLES}
 
 
 def mart_paths(marts_dir: str) -> dict[str, str]:
+    """Folder of each mart below ``marts_dir``, by mart name."""
     return {name: join_path(marts_dir, name) for name in marts.MART_NAMES}
 
 

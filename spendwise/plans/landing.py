@@ -34,11 +34,13 @@ def classify_landing_lines(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_lines(classified: DataFrame) -> DataFrame:
+    """Failing record lines with the first reason, line text unchanged."""
     return (classified.where(F.col("reason").isNotNull())
             .select("file_name", "line_no", "line", "reason"))
 
 
 def loaded_records(classified: DataFrame) -> DataFrame:
+    """Passing record lines as typed records."""
     return (classified.where(F.col("reason").isNull())
             .select("file_name", "line_no", *landing.typed_record_columns()))
 

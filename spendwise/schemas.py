@@ -148,4 +148,5 @@ MISSING_TEXT = "N/A"
 
 
 def names(schema: T.StructType) -> list[str]:
+    """Column names of a schema, in order."""
     return [f.name for f in schema.fields]

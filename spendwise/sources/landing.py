@@ -58,6 +58,7 @@ def parse_date_text(c: Column) -> Column:
 
 
 def typed_field(name: str, text: Column) -> Column:
+    """A landed field's text converted to its declared type (NULL when invalid)."""
     kind = FIELD_TYPES[name]
     if kind == "string":
         return text
@@ -82,6 +83,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 
 def typed_record_columns(fields: str = "fields") -> list[Column]:
+    """The typed record columns, bound by position from the ``fields`` array."""
     arr = F.col(fields)
     return [typed_field(name, F.get(arr, i)).alias(name) for i, name in enumerate(LANDING_FIELDS)]
 

@@ -14,6 +14,7 @@ from spendwise.settings import join_path
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of raw table ``name`` below ``data_dir``."""
     return join_path(data_dir, f"{name}.parquet")
 
 
@@ -24,22 +25,27 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def card_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw purchase records."""
     return read_raw(spark, data_dir, "card_purchases")
 
 
 def cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw client records."""
     return read_raw(spark, data_dir, "cardholders")
 
 
 def payment_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw card records."""
     return read_raw(spark, data_dir, "payment_cards")
 
 
 def mcc_code_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw category-name documents."""
     return read_raw(spark, data_dir, "mcc_code_documents")
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines of landed transaction CSV files."""
     return read_raw(spark, data_dir, "landing_lines")
 
 

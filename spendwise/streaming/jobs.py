@@ -115,6 +115,7 @@ def read_daily_spend(spark: SparkSession, sink: str) -> DataFrame:
 
 def stream_daily_spend(spark: SparkSession, source: str, mcc_codes: DataFrame, out_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain ``source`` into the daily spend sink at ``out_dir`` and read the current days."""
     sink = join_path(out_dir, "daily_spend")
     query = start_daily_spend_stream(spark, source, mcc_codes, sink,
                                      join_path(out_dir, "_checkpoints", "daily"),
