@@ -163,51 +163,85 @@ def build_all(transactions: DataFrame, users: DataFrame, cards: DataFrame,
 
 
 # --- oracle SQL (DuckDB, over the raw tables as views) ----------------------
+# Each mart is a SELECT over a named clean transaction relation, so the same
+# SQL serves the marts over all history and over an analysis period.
 
 _AVG_SQL = "CAST(sum(amount) AS DOUBLE) / nullif(count(amount), 0)"
+RECENCY_AS_OF_SQL = "DATE '2020-01-01'"
 
-CLIENT_SUMMARY_SELECT_SQL = f"""
+
+def client_summary_select(tx: str = "tx") -> str:
+    return f"""
 SELECT year AS "Year", month AS "Month", u.gender AS "Gender",
        {age_band_sql('u.current_age')} AS "Client Age",
        count(t.id) AS "Transaction Count", CAST(sum(amount) AS DECIMAL(28,2)) AS "Total Spent",
        {_AVG_SQL} AS "AVG Transaction", min(date) AS "First Transaction",
        max(date) AS "Last Transaction"
-FROM tx t LEFT JOIN users u ON t.client_id = u.id
+FROM {tx} t LEFT JOIN users u ON t.client_id = u.id
 GROUP BY ALL
 """
-CLIENT_SUMMARY_SQL = with_clean(CLIENT_SUMMARY_SELECT_SQL)
 
-MERCHANT_SUMMARY_SQL = with_clean(f"""
+
+def merchant_summary_select(tx: str = "tx") -> str:
+    return f"""
 SELECT year AS "Year", month AS "Month", merchant_city AS "Merchant City",
        merchant_industry AS "Merchant Industry", count(id) AS "Transaction Count",
        CAST(sum(amount) AS DECIMAL(28,2)) AS "Total Spent", {_AVG_SQL} AS "AVG Transaction",
        count(DISTINCT client_id) AS "Client Count"
-FROM tx GROUP BY ALL
-""")
+FROM {tx} GROUP BY ALL
+"""
+
 
-CARD_SUMMARY_SQL = with_clean(f"""
+def card_summary_select(tx: str = "tx") -> str:
+    return f"""
 SELECT year AS "Year", month AS "Month", c.card_type AS "Card Type", c.card_brand AS "Card Brand",
        count(t.id) AS transaction_count, CAST(sum(amount) AS DECIMAL(28,2)) AS "Total Spent",
        {_AVG_SQL} AS "AVG Transaction", max(amount) AS "Max Amount", min(amount) AS "Min Amount"
-FROM tx t LEFT JOIN cards c ON t.card_id = c.id
+FROM {tx} t LEFT JOIN cards c ON t.card_id = c.id
 GROUP BY ALL
-""")
+"""
 
-YEARLY_SPEND_SQL = with_clean(
-    "SELECT year, CAST(sum(amount) AS DECIMAL(28,2)) AS total_spent FROM tx GROUP BY year")
 
-YOY_GROWTH_SQL = with_clean("""
+def yoy_growth_select(tx: str = "tx") -> str:
+    return f"""
 SELECT year AS "Year", total AS "Total Spent", prev AS prev_year_spent,
        CAST(total - prev AS DOUBLE) / nullif(CAST(prev AS DOUBLE), 0) AS "YoY Growth"
-FROM l
-""", y="SELECT year, CAST(sum(amount) AS DECIMAL(28,2)) AS total FROM tx GROUP BY year",
-    l="SELECT year, total, lag(total) OVER (ORDER BY year NULLS FIRST) AS prev FROM y")
+FROM (SELECT year, total, lag(total) OVER (ORDER BY year NULLS FIRST) AS prev
+      FROM (SELECT year, CAST(sum(amount) AS DECIMAL(28,2)) AS total FROM {tx} GROUP BY year))
+"""
 
-CLIENT_RECENCY_SQL = with_clean("""
+
+def client_recency_select(tx: str = "tx") -> str:
+    return f"""
 SELECT client_id, count(id) AS "Transaction Frequency", max(date) AS "Last Transaction Date",
-       CAST(date_diff('day', max(date), DATE '2020-01-01') AS INTEGER) AS "Recency"
-FROM tx GROUP BY client_id
-""")
+       CAST(date_diff('day', max(date), {RECENCY_AS_OF_SQL}) AS INTEGER) AS "Recency"
+FROM {tx} GROUP BY client_id
+"""
+
+
+def mart_totals_select(tx: str = "tx") -> str:
+    """One row per mart: its row count and the sum of its ``Total Spent`` (NULL if none)."""
+    marts_sql = [("client_summary", client_summary_select(tx), True),
+                 ("merchant_summary", merchant_summary_select(tx), True),
+                 ("card_summary", card_summary_select(tx), True),
+                 ("yoy_growth", yoy_growth_select(tx), True),
+                 ("client_recency", client_recency_select(tx), False)]
+    parts = []
+    for name, sql, has_total in marts_sql:
+        total = 'sum("Total Spent")' if has_total else "NULL"
+        parts.append(f"SELECT '{name}' AS table_name, count(*) AS rows, "
+                     f"CAST({total} AS DECIMAL(28,2)) AS total_spent FROM ({sql})")
+    return "\nUNION ALL\n".join(parts)
+
+
+CLIENT_SUMMARY_SELECT_SQL = client_summary_select()
+CLIENT_SUMMARY_SQL = with_clean(CLIENT_SUMMARY_SELECT_SQL)
+MERCHANT_SUMMARY_SQL = with_clean(merchant_summary_select())
+CARD_SUMMARY_SQL = with_clean(card_summary_select())
+YEARLY_SPEND_SQL = with_clean(
+    "SELECT year, CAST(sum(amount) AS DECIMAL(28,2)) AS total_spent FROM tx GROUP BY year")
+YOY_GROWTH_SQL = with_clean(yoy_growth_select())
+CLIENT_RECENCY_SQL = with_clean(client_recency_select())
 
 SPEND_BY_AGE_SQL = with_clean("""
 SELECT "Client Age", CAST(sum("Total Spent") AS DECIMAL(28,2)) AS "Total Spent"

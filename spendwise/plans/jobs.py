@@ -136,3 +136,23 @@ def full_refresh(spark: SparkSession, raw_dir: str, clean_dir: str, marts_dir: s
     mart_summary = build_marts(spark, clean_dir, marts_dir, as_of)
     return (clean_summary.select("table_name", F.lit("clean").alias("layer"), "rows")
             .unionByName(mart_summary.select("table_name", F.lit("mart").alias("layer"), "rows")))
+
+
+# --- oracle SQL (DuckDB, over the raw tables as views) ----------------------
+
+CLEAN_LAYER_TOTALS_SELECT = """
+SELECT 'transactions' AS table_name, count(*) AS rows,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS amount_total FROM tx
+UNION ALL SELECT 'users_data', count(*), CAST(sum(total_debt) AS DECIMAL(28,2)) FROM users
+UNION ALL SELECT 'card_data', count(*), CAST(sum(credit_limit) AS DECIMAL(28,2)) FROM cards
+"""
+
+BUILD_CLEAN_LAYER_SQL = cleaning.with_clean(CLEAN_LAYER_TOTALS_SELECT)
+BUILD_MARTS_SQL = cleaning.with_clean(marts.mart_totals_select("tx"))
+BUILD_MARTS_FOR_PERIOD_SQL = cleaning.with_clean(
+    marts.mart_totals_select("ptx"), ptx="SELECT * FROM tx WHERE year BETWEEN 2016 AND 2018")
+FULL_REFRESH_SQL = cleaning.with_clean(f"""
+SELECT table_name, 'clean' AS layer, rows FROM ({CLEAN_LAYER_TOTALS_SELECT})
+UNION ALL
+SELECT table_name, 'mart' AS layer, rows FROM ({marts.mart_totals_select("tx")})
+""")

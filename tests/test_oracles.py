@@ -6,6 +6,7 @@ import pytest
 from compare import compare, duck_rows, spark_rows
 
 from spendwise import reports
+from spendwise.plans import jobs
 from spendwise.operators import (
     affinity, cleaning, marts, quality, ranking, reconcile, sequences, spend, trend,
 )
@@ -73,6 +74,10 @@ CASES = {
     "industry_affinity_pairs": (reports.industry_affinity_pairs,
                                 affinity.INDUSTRY_AFFINITY_PAIRS_SQL),
     "restatement_impact": (reports.restatement_impact, reconcile.RESTATEMENT_IMPACT_SQL),
+    "build_clean_layer": (reports.build_clean_layer, jobs.BUILD_CLEAN_LAYER_SQL),
+    "build_marts": (reports.build_marts, jobs.BUILD_MARTS_SQL),
+    "build_marts_for_period": (reports.build_marts_for_period, jobs.BUILD_MARTS_FOR_PERIOD_SQL),
+    "full_refresh": (reports.full_refresh, jobs.FULL_REFRESH_SQL),
     "mart_consistency_check": (reports.mart_consistency_check,
                                reconcile.MART_CONSISTENCY_CHECK_SQL),
 }
