@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from spendwise.settings import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def client_node(c):
     """Clients take even node numbers, cards odd ones, so both fit one long key."""
@@ -51,26 +49,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(selves).where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _edge_digest(edges: DataFrame) -> tuple:
+    """Edge count and hash sum: equal for equal edge sets."""
+    hashed = F.xxhash64("u", "v").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(hashed)).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node with an edge; component is the least node number.
 
-    ``edges`` has long columns ``u`` and ``v``. Rounds stop when an
-    iteration changes no edge, found with one full outer join of the old and
-    new edge sets.
+    ``edges`` has long columns ``u`` and ``v``. Rounds go on until one leaves
+    the edges as they were.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    current = edges.where(F.col("u") != F.col("v")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        both = nxt.withColumn("_new", F.lit(True)).join(
-            current.withColumn("_old", F.lit(True)), ["u", "v"], "full")
-        changed = both.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.distinct().checkpoint(eager=True)
+    current = edges.where(F.col("u") != F.col("v"))
+    before, digest = None, _edge_digest(current)
+    while digest != before:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        before, digest = digest, _edge_digest(current)
     nodes = (edges.select(F.col("u").alias("node"))
              .unionByName(edges.select(F.col("v").alias("node"))).distinct())
     parent = current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("_p"))
