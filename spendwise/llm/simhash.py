@@ -60,17 +60,19 @@ def fingerprint(text: str, shingle_words: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and the fingerprint ``bits`` as a signed long, one row per document."""
+    """doc_id, a hash of the text and the fingerprint ``bits`` as a signed long, by document."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = (fingerprint(x.as_py(), shingle_words) for x in batch["text"])
             bits = np.fromiter(found, np.uint64, batch.num_rows).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(bits)], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_hash"], pa.array(bits)], ["doc_id", "text_hash", "bits"])
 
+    text = F.coalesce("text", F.lit(""))
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
-                             F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(compute, "doc_id bigint, bits bigint")
+                             F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return texts.mapInArrow(compute, "doc_id bigint, text_hash bigint, bits bigint")
 
 
 def _block_keys(max_bits: int) -> Column:
@@ -177,20 +179,39 @@ def _then_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """doc_id, fingerprint (hexadecimal) and component_id: the smallest doc_id of the group."""
+def _grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """doc_id, text_hash, bits, component (the group's least fingerprint) and component_id."""
     found = stored(fingerprints(documents, shingle_words), "fingerprints")
     distinct = stored(found.groupBy("bits").agg(F.min("doc_id").alias("first_doc")), "distinct")
     groups = connected_components(close_links(distinct.select("bits"), max_bits))
     members = groups.join(distinct, groups.node == distinct.bits)
     names = members.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = members.join(names, "component").select("bits", "component_id")
+    named = members.join(names, "component").select("bits", "component", "component_id")
     of_bits = distinct.join(named, "bits", "left").select(
-        "bits", F.coalesce("component_id", "first_doc").alias("component_id"))
-    return found.join(of_bits, "bits").select(
+        "bits", F.coalesce("component", "bits").alias("component"),
+        F.coalesce("component_id", "first_doc").alias("component_id"))
+    return found.join(of_bits, "bits")
+
+
+def near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """doc_id, fingerprint (hexadecimal) and component_id: the smallest doc_id of the group."""
+    return _grouped(documents, shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """One row of ``documents`` for each group: the one with the smallest doc_id."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+    kept = (_grouped(documents, shingle_words, max_bits).groupBy("component")
+            .agg(first.alias("kept")).select("kept.doc_id", "kept.text_hash"))
+    rows = documents.select(F.struct("*").alias("row"),
+                            F.xxhash64(F.coalesce("text", F.lit(""))).alias("_text_hash"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("_text_hash") == F.col("text_hash"))
+    # Rows that repeat both id and text are left: one of them stays.
+    return (rows.join(kept, same, "left_semi").withColumn("_id", F.col("row.doc_id"))
+            .dropDuplicates(["_id", "_text_hash"]).select("row.*"))
+
+
 def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints over four-word shingles differ in at most 4 bits."""
     documents = read_corpus_table(spark, folder, "documents")
