@@ -54,7 +54,7 @@ def unpack_ids(data: bytes, id_bits: int, first: int, count: int) -> np.ndarray:
     octets = np.frombuffer(data, np.uint8)[begin // 8:-(-end // 8)]
     out = np.zeros((count, 4), np.uint8)
     if id_bits % 8 == 0:
-        out[:, :id_bits // 8] = octets.reshape(count, -1)
+        out[:, :id_bits // 8] = octets.reshape(count, id_bits // 8)
     else:
         bits = np.unpackbits(octets, bitorder="little")[begin % 8:][:count * id_bits]
         packed = np.packbits(bits.reshape(count, id_bits), axis=1, bitorder="little")
