@@ -24,7 +24,7 @@ from spendwise.schemas import MONEY
 # A leading character that marks a currency symbol: not a digit, sign or dot.
 SYMBOL_PATTERN = r"^([^0-9+.\-])"
 # A plain signed decimal: optional sign, digits with an optional fraction, or a bare fraction.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 DOLLAR = "$"
 DOLLAR_CODE = "USD"
 

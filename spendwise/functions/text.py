@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A base-10 integer key: digits only, leading zeros allowed.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # A plain signed base-10 integer as written in a CSV field.
-SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 MASK_CHAR = "*"
 VISIBLE_DIGITS = 4
 

@@ -1,44 +1,19 @@
 """Industry affinity: how often the same clients buy in two industries.
 
-Counting pairs by self-joining client-industry rows would emit every pair of
-industries for every client. Instead each client's industries are turned
-into a row of a 0/1 matrix X (one column per industry; the industry list is
-bounded by the category document), and each task adds up ``X^T X`` for its
-clients with numpy. Only one small square matrix per task is shuffled and
-summed; the diagonal gives the clients per industry.
+Each client's industries are gathered as a set, and every pair in a set counts
+one client. Spark adds the pairs up inside each task before it shuffles them,
+so a task sends at most one row per pair of industries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwise.operators.cleaning import with_clean
+from spendwise.settings import ensure_checkpoint_dir
 
 MIN_SUPPORT = 0.01
-# Largest industry list counted with a dense matrix (4096^2 counters, 128 MiB per task).
-# Industries come from the category document, whose codes are four-digit.
-MAX_INDUSTRIES = 4096
-
-
-def _pair_counter(size: int):
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = np.zeros((size, size), dtype=np.int64)
-        for batch in batches:
-            if batch.empty:
-                continue
-            x = np.zeros((len(batch), size), dtype=np.int64)
-            for row, idxs in enumerate(batch["idxs"]):
-                x[row, np.asarray(idxs, dtype=np.int64)] = 1
-            acc += x.T @ x
-        a, b = np.nonzero(acc)
-        yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32),
-                            "n": acc[a, b].astype(np.int64)})
-    return count_pairs
 
 
 def industry_affinity_pairs(tx: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
@@ -47,37 +22,24 @@ def industry_affinity_pairs(tx: DataFrame, min_support: float = MIN_SUPPORT) ->
     Only pairs bought together by at least ``min_support`` of all buying
     clients are returned.
     """
-    bought = (tx.where(F.col("client_id").isNotNull())
-              .select("client_id", "merchant_industry").distinct())
-    industries = bought.select("merchant_industry").distinct()
-    index = industries.withColumn(
-        "idx", (F.row_number().over(Window.orderBy("merchant_industry")) - 1).cast("int"))
-    size = index.count()
-    if size > MAX_INDUSTRIES:
-        raise ValueError(f"{size} industries exceed the dense pair-count limit of {MAX_INDUSTRIES}")
-    per_client = (bought.join(F.broadcast(index), "merchant_industry")
-                  .groupBy("client_id").agg(F.collect_list("idx").alias("idxs")))
-    partial = per_client.select("idxs").mapInPandas(_pair_counter(max(size, 1)),
-                                                    "a int, b int, n long")
-    counts = partial.groupBy("a", "b").agg(F.sum("n").alias("n"))
-    singles = counts.where(F.col("a") == F.col("b")).select(F.col("a").alias("i"),
-                                                            F.col("n").alias("ni"))
-    clients = per_client.agg(F.count(F.lit(1)).alias("_c"))
-    pairs = (counts.where(F.col("a") != F.col("b"))
-             .join(F.broadcast(singles.withColumnRenamed("i", "a").withColumnRenamed("ni", "na")), "a")
-             .join(F.broadcast(singles.withColumnRenamed("i", "b").withColumnRenamed("ni", "nb")), "b")
-             .withColumn("_one", F.lit(1))
-             .join(F.broadcast(clients.withColumn("_one", F.lit(1))), "_one"))
-    c = F.col("_c").cast("double")
-    support = F.col("n") / c
-    confidence = F.col("n") / F.col("na").cast("double")
-    lift = confidence / (F.col("nb").cast("double") / c)
-    names_a = index.select(F.col("idx").alias("a"), F.col("merchant_industry").alias("industry_a"))
-    names_b = index.select(F.col("idx").alias("b"), F.col("merchant_industry").alias("industry_b"))
-    return (pairs.where(F.col("n") >= F.lit(min_support) * c)
-            .join(F.broadcast(names_a), "a").join(F.broadcast(names_b), "b")
-            .select("industry_a", "industry_b", F.col("n").alias("both_clients"),
-                    support.alias("support"), confidence.alias("confidence"), lift.alias("lift")))
+    ensure_checkpoint_dir(tx.sparkSession)
+    bought = (tx.where(F.col("client_id").isNotNull()).groupBy("client_id")
+              .agg(F.collect_set("merchant_industry").alias("industries")))
+    counts = (bought.select(F.explode("industries").alias("industry_a"), "industries")
+              .select("industry_a", F.explode("industries").alias("industry_b"))
+              .groupBy("industry_a", "industry_b").agg(F.count(F.lit(1)).alias("n"))
+              .checkpoint(eager=True))
+    clients = float(bought.count())
+    alone = counts.where(F.col("industry_a") == F.col("industry_b"))
+    pairs = (counts.where((F.col("industry_a") != F.col("industry_b"))
+                          & (F.col("n") >= min_support * clients))
+             .join(alone.select("industry_a", F.col("n").alias("na")), "industry_a")
+             .join(alone.select("industry_b", F.col("n").alias("nb")), "industry_b"))
+    confidence = F.col("n") / F.col("na")
+    return pairs.select(
+        "industry_a", "industry_b", F.col("n").alias("both_clients"),
+        (F.col("n") / F.lit(clients)).alias("support"), confidence.alias("confidence"),
+        (confidence / (F.col("nb") / F.lit(clients))).alias("lift"))
 
 
 # --- oracle SQL (DuckDB): the same counts by a plain self join --------------

@@ -188,7 +188,8 @@ def _profile(df: DataFrame, table_name: str, exact: bool, lg_k: int = 14) -> Dat
             aggs.append(F.min(F.col(c)).cast("string").alias(f"_min{i}"))
             aggs.append(F.max(F.col(c)).cast("string").alias(f"_max{i}"))
         else:
-            text = F.col(c).cast("string")
+            # The sketch skips empty texts, so each text gets a character in front.
+            text = F.concat(F.lit("="), F.col(c).cast("string"))
             aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(text, lg_k)).alias(f"_d{i}"))
     one = df.agg(*aggs)
     entries = []

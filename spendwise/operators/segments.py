@@ -43,9 +43,12 @@ def client_segments_kmeans(tx: DataFrame, users: DataFrame, as_of: dt.date,
     out_cols = ["client_id", F.lit(None).cast("int").alias("segment"), *FEATURES]
     if feats.limit(1).count() == 0:
         return feats.select(*out_cols)
-    imputed = [f"_{c}" for c in FEATURES]
+    # A feature that no client has says nothing about them and stays out of the fit.
+    present = feats.agg(*(F.count(c).alias(c) for c in FEATURES)).first()
+    used = [c for c in FEATURES if present[c]]
+    imputed = [f"_{c}" for c in used]
     pipeline = Pipeline(stages=[
-        Imputer(inputCols=FEATURES, outputCols=imputed, strategy="mean"),
+        Imputer(inputCols=used, outputCols=imputed, strategy="mean"),
         VectorAssembler(inputCols=imputed, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),
         KMeans(featuresCol="_scaled", predictionCol="segment", k=k, seed=seed),

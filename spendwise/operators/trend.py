@@ -15,7 +15,6 @@ from spendwise.operators.cleaning import with_clean
 from spendwise.settings import ensure_checkpoint_dir
 
 FORECAST_MONTHS = 12
-BACKFIT_ROUNDS = 8
 
 
 def monthly_points(tx: DataFrame) -> DataFrame:
@@ -48,57 +47,55 @@ def industry_spend_trend(tx: DataFrame) -> DataFrame:
     return fit.select("merchant_industry", "months", "slope", "intercept", r2.alias("r2"))
 
 
-def _trend_fit(points: DataFrame, season: DataFrame) -> DataFrame:
-    """Least-squares line per industry through the spend with its seasonal offsets removed."""
-    adjusted = (points.join(season, ["merchant_industry", "_moy"], "left")
-                .withColumn("_ya", F.col("y") - F.coalesce(F.col("_season"), F.lit(0.0))))
-    return (adjusted.groupBy("merchant_industry")
-            .agg(F.regr_slope("_ya", "t").alias("slope"),
-                 F.regr_intercept("_ya", "t").alias("intercept"),
-                 F.avg("_ya").alias("_mean")))
+def _seasonal_fit(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Least-squares trend with an offset for each calendar month, per industry.
 
-
-def _trend_at(t: str = "t"):
-    return F.coalesce(F.col("intercept") + F.col("slope") * F.col(t), F.col("_mean"))
-
-
-def _seasonal_offsets(points: DataFrame, fit: DataFrame) -> DataFrame:
-    """Mean residual of each industry's history in each calendar month."""
-    return (points.join(fit, "merchant_industry")
-            .withColumn("_resid", F.col("y") - _trend_at())
-            .groupBy("merchant_industry", "_moy").agg(F.avg("_resid").alias("_season")))
-
-
-def monthly_spend_forecast(tx: DataFrame, horizon: int = FORECAST_MONTHS,
-                           rounds: int = BACKFIT_ROUNDS) -> DataFrame:
+    The slope is that of the points around the mean of their calendar month,
+    which is the exact joint fit; offsets average zero over the history.
+    Without two years of any month the slope is that of a plain line and
+    there are no offsets.
+    """
+    months = points.groupBy("merchant_industry", "_moy").agg(
+        F.count(F.lit(1)).alias("_n"), F.avg("t").alias("_t"), F.avg("y").alias("_y"),
+        (F.covar_pop("t", "y") * F.count(F.lit(1))).alias("_ty"),
+        (F.var_pop("t") * F.count(F.lit(1))).alias("_tt"))
+    fit = (months.groupBy("merchant_industry")
+           .agg(F.try_divide(F.sum("_ty"), F.sum("_tt")).alias("_within"),
+                (F.sum(F.col("_n") * F.col("_t")) / F.sum("_n")).alias("_mt"),
+                (F.sum(F.col("_n") * F.col("_y")) / F.sum("_n")).alias("_my"))
+           .join(points.groupBy("merchant_industry").agg(F.regr_slope("y", "t").alias("_plain")),
+                 "merchant_industry"))
+    slope = F.coalesce("_within", "_plain", F.lit(0.0))
+    fit = fit.select("merchant_industry", F.col("_within").isNotNull().alias("_seasonal"),
+                     slope.alias("slope"), (F.col("_my") - slope * F.col("_mt")).alias("intercept"))
+    offset = F.col("_y") - F.col("intercept") - F.col("slope") * F.col("_t")
+    season = months.join(fit.where("_seasonal"), "merchant_industry").select(
+        "merchant_industry", "_moy", offset.alias("_season"))
+    return fit, season
+
+
+def monthly_spend_forecast(tx: DataFrame, horizon: int = FORECAST_MONTHS) -> DataFrame:
     """Forecast net spend per industry for the ``horizon`` months after the last month of data.
 
-    The model per industry is a linear trend plus a calendar-month offset,
-    fitted by backfitting: the trend is fitted to the spend without the
-    current offsets, the offsets are the mean residuals per calendar month,
-    and the two steps alternate ``rounds`` times, which approaches the joint
-    least-squares fit. The monthly points (one row per industry and month)
-    are checkpointed first, so every round works on that small table, and
-    each round's offsets are checkpointed to keep the plan short.
-    Industries with a single month of history carry that month forward.
+    The model per industry is a linear trend plus a calendar-month offset. The
+    monthly points (one row per industry and month) are checkpointed, so the
+    fit works on that small table. Industries with a single month of history
+    carry that month forward.
     """
     ensure_checkpoint_dir(tx.sparkSession)
     points = monthly_points(tx).withColumn("_moy", F.col("t") % 12).checkpoint(eager=True)
-    season = points.select("merchant_industry", "_moy", F.lit(0.0).alias("_season")).distinct()
-    fit = _trend_fit(points, season)
-    for _ in range(rounds):
-        season = _seasonal_offsets(points, fit).checkpoint(eager=True)
-        fit = _trend_fit(points, season)
+    fit, season = _seasonal_fit(points)
+    trend = F.col("intercept") + F.col("slope") * F.col("t")
     last = points.agg(F.max("t").alias("_last"))
     future = (fit.withColumn("_one", F.lit(1))
               .join(F.broadcast(last.withColumn("_one", F.lit(1))), "_one")
-              .select("merchant_industry", "slope", "intercept", "_mean",
+              .select("merchant_industry", "slope", "intercept",
                       F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + horizon)).alias("t"))
               .withColumn("_moy", F.col("t") % 12))
     out = (future.join(season, ["merchant_industry", "_moy"], "left")
            .select("merchant_industry", "t",
-                   (_trend_at() + F.coalesce(F.col("_season"), F.lit(0.0))).alias("forecast_spent"),
-                   _trend_at().alias("trend_spent"),
+                   (trend + F.coalesce(F.col("_season"), F.lit(0.0))).alias("forecast_spent"),
+                   trend.alias("trend_spent"),
                    F.coalesce(F.col("_season"), F.lit(0.0)).alias("seasonal_offset")))
     return out.select("merchant_industry",
                       F.floor(F.col("t") / 12).cast("int").alias("year"),

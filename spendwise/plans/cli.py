@@ -5,6 +5,7 @@ Examples::
     spark-submit --py-files spendwise.zip -m spendwise refresh \\
         --raw s3a://bucket/raw --clean s3a://bucket/clean --marts s3a://bucket/marts
     python -m spendwise clean --raw /data/raw --clean /data/clean
+    python -m spendwise clean --source files --raw /data/exports --clean /data/clean
     python -m spendwise marts --clean /data/clean --marts /data/marts --as-of 2024-01-01
     python -m spendwise incremental --raw /data/raw --table /data/clean_incremental
     python -m spendwise compact --clean /data/clean
@@ -49,7 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     inc = sub.add_parser("incremental", help="load new purchase records, restartable")
     inc.add_argument("--raw", required=True)
     inc.add_argument("--table", required=True)
-    inc.add_argument("--days-per-commit", type=int, default=1)
+    for command in (clean, refresh):
+        command.add_argument("--source", choices=["parquet", "files"], default="parquet",
+                             help="files: three CSV files and the category JSON file")
     compact = sub.add_parser("compact", help="rewrite the clean transactions into fewer files")
     compact.add_argument("--clean", required=True)
     return parser
@@ -58,18 +61,18 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, args: argparse.Namespace):
     """Run the job named by the parsed arguments and return its summary table."""
     if args.command == "clean":
-        return jobs.build_clean_layer(spark, args.raw, args.clean)
+        return jobs.build_clean_layer(spark, args.raw, args.clean, args.source)
     if args.command == "marts":
         if args.start_year is not None:
             return jobs.build_marts_for_period(spark, args.clean, args.marts, args.start_year,
                                                args.years, args.as_of)
         return jobs.build_marts(spark, args.clean, args.marts, args.as_of)
     if args.command == "refresh":
-        return jobs.full_refresh(spark, args.raw, args.clean, args.marts, args.as_of)
+        return jobs.full_refresh(spark, args.raw, args.clean, args.marts, args.as_of, args.source)
     if args.command == "incremental":
         codes = cleaning.clean_mcc_codes(tables.mcc_code_documents(spark, args.raw))
         table = maintenance.incremental_clean_load(
-            spark, tables.card_purchases(spark, args.raw), codes, args.table, args.days_per_commit)
+            spark, tables.card_purchases(spark, args.raw), codes, args.table)
         return table.groupBy("year", "month").count()
     if args.command == "compact":
         return maintenance.compact_transactions(spark, args.clean)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spendwise import schemas
 from spendwise.operators import cleaning, marts
 from spendwise.settings import ensure_checkpoint_dir, join_path
-from spendwise.sources import storage, tables
+from spendwise.sources import storage, tables, versions
 
 CLEAN_TABLE_TOTALS = {
     "transactions": "amount",
@@ -43,7 +43,7 @@ def read_clean_layer(spark: SparkSession, clean_dir: str,
     partition column, so only folders of those years are listed and read.
     """
     paths = clean_paths(clean_dir)
-    tx = storage.read_partitioned(spark, paths["transactions"], schemas.TRANSACTIONS)
+    tx = versions.read_current_transactions(spark, clean_dir)
     if start_year is not None:
         tx = cleaning.filter_period(tx, start_year, no_of_years or 0)
     return {
@@ -66,20 +66,25 @@ def _summary(spark: SparkSession, named: dict[str, tuple[DataFrame, str | None]]
     return out
 
 
-def build_clean_layer(spark: SparkSession, raw_dir: str, clean_dir: str) -> DataFrame:
+def build_clean_layer(spark: SparkSession, raw_dir: str, clean_dir: str,
+                      source: str = "parquet") -> DataFrame:
     """Read the raw inputs, build the three clean tables and replace them at ``clean_dir``.
 
+    ``source`` is how the inputs are stored (see ``sources.tables.raw_inputs``).
+
     The category lookup is parsed and checkpointed first, so a malformed
     document fails the job before any table is written. Returns one row per
     table: rows written and the exact total of its money column.
     """
     ensure_checkpoint_dir(spark)
-    lookup = cleaning.clean_mcc_codes(tables.mcc_code_documents(spark, raw_dir)).checkpoint(eager=True)
-    tx = cleaning.clean_transactions(tables.card_purchases(spark, raw_dir), lookup)
-    users = cleaning.clean_cardholders(tables.cardholders(spark, raw_dir))
-    cards = cleaning.clean_payment_cards(tables.payment_cards(spark, raw_dir))
+    raw = tables.raw_inputs(spark, raw_dir, source)
+    lookup = cleaning.clean_mcc_codes(raw["mcc_code_documents"]).checkpoint(eager=True)
+    tx = cleaning.clean_transactions(raw["card_purchases"], lookup)
+    users = cleaning.clean_cardholders(raw["cardholders"])
+    cards = cleaning.clean_payment_cards(raw["payment_cards"])
     paths = clean_paths(clean_dir)
     storage.write_partitioned(tx, paths["transactions"])
+    versions.publish_base(spark, clean_dir)
     storage.write_table(users, paths["users_data"])
     storage.write_table(cards, paths["card_data"])
     back = read_clean_layer(spark, clean_dir)
@@ -124,18 +129,28 @@ def build_marts_for_period(spark: SparkSession, clean_dir: str, marts_dir: str,
     return _write_marts(spark, clean, marts_dir, as_of)
 
 
-def full_refresh(spark: SparkSession, raw_dir: str, clean_dir: str, marts_dir: str,
-                 as_of: dt.date | None = None) -> DataFrame:
+def refresh_totals(spark: SparkSession, raw_dir: str, clean_dir: str, marts_dir: str,
+                   as_of: dt.date | None = None, source: str = "parquet") -> DataFrame:
     """Clean layer first, then the marts, with one run date for recency.
 
+    Returns one row per written table: its layer, rows and money total.
+
     If cleaning fails, the exception propagates before any mart is written,
     so the earlier marts stay as they were.
     """
     as_of = as_of or dt.date.today()
-    clean_summary = build_clean_layer(spark, raw_dir, clean_dir).checkpoint(eager=True)
-    mart_summary = build_marts(spark, clean_dir, marts_dir, as_of)
-    return (clean_summary.select("table_name", F.lit("clean").alias("layer"), "rows")
-            .unionByName(mart_summary.select("table_name", F.lit("mart").alias("layer"), "rows")))
+    clean = build_clean_layer(spark, raw_dir, clean_dir, source).checkpoint(eager=True)
+    built = build_marts(spark, clean_dir, marts_dir, as_of)
+    return (clean.select("table_name", F.lit("clean").alias("layer"), "rows",
+                         F.col("amount_total").alias("total"))
+            .unionByName(built.select("table_name", F.lit("mart").alias("layer"), "rows",
+                                      F.col("total_spent").alias("total"))))
+
+
+def full_refresh(spark: SparkSession, raw_dir: str, clean_dir: str, marts_dir: str,
+                 as_of: dt.date | None = None, source: str = "parquet") -> DataFrame:
+    """``refresh_totals`` without the totals."""
+    return refresh_totals(spark, raw_dir, clean_dir, marts_dir, as_of, source).drop("total")
 
 
 # --- oracle SQL (DuckDB, over the raw tables as views) ----------------------

@@ -1,11 +1,9 @@
-"""Table maintenance: versioned compaction and restartable incremental loading.
-
-Without a table format's transaction log, atomic replacement is done with
-versions: each rewrite goes to a fresh version folder that no reader sees,
-and becomes current only when one row naming it is appended to the table's
-version log. An append is a single Spark job commit, so readers switch from
-the old complete version to the new complete version in one step and never
-see missing or doubled rows.
+"""Table maintenance: compaction and restartable incremental loading.
+
+Compaction merges the small files of partitions that have too many and publishes
+the result through the table's version log (see ``sources.versions``). The
+incremental load adds purchases day by day as they are received and can be
+stopped at any point.
 """
 
 from __future__ import annotations
@@ -19,184 +17,126 @@ from pyspark.sql import functions as F
 from spendwise import schemas
 from spendwise.functions.calendar import calendar_date
 from spendwise.operators import cleaning
-from spendwise.settings import ensure_checkpoint_dir, join_path
-from spendwise.sources import storage
+from spendwise.settings import join_path
+from spendwise.sources import storage, versions
+from spendwise.sources.versions import read_current_transactions
 
-VERSION_LOG = "_versions"
 PROGRESS_LOG = "_progress"
-RECEIVED_MONTH = "received_month"
-
-
-# --- versioned tables -----------------------------------------------------
+PROGRESS = "batch_day date, open boolean"
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-def _log_path(root: str) -> str:
-    return join_path(root, VERSION_LOG)
-
-
-def _has_versions(spark: SparkSession, root: str) -> bool:
-    try:
-        spark.read.schema("version long, path string").json(_log_path(root)).limit(1).collect()
-    except Exception as err:  # a missing log folder means the table was never versioned
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
-    return True
 
+# --- compaction -----------------------------------------------------------
 
-def _latest_version(spark: SparkSession, root: str) -> tuple[int, str | None]:
-    """(number, path) of the latest published version; (0, None) before any."""
-    if not _has_versions(spark, root):
-        return 0, None
-    rows = (spark.read.schema("version long, path string").json(_log_path(root))
-            .orderBy(F.col("version").desc()).limit(1).collect())
-    return (rows[0]["version"], rows[0]["path"]) if rows else (0, None)
+def partition_file_stats(rows: DataFrame) -> DataFrame:
+    """Per (year, month) partition: rows, data files and their bytes."""
+    files = (rows.select("year", "month", "_metadata.file_path", "_metadata.file_size")
+             .groupBy("year", "month", "file_path", "file_size").agg(F.count(F.lit(1)).alias("n")))
+    return files.groupBy("year", "month").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
 
 
-def current_version_path(spark: SparkSession, root: str, base_path: str) -> str:
-    """The folder holding the current version of a versioned table (``base_path`` before any)."""
-    return _latest_version(spark, root)[1] or base_path
-
-
-def _publish(spark: SparkSession, root: str, path: str) -> None:
-    """Make ``path`` the current version by appending one row numbered after the latest.
-
-    Numbers, not clocks, order the versions, so drivers with skewed clocks
-    agree on which version is current.
-    """
-    version = _latest_version(spark, root)[0] + 1
-    (spark.createDataFrame([(version, path)], "version long, path string")
-     .coalesce(1).write.mode("append").json(_log_path(root)))
-
-
-def partition_file_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Per (year, month) partition: rows and data files."""
-    df = storage.read_partitioned(spark, path).withColumn("_file", F.input_file_name())
-    return (df.groupBy("year", "month")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_file").alias("files")))
+def _stats(spark: SparkSession, parts: list[versions.Part]) -> dict:
+    """File statistics by partition, one small row for each."""
+    found = {}
+    for part in parts:
+        stats = partition_file_stats(versions.read_parts(spark, [part]))
+        found |= {(r["year"], r["month"]): r for r in stats.collect()}
+    return found
 
 
 def compact_transactions(spark: SparkSession, clean_dir: str,
-                         target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
-    """Rewrite the partitioned transaction table into fewer, larger files.
+                         target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the files of partitions that have more than their size needs.
 
-    The rows of every partition are unchanged. The compacted copy is
-    written to a new version folder and published through the version log;
-    the earlier files stay in place for readers that already listed them.
-    Returns per partition: rows before and after, and files after.
+    Other partitions keep their files. The rows of every partition are
+    unchanged, and earlier files stay in place for readers that already listed
+    them. Returns per partition: rows before and after, and files after.
     """
-    root = join_path(clean_dir, "transactions_versions")
-    base = join_path(clean_dir, "transactions")
-    source = current_version_path(spark, root, base)
-    before = partition_file_stats(spark, source)
-    target = join_path(root, f"v-{uuid.uuid4().hex}")
-    rows = storage.read_partitioned(spark, source)
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before_size = spark.conf.get(key, None)
-    spark.conf.set(key, str(target_file_bytes))
-    try:
-        storage.write_partitioned(rows, target, rebalance=True)
-    finally:
-        if before_size is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before_size)
-    _publish(spark, root, target)
-    after = partition_file_stats(spark, target)
-    cond = [before["year"].eqNullSafe(after["year"]), before["month"].eqNullSafe(after["month"])]
-    return (before.join(after, cond, "full")
-            .select(F.coalesce(before["year"], after["year"]).alias("year"),
-                    F.coalesce(before["month"], after["month"]).alias("month"),
-                    F.coalesce(before["rows"], F.lit(0)).alias("rows_before"),
-                    F.coalesce(after["rows"], F.lit(0)).alias("rows_after"),
-                    F.coalesce(after["files"], F.lit(0)).alias("files_after")))
-
-
-def read_current_transactions(spark: SparkSession, clean_dir: str) -> DataFrame:
-    """The clean transaction table as of its latest published version."""
-    root = join_path(clean_dir, "transactions_versions")
-    return storage.read_partitioned(
-        spark, current_version_path(spark, root, join_path(clean_dir, "transactions")))
+    _, parts = versions.current_version(spark, clean_dir)
+    before = _stats(spark, parts)
+    wanted = {key: -(-r["bytes"] // target_file_bytes) for key, r in before.items()}
+    gaining = {key: n for key, n in wanted.items() if n < before[key]["files"]}
+    if gaining:
+        target = join_path(versions.versions_dir(clean_dir), f"v-{uuid.uuid4().hex}")
+        rows = versions.read_parts(spark, parts).where(versions.in_partitions(list(gaining)))
+        # Rows of one partition and file number meet in one task, which writes one file.
+        several = {key: n for key, n in gaining.items() if n > 1}
+        number = F.lit(0)
+        for key, n in several.items():
+            number = F.when(versions.in_partitions([key]),
+                            F.pmod(F.xxhash64("id", "date"), F.lit(n))).otherwise(number)
+        (rows.withColumn("_file", number).repartition("year", "month", "_file").drop("_file")
+         .write.partitionBy(*storage.PARTITION_COLUMNS).parquet(target))
+        kept = [versions.Part(p.path, [key for key in (p.partitions or before) if key not in gaining])
+                for p in parts]
+        parts = [*(p for p in kept if p.partitions), versions.Part(target, list(gaining))]
+        versions.publish(spark, clean_dir, parts)
+    after = _stats(spark, parts) if gaining else before
+    return spark.createDataFrame(
+        [(*key, r["rows"], after[key]["rows"], after[key]["files"]) for key, r in before.items()],
+        "year int, month int, rows_before bigint, rows_after bigint, files_after bigint")
 
 
 # --- incremental loading --------------------------------------------------
 
-def _completed_through(spark: SparkSession, table_path: str) -> dt.date | None:
-    log = join_path(table_path, PROGRESS_LOG)
+def first_open_day(spark: SparkSession, table_path: str) -> dt.date | None:
+    """The first day of receipt that may still have rows to load; None before any load."""
     try:
-        row = spark.read.schema("batch_day date").json(log).agg(F.max("batch_day")).collect()[0][0]
+        row = (spark.read.schema(PROGRESS).json(join_path(table_path, PROGRESS_LOG))
+               .groupBy("batch_day").agg(F.bool_and("open").alias("open"))
+               .orderBy(F.col("batch_day").desc()).first())
     except Exception as err:  # no progress log yet: nothing loaded
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    return row
-
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+    return row and (row["batch_day"] if row["open"] else row["batch_day"] + dt.timedelta(days=1))
 
-def _record_progress(spark: SparkSession, table_path: str, day: dt.date) -> None:
-    (spark.createDataFrame([(day,)], "batch_day date").coalesce(1)
-     .write.mode("append").json(join_path(table_path, PROGRESS_LOG)))
 
-
-def batch_days(purchases: DataFrame, after: dt.date | None) -> list[dt.date]:
-    """The calendar days of ``received_at`` still to load, ascending (one small row per day)."""
+def batch_days(purchases: DataFrame, since: dt.date | None) -> list[dt.date]:
+    """The calendar days of ``received_at`` from ``since`` on, ascending (one small row per day)."""
     days = purchases.select(calendar_date("received_at").alias("d")).distinct()
-    if after is not None:
-        days = days.where(F.col("d") > F.lit(after))
+    if since is not None:
+        days = days.where(F.col("d") >= F.lit(since))
     return [r["d"] for r in days.orderBy("d").collect()]
 
 
-def _commit_groups(days: list[dt.date], days_per_commit: int) -> list[list[dt.date]]:
-    return [days[i:i + days_per_commit] for i in range(0, len(days), days_per_commit)]
-
+def load_days(purchases: DataFrame, mcc_codes: DataFrame, table_path: str,
+              first: dt.date, last: dt.date) -> None:
+    """Write the purchases received from ``first`` to ``last`` as the batch named ``first``.
 
-def apply_commit(spark: SparkSession, purchases: DataFrame, mcc_codes: DataFrame,
-                 table_path: str, first: dt.date, last: dt.date) -> None:
-    """Load purchases received from ``first`` to ``last`` into the year/month table.
-
-    The table is laid out by purchase year and month, and below that by the
-    calendar month of receipt. A commit rewrites (dynamic partition
-    overwrite) only the receipt-month folders it touches, each with every
-    purchase of that receipt month received up to ``last``. The content of a
-    folder is therefore fixed by ``last`` alone: applying a commit twice, or
-    resuming with other commit sizes, stores the same rows, and a commit
-    reads at most one month of receipts plus its own days - never the
-    history. Months closed long ago receive their late rows in a new
-    receipt-month folder without being rewritten.
+    The table is laid out by purchase year and month, and below that by batch.
+    Writing a batch again replaces it (dynamic partition overwrite), and no other
+    batch is touched.
     """
-    received_day = calendar_date("received_at")
-    start = first.replace(day=1)
-    rows = purchases.where(received_day.between(F.lit(start), F.lit(last)))
-    cleaned = (cleaning.clean_transactions(rows, mcc_codes, keep=["received_at"])
-               .withColumn(RECEIVED_MONTH, F.date_format("received_at", "yyyy-MM"))
-               .drop("received_at"))
-    (cleaned.hint("rebalance", "year", "month", RECEIVED_MONTH).write.mode("overwrite")
+    rows = purchases.where(calendar_date("received_at").between(F.lit(first), F.lit(last)))
+    cleaned = cleaning.clean_transactions(rows, mcc_codes).withColumn("batch", F.lit(first.isoformat()))
+    (cleaned.hint("rebalance", "year", "month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month", RECEIVED_MONTH).parquet(table_path))
+     .partitionBy("year", "month", "batch").parquet(table_path))
 
 
 def incremental_clean_load(spark: SparkSession, purchases: DataFrame, mcc_codes: DataFrame,
-                           table_path: str, days_per_commit: int = 1,
-                           stop_after_commits: int | None = None) -> DataFrame:
-    """Load purchases into the year/month clean table batch by batch (calendar days of receipt).
-
-    Each commit takes the next ``days_per_commit`` batches and rewrites
-    only the receipt-month folders their rows fall in (see
-    ``apply_commit``). A folder's content is a function of the input and the
-    progress point alone, so a commit applied twice - after a stop between
-    the write and the progress record - changes nothing. The last completed day is
-    appended to a progress log after each commit, and a restart resumes
-    after it. ``stop_after_commits`` stops early, as an operator pause would.
-    The list of pending days (one small row per day) is the only thing
-    brought to the driver; the small category lookup is checkpointed once,
-    so commits do not parse the document again.
+                           table_path: str, stop_after_days: int | None = None) -> DataFrame:
+    """Load newly received purchases into the year/month clean table.
+
+    Batches are the days of receipt. All days before the latest one are closed:
+    a run writes those that are due together and records each of them. The
+    latest day may still receive rows, so it is a batch of its own, recorded as
+    open, and every run loads it again until a later day has come.
+
+    A batch is named by its first day. After a stop, the next run starts with the
+    same first day and replaces whatever the stopped one wrote.
+    ``stop_after_days`` ends a run early, as an operator's pause would.
     """
-    done = _completed_through(spark, table_path)
-    days = batch_days(purchases, done)
-    if days:
-        ensure_checkpoint_dir(spark)
-        mcc_codes = mcc_codes.checkpoint(eager=True)
-    for n, group in enumerate(_commit_groups(days, max(1, days_per_commit))):
-        if stop_after_commits is not None and n >= stop_after_commits:
-            break
-        apply_commit(spark, purchases, mcc_codes, table_path, group[0], group[-1])
-        _record_progress(spark, table_path, group[-1])
+    due = batch_days(purchases, first_open_day(spark, table_path))
+    latest = due[-1:]
+    for days in (due[:-1][:stop_after_days], latest):
+        if days and (stop_after_days is None or len(due) <= stop_after_days or days != latest):
+            load_days(purchases, mcc_codes, table_path, days[0], days[-1])
+            (spark.createDataFrame([(day, days == latest) for day in days], PROGRESS).coalesce(1)
+             .write.mode("append").json(join_path(table_path, PROGRESS_LOG)))
     return storage.read_partitioned_or_empty(spark, table_path, schemas.TRANSACTIONS)
+
+
+__all__ = ["compact_transactions", "incremental_clean_load", "read_current_transactions"]

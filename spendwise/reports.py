@@ -473,17 +473,12 @@ def compact_transaction_partitions(spark: SparkSession, data_dir: str) -> DataFr
     return maintenance.compact_transactions(spark, clean)
 
 
-# Batches per commit of the incremental load: a year of receipt days per commit.
-INCREMENTAL_DAYS_PER_COMMIT = 366
-
-
-def incremental_clean_load(spark: SparkSession, data_dir: str,
-                           days_per_commit: int = INCREMENTAL_DAYS_PER_COMMIT) -> DataFrame:
-    """Load purchases batch by batch into a restartable clean table."""
+def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load purchases by day of receipt into a restartable clean table."""
     out = new_run_dir(spark, "incremental_clean_load")
     return maintenance.incremental_clean_load(
         spark, tables.card_purchases(spark, data_dir), mcc_codes(spark, data_dir),
-        join_path(out, "transactions"), days_per_commit)
+        join_path(out, "transactions"))
 
 
 def mask_card_export(spark: SparkSession, data_dir: str) -> DataFrame:

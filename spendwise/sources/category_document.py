@@ -11,19 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PAIRS_TYPE = "map<string,string>"
+# Read as a JSON list around the body, so text behind the object can't go unnoticed.
+PAIRS_TYPE = "array<map<string,string>>"
+STRICT_JSON = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def document_pairs(documents: DataFrame) -> DataFrame:
     """All (file_name, pos, key, name) pairs of every document, repeats kept.
 
     ``pos`` is the 0-based position of the pair in its document. A body that
-    is not a JSON object raises when the plan runs; ``{}`` gives no pairs.
+    is not exactly one JSON object raises when the plan runs; ``{}`` gives no
+    pairs.
     """
-    parsed = documents.select(
-        "file_name",
-        F.from_json("body", PAIRS_TYPE, {"mode": "FAILFAST"}).alias("pairs"),
-    )
+    read = documents.select("file_name", F.from_json(
+        F.concat(F.lit("["), "body", F.lit("]")), PAIRS_TYPE, STRICT_JSON).alias("objects"))
+    one = (F.size("objects") == 1) & F.get("objects", F.lit(0)).isNotNull()
+    parsed = read.select("file_name", F.when(one, F.get("objects", F.lit(0))).otherwise(
+        F.raise_error(F.concat(F.lit("not one JSON object: "), "file_name"))).alias("pairs"))
     return parsed.select("file_name", F.posexplode("pairs").alias("pos", "key", "name"))
 
 
@@ -37,11 +41,18 @@ def latest_entries(documents: DataFrame) -> DataFrame:
             .agg(F.max_by("name", "pos").alias("name")))
 
 
-def read_json_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON object files at ``path`` (any Hadoop URI) as (key, name) rows.
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """JSON files at ``path`` (any Hadoop URI), each whole, as (file_name, body) rows.
 
-    Each file is read whole, so a multi-line object is one record.
+    Spark passes over empty files, so a path with nothing else is an error here.
     """
-    docs = (spark.read.text(path, wholetext=True)
-            .select(F.input_file_name().alias("file_name"), F.col("value").alias("body")))
-    return latest_entries(docs).select(F.col("key").alias("id"), "name")
+    found = (spark.read.text(path, wholetext=True)
+             .select(F.input_file_name().alias("file_name"), F.col("value").alias("body")))
+    if found.isEmpty():
+        raise ValueError(f"no category document in {path}")
+    return found
+
+
+def read_json_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON object files at ``path`` as (key, name) rows."""
+    return latest_entries(read_documents(spark, path)).select(F.col("key").alias("id"), "name")

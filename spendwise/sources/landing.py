@@ -18,11 +18,13 @@ from spendwise.functions.text import signed_integer
 from spendwise.schemas import LANDING_FIELDS
 
 PARTIAL_SUFFIX = ".partial"
-# A comma outside double quotes: one followed by an even number of quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-QUOTED_FIELD = r'^"[\s\S]*"$'
+# A field from its left end: quoted with doubled inner quotes, or up to the next comma.
+# A quote inside an unquoted field, as in O"Fallon, is an ordinary character.
+FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+QUOTED_FIELD = r'^"[\s\S]*"\z'
 # A calendar date, optionally followed by a space and a time of day.
-DATE_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( .*)?$"
+DATE_TEXT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
+             r"( ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?\z")
 
 # Declared type of each landed field; text fields stay as written.
 FIELD_TYPES = {
@@ -41,14 +43,14 @@ FIELD_TYPES = {
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"([\s\S]*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(field, r'^"([\s\S]*)"\z', 1), '""', '"')
     value = F.when(field.rlike(QUOTED_FIELD), inner).otherwise(field)
     return F.when(value != "", value)
 
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of one CSV line, empty fields as NULL."""
-    return F.transform(F.split(line, FIELD_SEPARATOR, -1), _unquote)
+    return F.transform(F.regexp_extract_all(line, F.lit(FIELD), 1), _unquote)
 
 
 def parse_date_text(c: Column) -> Column:

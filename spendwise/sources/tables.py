@@ -8,9 +8,14 @@ column pruning still reaches the scan, and a missing column fails fast.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from spendwise import schemas
 from spendwise.settings import join_path
+from spendwise.sources.category_document import read_documents
+
+# What the CSV parser gives for a field without anything, to tell it from a quoted empty text.
+UNQUOTED_EMPTY = "\x00empty\x00"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -52,8 +57,29 @@ def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Typed CSV read: header skipped, fields bound by position to ``schema``.
 
-    Bad or missing fields become NULL and extra fields are ignored; no row is
-    dropped. No date format is set, so a date followed by a time still reads.
+    Quoted fields may hold commas, line breaks and doubled quotes. An empty
+    field is NULL, an empty text is quoted. Bad or missing fields become NULL
+    and extra fields are ignored; no row is dropped. No date format is set, so
+    a date followed by a time still reads.
     """
     return (spark.read.option("header", True).option("mode", "PERMISSIVE")
-            .schema(schema).csv(path))
+            .option("enforceSchema", True).option("multiLine", True).option("escape", '"')
+            .option("nullValue", UNQUOTED_EMPTY).schema(schema).csv(path))
+
+
+def raw_inputs(spark: SparkSession, data_dir: str, source: str = "parquet") -> dict[str, DataFrame]:
+    """The inputs of the clean job by table name.
+
+    ``source`` says how they are stored below ``data_dir``: ``parquet`` for one
+    Parquet table each, ``files`` for ``<name>.csv`` exports (purchases without
+    ``received_at``) and category documents as ``mcc_code_documents.json``.
+    """
+    names = ["card_purchases", "cardholders", "payment_cards"]
+    if source == "parquet":
+        return {name: read_raw(spark, data_dir, name) for name in [*names, "mcc_code_documents"]}
+    exported = {name: T.StructType([x for x in schemas.RAW_TABLES[name] if x.name != "received_at"])
+                for name in names}
+    found = {name: read_csv(spark, join_path(data_dir, f"{name}.csv"), schema)
+             for name, schema in exported.items()}
+    documents = read_documents(spark, join_path(data_dir, "mcc_code_documents.json"))
+    return {**found, "mcc_code_documents": documents}

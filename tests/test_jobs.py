@@ -12,7 +12,7 @@ from rawdata import GOLDEN, T, document, land, purchase
 from spendwise import reports, schemas
 from spendwise.operators import cleaning, marts
 from spendwise.plans import jobs, maintenance
-from spendwise.sources import storage, tables
+from spendwise.sources import category_document, storage, tables, versions
 
 AS_OF = dt.date(2020, 1, 1)
 
@@ -126,18 +126,59 @@ def test_period_marts_read_only_their_years(spark, small_dir, workdir):
     assert first["Year"] == 2016 and first["prev_year_spent"] is None
 
 
-def test_compaction_keeps_rows(spark, small_dir, workdir):
+def _scatter(spark, clean, n=3):
+    """Rewrite the clean transactions with ``n`` files in each partition."""
+    path = os.path.join(clean, "transactions")
+    rows = spark.createDataFrame(storage.read_partitioned(spark, path).collect(), schemas.TRANSACTIONS)
+    rows.repartition(n).write.mode("overwrite").partitionBy("year", "month").parquet(path)
+
+
+def test_compaction_merges_only_what_gains(spark, small_dir, workdir):
     clean = os.path.join(workdir, "clean")
     jobs.build_clean_layer(spark, small_dir, clean).collect()
-    before = maintenance.partition_file_stats(spark, os.path.join(clean, "transactions")).collect()
-    files_before = {(r["year"], r["month"]): r["files"] for r in before}
+    _scatter(spark, clean)
+    held = versions.read_current_transactions(spark, clean)
+    before = {(r["year"], r["month"]): r for r in maintenance.partition_file_stats(held).collect()}
     out = maintenance.compact_transactions(spark, clean).collect()
-    assert len(out) == len(before)
+    assert {(r["year"], r["month"]) for r in out} == set(before)
     for r in out:
-        assert r["rows_before"] == r["rows_after"]
-        assert r["files_after"] <= files_before[(r["year"], r["month"])]
-    assert same_rows(maintenance.read_current_transactions(spark, clean),
-                     storage.read_partitioned(spark, os.path.join(clean, "transactions")))
+        assert r["rows_before"] == r["rows_after"] == before[r["year"], r["month"]]["rows"]
+        assert r["files_after"] == 1
+    several = {key for key, r in before.items() if r["files"] > 1}
+    _, parts = versions.current_version(spark, clean)
+    assert several and set(parts[-1].partitions) == several
+    # The reader that resolved the old version still sees it whole; both hold the same rows.
+    assert same_rows(versions.read_current_transactions(spark, clean), held)
+    # Nothing is left to merge, so nothing is written.
+    number = versions.current_version(spark, clean)[0]
+    maintenance.compact_transactions(spark, clean).collect()
+    assert versions.current_version(spark, clean)[0] == number
+
+
+def test_compaction_to_several_files_keeps_rows(spark, small_dir, workdir):
+    clean = os.path.join(workdir, "clean")
+    jobs.build_clean_layer(spark, small_dir, clean).collect()
+    _scatter(spark, clean, 6)
+    held = versions.read_current_transactions(spark, clean)
+    files = {(r["year"], r["month"]): r["files"] for r in maintenance.partition_file_stats(held).collect()}
+    out = maintenance.compact_transactions(spark, clean, target_file_bytes=9000).collect()
+    assert all(r["files_after"] <= files[r["year"], r["month"]] for r in out)
+    assert same_rows(versions.read_current_transactions(spark, clean), held)
+
+
+def test_refresh_after_compaction_is_what_readers_see(spark, small_dir, workdir):
+    clean, out = os.path.join(workdir, "clean"), os.path.join(workdir, "marts")
+    jobs.build_clean_layer(spark, small_dir, clean).collect()
+    _scatter(spark, clean)
+    maintenance.compact_transactions(spark, clean).collect()
+    raw = land(spark, os.path.join(workdir, "raw"), **GOLDEN)
+    jobs.full_refresh(spark, raw, clean, out, AS_OF).collect()
+    want = reports.clean_transactions(spark, raw)
+    assert same_rows(versions.read_current_transactions(spark, clean), want)
+    _scatter(spark, clean)
+    assert sum(r["rows_after"] for r in maintenance.compact_transactions(spark, clean).collect()) == 7
+    assert same_rows(versions.read_current_transactions(spark, clean), want)
+    assert same_rows(jobs.read_clean_layer(spark, clean)["transactions"], want)
 
 
 def _late_rows():
@@ -150,34 +191,76 @@ def _late_rows():
 
 def test_incremental_load_restarts_without_loss(spark, workdir):
     raw = land(spark, os.path.join(workdir, "raw"), **{**GOLDEN, "card_purchases": _late_rows()})
-    purchases = tables.card_purchases(spark, raw)
-    codes = reports.mcc_codes(spark, raw)
+    purchases, codes = tables.card_purchases(spark, raw), reports.mcc_codes(spark, raw)
     want = cleaning.clean_transactions(purchases, codes)
-    table = os.path.join(workdir, "tx")
-    maintenance.incremental_clean_load(spark, purchases, codes, table, 1, stop_after_commits=3)
-    partial = storage.read_partitioned(spark, table, schemas.TRANSACTIONS).count()
-    assert 0 < partial < 10
-    # A crash after the fourth commit's write but before its progress record:
     days = maintenance.batch_days(purchases, None)
-    maintenance.apply_commit(spark, purchases, codes, table, days[3], days[3])
-    final = maintenance.incremental_clean_load(spark, purchases, codes, table, 1)
-    assert same_rows(final, want)
-    # Replaying the last commit once more changes nothing.
-    maintenance.apply_commit(spark, purchases, codes, table, days[-1], days[-1])
-    assert same_rows(storage.read_partitioned(spark, table, schemas.TRANSACTIONS), want)
-    # Larger commit groups give the same table.
-    grouped = maintenance.incremental_clean_load(spark, purchases, codes,
-                                                 os.path.join(workdir, "tx2"), 4)
-    assert same_rows(grouped, want)
-
-
-def test_compaction_leaves_session_settings_alone(spark, small_dir, workdir):
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(key, None)
-    clean = os.path.join(workdir, "clean")
-    jobs.build_clean_layer(spark, small_dir, clean).collect()
-    maintenance.compact_transactions(spark, clean).collect()
-    assert spark.conf.get(key, None) == before
+    for stop in range(len(days) + 1):
+        table = os.path.join(workdir, f"tx{stop}")
+        maintenance.incremental_clean_load(spark, purchases, codes, table, stop_after_days=stop)
+        due = maintenance.batch_days(purchases, maintenance.first_open_day(spark, table))
+        assert due == (days[stop:] or days[-1:])
+        # A run that stops between its write and its progress record leaves a batch behind.
+        maintenance.load_days(purchases, codes, table, due[0], due[0])
+        assert same_rows(maintenance.incremental_clean_load(spark, purchases, codes, table), want)
+        assert same_rows(maintenance.incremental_clean_load(spark, purchases, codes, table), want)
+
+
+def test_incremental_load_takes_rows_that_land_later_the_same_day(spark, workdir):
+    first = purchase(1, T(2019, 1, 30), 1, 10, "$1.00", received_at=T(2019, 1, 31, 9))
+    evening = purchase(2, T(2019, 1, 31), 1, 10, "$2.00", received_at=T(2019, 1, 31, 20))
+    after = purchase(3, T(2019, 1, 31), 1, 10, "$3.00", received_at=T(2019, 2, 1, 8))
+    table = os.path.join(workdir, "tx")
+    for i, rows in enumerate([[first], [first, evening], [first, evening, after]]):
+        raw = land(spark, os.path.join(workdir, f"raw{i}"), **{**GOLDEN, "card_purchases": rows})
+        got = maintenance.incremental_clean_load(
+            spark, tables.card_purchases(spark, raw), reports.mcc_codes(spark, raw), table)
+        assert sorted(r["id"] for r in got.collect()) == [r[0] for r in rows]
+
+
+@pytest.mark.parametrize("body", [
+    "", "not json", "null", "[1]", '{"5411": "a"} x', '{"5411": "a"}{"5812": "b"}',
+    '{"5411": "a"}, {"5812": "b"}', "{'5411': 'a'}", '{"5411": NaN}',
+])
+def test_every_malformed_document_fails(spark, workdir, body):
+    raw = land(spark, os.path.join(workdir, "raw"), **{**GOLDEN, "mcc_code_documents": [document(body)]})
+    with pytest.raises(Exception):
+        jobs.build_clean_layer(spark, raw, os.path.join(workdir, "clean"))
+    assert not os.path.exists(os.path.join(workdir, "clean"))
+    path = os.path.join(workdir, "codes.json")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write(body)
+    with pytest.raises(Exception):
+        category_document.read_json_lookup(spark, path).collect()
+
+
+def test_refresh_from_exported_files(spark, workdir):
+    raw = os.path.join(workdir, "raw")
+    os.mkdir(raw)
+    files = {
+        "card_purchases.csv": """id,date,client_id,card_id,amount,use_chip,merchant_id,merchant_city,merchant_state,zip,mcc
+1,2019-01-05 10:00:00,1,10,"$1,300.00",Chip Transaction,500,"say ""hi"", x",TX,73301.0,5411
+2,2019-01-20 08:15:00,1,10,$-20.00,Swipe Transaction,500," two
+lines ",,"",5411
+""",
+        "cardholders.csv": "id,current_age,retirement_age,birth_year,birth_month,gender,address,latitude,"
+                           "longitude,per_capita_income,yearly_income,total_debt,credit_score,"
+                           "\n1,24,67,1999,6,Female,\"1, Example St\",30.25,-97.75,$3,$60000,$1500,720\n",
+        "payment_cards.csv": "id,client_id,card_brand,card_type,card_number,expires,cvv,has_chip,"
+                             "num_cards_issued,credit_limit,acct_open_date"
+                             "\n10,1,Alpha,Debit,0000000000000010,02/2024,111,YES,1,$5000,09/2012\n",
+        "mcc_code_documents.json": '{\n  "5411": " Grocery "\n}\n',
+    }
+    for name, text in files.items():
+        with open(os.path.join(raw, name), "w", encoding="utf-8") as file:
+            file.write(text)
+    clean, out = os.path.join(workdir, "clean"), os.path.join(workdir, "marts")
+    rows = jobs.refresh_totals(spark, raw, clean, out, AS_OF, source="files").collect()
+    assert {r["table_name"]: r["rows"] for r in rows if r["layer"] == "clean"} == {
+        "transactions": 2, "users_data": 1, "card_data": 1}
+    got = versions.read_current_transactions(spark, clean).orderBy("id").collect()
+    assert [r["merchant_city"] for r in got] == ['say "hi", x', " two\nlines "]
+    assert [r["merchant_state"] for r in got] == ["TX", "N/A"]
+    assert [r["merchant_industry"] for r in got] == ["Grocery", "Grocery"]
 
 
 def test_command_line_refresh(spark, workdir):
@@ -210,22 +293,3 @@ def test_clean_stream_over_empty_folder(spark, workdir):
     raw = land(spark, os.path.join(workdir, "raw"), **GOLDEN)
     out = stream_jobs.stream_clean_transactions(spark, src, reports.mcc_codes(spark, raw), workdir)
     assert out.count() == 0 and out.columns == schemas.names(schemas.TRANSACTIONS)
-
-
-def test_compaction_switches_versions_whole(spark, small_dir, workdir):
-    clean = os.path.join(workdir, "clean")
-    jobs.build_clean_layer(spark, small_dir, clean).collect()
-    root = os.path.join(clean, "transactions_versions")
-    base = os.path.join(clean, "transactions")
-    first = maintenance.current_version_path(spark, root, base)
-    assert first == base
-    held = storage.read_partitioned(spark, first)
-    maintenance.compact_transactions(spark, clean).collect()
-    second = maintenance.current_version_path(spark, root, base)
-    assert second != first
-    # A reader that resolved the old version still sees it whole; new readers see the new one.
-    assert same_rows(held, storage.read_partitioned(spark, second))
-    maintenance.compact_transactions(spark, clean).collect()
-    third = maintenance.current_version_path(spark, root, base)
-    assert third not in (first, second)
-    assert same_rows(maintenance.read_current_transactions(spark, clean), held)
