@@ -10,22 +10,23 @@ query.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spendwise import schemas
-from spendwise.functions.calendar import instant_as_ntz, ntz_as_instant
-from spendwise.functions.money import parse_amount
 from spendwise.operators import cleaning
 from spendwise.operators.measures import TOTAL_TYPE
+from spendwise.operators.quality import dedup_transactions
+from spendwise.operators.sequences import VELOCITY_WINDOW_MINUTES, card_velocity_alerts
 from spendwise.settings import join_path
 from spendwise.sources import storage
 
-VELOCITY_WINDOW = "60 minutes"
-VELOCITY_SLIDE = "10 minutes"
-VELOCITY_MIN_PURCHASES = 5
-VELOCITY_LATENESS = "2 hours"
+VELOCITY_LATENESS = dt.timedelta(hours=2)
 
 
 def read_landed(spark: SparkSession, source: str,
@@ -126,36 +127,75 @@ def stream_daily_spend(spark: SparkSession, source: str, mcc_codes: DataFrame, o
 
 # --- velocity alerts ------------------------------------------------------
 
-def velocity_alerts(stream: DataFrame, window: str = VELOCITY_WINDOW,
-                    slide: str = VELOCITY_SLIDE, min_purchases: int = VELOCITY_MIN_PURCHASES,
-                    lateness: str = VELOCITY_LATENESS) -> DataFrame:
-    """Cards with ``min_purchases`` or more purchases in a sliding event-time window.
-
-    Records whose purchase time is more than ``lateness`` behind the latest
-    seen are dropped by the watermark: an alert about them would come too
-    late to act on, and dropping them bounds the state kept per card.
+ALERTS = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("card_id", T.LongType()),
+    T.StructField("window_start", T.TimestampNTZType()), T.StructField("window_count", T.LongType()),
+    T.StructField("window_total", T.DecimalType(28, 2))])
+
+
+def _before(spark: SparkSession, folder: str, schema: T.StructType, epoch_id: int) -> DataFrame:
+    """What earlier micro-batches wrote to ``folder``."""
+    try:
+        rows = (spark.read.schema(T.StructType([*schema, T.StructField("epoch", T.LongType())]))
+                .parquet(folder))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+    return rows.where(F.col("epoch") < epoch_id).drop("epoch")
+
+
+def _alert_on(out_dir: str, lateness: dt.timedelta):
+    purchases, alerts = join_path(out_dir, "recent_purchases"), join_path(out_dir, "alerts")
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = _before(spark, purchases, schemas.CARD_PURCHASES, epoch_id)
+        latest = earlier.agg(F.max("date")).first()[0]
+        new = batch.where(F.col("card_id").isNotNull() & F.col("date").isNotNull())
+        if latest is not None:
+            new = new.where(F.col("date") >= F.lit(latest - lateness))
+        # A replay of the same micro-batch replaces what its first run wrote.
+        path = join_path(purchases, f"epoch={epoch_id}")
+        new.write.mode("overwrite").parquet(path)
+        new = spark.read.schema(schemas.CARD_PURCHASES).parquet(path)
+        around = earlier.join(new.select("card_id").distinct(), "card_id", "left_semi")
+        if latest is not None:
+            reach = lateness + dt.timedelta(minutes=VELOCITY_WINDOW_MINUTES)
+            around = around.where(F.col("date") > F.lit(latest - reach))
+        found = card_velocity_alerts(dedup_transactions(around.unionByName(new)))
+        fresh = found.join(_before(spark, alerts, ALERTS, epoch_id), "id", "left_anti")
+        fresh.write.mode("overwrite").parquet(join_path(alerts, f"epoch={epoch_id}"))
+
+    return handle
+
+
+def start_velocity_alert_stream(spark: SparkSession, source: str, out_dir: str,
+                                max_files_per_trigger: int | None = None,
+                                lateness: dt.timedelta = VELOCITY_LATENESS,
+                                available_now: bool = True) -> StreamingQuery:
+    """Raise an alert as soon as a card's purchases within an hour reach the limit.
+
+    Each micro-batch looks at its purchases together with the recent ones of
+    the same cards and applies the rule of ``card_velocity_alerts``, with one
+    version of each purchase. The purchase that opens a burst raises one alert,
+    with the count at that time. Purchases more than ``lateness`` older than the
+    latest one of earlier micro-batches are dropped: an alert about them would
+    come too late to act on.
     """
-    rows = (stream.where(F.col("card_id").isNotNull() & F.col("date").isNotNull())
-            .withColumn("_t", ntz_as_instant("date"))
-            .withColumn("_amount", parse_amount("amount"))
-            .withWatermark("_t", lateness))
-    counts = (rows.groupBy("card_id", F.window("_t", window, slide).alias("w"))
-              .agg(F.count(F.lit(1)).alias("purchases"),
-                   F.sum("_amount").cast(TOTAL_TYPE).alias("total_spent"),
-                   F.min("date").alias("first_purchase"), F.max("date").alias("last_purchase")))
-    return (counts.where(F.col("purchases") >= min_purchases)
-            .select("card_id", instant_as_ntz("w.start").alias("window_start"),
-                    instant_as_ntz("w.end").alias("window_end"),
-                    "purchases", "total_spent", "first_purchase", "last_purchase"))
+    writer = (read_landed(spark, source, max_files_per_trigger).writeStream
+              .option("checkpointLocation", join_path(out_dir, "_checkpoints", "velocity"))
+              .foreachBatch(_alert_on(out_dir, lateness)))
+    return _run(writer, available_now)
+
+
+def read_velocity_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All alerts raised so far."""
+    return spark.read.schema(ALERTS).parquet(join_path(out_dir, "alerts")).select(*ALERTS.names)
 
 
 def stream_card_velocity_alerts(spark: SparkSession, source: str, out_dir: str,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the alert stream over ``source`` into ``out_dir/alerts`` and read the alerts back."""
-    table = join_path(out_dir, "alerts")
-    stream = read_landed(spark, source, max_files_per_trigger)
-    writer = (velocity_alerts(stream).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", join_path(out_dir, "_checkpoints", "velocity"))
-              .option("path", table))
-    _run(writer, True).awaitTermination()
-    return spark.read.parquet(table)
+    """Run the alert stream over what has landed in ``source`` and read the alerts back."""
+    start_velocity_alert_stream(spark, source, out_dir, max_files_per_trigger).awaitTermination()
+    return read_velocity_alerts(spark, out_dir)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from compare import compare, spark_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from rawdata import GOLDEN, land
+from rawdata import GOLDEN, land, purchase
 
 from spendwise import reports, schemas
 from spendwise.operators import cleaning
+from spendwise.operators.quality import dedup_transactions
+from spendwise.operators.sequences import card_velocity_alerts
 from spendwise.sources import storage, tables
 from spendwise.streaming import jobs
 
@@ -62,30 +65,31 @@ def test_daily_spend_stream_matches_batch(spark, workdir):
     assert compare(spark_rows(got), spark_rows(want)) is None
 
 
-def test_velocity_alert_stream(spark, workdir):
-    from test_sequences import _burst_rows
-    raw = land(spark, os.path.join(workdir, "raw"), card_purchases=_burst_rows())
-    src = os.path.join(workdir, "landing")
-    _land_files(spark, tables.card_purchases(spark, raw), src, 2)
-    alerts = jobs.stream_card_velocity_alerts(spark, src, os.path.join(workdir, "out"), 1)
-    cards = {r["card_id"] for r in alerts.collect()}
-    assert 4 in cards and 1 in cards
-    assert all(r["purchases"] >= 5 for r in alerts.collect())
+def _burst(card, start, minutes, first_id):
+    """Purchases of one card at the given minutes after ``start``."""
+    return [purchase(first_id + i, start + dt.timedelta(minutes=m), 1, card, "$2.00")
+            for i, m in enumerate(minutes)]
 
 
-def test_velocity_alerts_ignore_session_time_zone(spark, workdir):
-    from test_sequences import _burst_rows
-    raw = land(spark, os.path.join(workdir, "raw"), card_purchases=_burst_rows())
-    src = os.path.join(workdir, "landing")
-    _land_files(spark, tables.card_purchases(spark, raw), src, 1)
-    before = spark.conf.get("spark.sql.session.timeZone")
-    results = []
-    try:
-        for i, zone in enumerate(["UTC", "America/New_York"]):
-            spark.conf.set("spark.sql.session.timeZone", zone)
-            out = jobs.stream_card_velocity_alerts(spark, src, os.path.join(workdir, f"out{i}"))
-            results.append(sorted(tuple(r) for r in out.collect()))
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", before)
-    assert results[0] == results[1] and results[0]
-    assert all(r[1].minute % 10 == 0 for r in results[0])
+def test_velocity_alerts_equal_the_batch_rule(spark, workdir):
+    nine = dt.datetime(2019, 5, 1, 9)
+    again = purchase(1, nine, 1, 1, "$9.00")
+    steps = [
+        [again] * 5,                                                # one purchase landing five times
+        _burst(2, nine, [5, 20, 40], 10),                           # a burst in two steps
+        [*_burst(2, nine, [50, 59], 13), *_burst(3, nine, range(0, 50, 10), 20)],
+        _burst(4, nine + dt.timedelta(hours=1), range(5), 30),      # the last burst of the stream
+    ]
+    src, out = os.path.join(workdir, "landing"), os.path.join(workdir, "out")
+    for i, rows in enumerate(steps):
+        spark.createDataFrame(rows, schemas.CARD_PURCHASES).coalesce(1).write.mode("append").parquet(src)
+        jobs.start_velocity_alert_stream(spark, src, out).awaitTermination()
+        got = jobs.read_velocity_alerts(spark, out)
+        landed = spark.createDataFrame(sum(steps[:i + 1], []), schemas.CARD_PURCHASES)
+        want = card_velocity_alerts(dedup_transactions(landed))
+        assert compare(spark_rows(got), spark_rows(want)) is None
+    assert sorted(r["id"] for r in got.collect()) == [10, 20, 30]
+    # Too late to act on: a burst of yesterday.
+    late = _burst(5, nine - dt.timedelta(days=1), range(5), 40)
+    spark.createDataFrame(late, schemas.CARD_PURCHASES).coalesce(1).write.mode("append").parquet(src)
+    assert jobs.stream_card_velocity_alerts(spark, src, out).count() == 3
