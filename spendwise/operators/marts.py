@@ -18,7 +18,9 @@ from spendwise.functions.calendar import days_since
 from spendwise.functions.money import format_percent, growth_ratio
 from spendwise.operators.cleaning import with_clean
 from spendwise.operators.lookup import lookup
-from spendwise.operators.measures import average, distinct_count, total, tx_count
+from spendwise.operators.measures import (
+    average, distinct_count, merged_average, merged_count, merged_total, partial_spend, total, tx_count,
+)
 
 # Display labels of mart columns, in output order. Three measures keep plain names.
 CLIENT_SUMMARY_LABELS = {
@@ -74,11 +76,12 @@ def client_summary(transactions: DataFrame, users: DataFrame) -> DataFrame:
 
     Bands use the client's current age, not the age at purchase.
     """
-    joined = with_client(transactions, users, "gender", "current_age")
+    parts = partial_spend(transactions, "year", "month", "client_id")
+    joined = with_client(parts, users, "gender", "current_age")
     out = (joined.groupBy("year", "month", "gender", age_band("current_age").alias("age_band"))
-           .agg(tx_count().alias("transactions"), total().alias("total_spent"),
-                average().alias("avg_amount"), F.min("date").alias("first_date"),
-                F.max("date").alias("last_date")))
+           .agg(merged_count().alias("transactions"), merged_total().alias("total_spent"),
+                merged_average().alias("avg_amount"), F.min("_first").alias("first_date"),
+                F.max("_last").alias("last_date")))
     return labelled(out, CLIENT_SUMMARY_LABELS)
 
 
@@ -95,11 +98,12 @@ def merchant_summary(transactions: DataFrame) -> DataFrame:
 
 def card_summary(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     """Per year, month, card type and brand: count, total, average, largest and smallest amount."""
-    joined = with_card(transactions, cards, "card_type", "card_brand")
+    parts = partial_spend(transactions, "year", "month", "card_id")
+    joined = with_card(parts, cards, "card_type", "card_brand")
     out = (joined.groupBy("year", "month", "card_type", "card_brand")
-           .agg(tx_count().alias("transactions"), total().alias("total_spent"),
-                average().alias("avg_amount"), F.max("amount").alias("max_amount"),
-                F.min("amount").alias("min_amount")))
+           .agg(merged_count().alias("transactions"), merged_total().alias("total_spent"),
+                merged_average().alias("avg_amount"), F.max("_most").alias("max_amount"),
+                F.min("_least").alias("min_amount")))
     return labelled(out, CARD_SUMMARY_LABELS)
 
 

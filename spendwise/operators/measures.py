@@ -8,7 +8,7 @@ exact total, as a double, by the number of non-NULL amounts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOTAL_TYPE = "decimal(28,2)"
@@ -32,3 +32,32 @@ def average(amount: str = "amount") -> Column:
 def distinct_count(col: str) -> Column:
     """Exact count of distinct non-NULL values."""
     return F.count_distinct(col)
+
+
+# --- the same measures from partial results -------------------------------
+
+def partial_spend(transactions: DataFrame, *keys: str) -> DataFrame:
+    """Counts and sums per ``keys``, to join a dimension to instead of single purchases.
+
+    A repeated dimension key then multiplies a partial result exactly as it
+    would multiply the purchases behind it.
+    """
+    return transactions.groupBy(*keys).agg(
+        tx_count().alias("_count"), F.sum("amount").alias("_sum"), F.count("amount").alias("_amounts"),
+        F.min("date").alias("_first"), F.max("date").alias("_last"),
+        F.min("amount").alias("_least"), F.max("amount").alias("_most"))
+
+
+def merged_count() -> Column:
+    """``tx_count`` over partial results."""
+    return F.sum("_count")
+
+
+def merged_total() -> Column:
+    """``total`` over partial results."""
+    return F.sum("_sum").cast(TOTAL_TYPE)
+
+
+def merged_average() -> Column:
+    """``average`` over partial results."""
+    return F.try_divide(F.sum("_sum").cast("double"), F.sum("_amounts"))

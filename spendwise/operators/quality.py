@@ -53,7 +53,11 @@ def _versions(df: DataFrame, key: str, extra_aggs: list) -> DataFrame:
 
 def duplicate_transaction_ids(purchases: DataFrame) -> DataFrame:
     """Purchase ids received more than once: copies, distinct versions, first and last receipt."""
-    out = _versions(purchases, "id", [F.min("received_at").alias("first_received"),
+    repeated = (purchases.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select("id"))
+    # Only rows of repeated ids are compared at full width.
+    rows = purchases.join(repeated, "id", "left_semi")
+    out = _versions(rows, "id", [F.min("received_at").alias("first_received"),
                                       F.max("received_at").alias("last_received")])
     return out.select("id", F.col("copies").cast("bigint"), "versions",
                       "first_received", "last_received")

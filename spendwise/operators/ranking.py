@@ -1,4 +1,4 @@
-"""Global ordering without a single-partition window: quantile scores and exact sampling.
+"""Global ordering without a single-partition window: quantile scores; and exact sampling.
 
 ``Window.orderBy(...)`` with no partition moves every row into one task.
 Instead, ``global_positions`` sorts with a range-partitioned ``orderBy`` (Spark
@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from spendwise.functions.calendar import days_since
 from spendwise.operators.cleaning import with_clean
+from spendwise.operators.lookup import checked_broadcast
 from spendwise.operators.measures import TOTAL_TYPE, total, tx_count
 from spendwise.settings import ensure_checkpoint_dir
 
 SCORE_GROUPS = 5
 PARTITION_SHIFT = 33
+# The random order of a stratum is counted in this many equal ranges (as a power of two).
+SAMPLE_RANGE_BITS = 12
 
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
@@ -92,23 +95,32 @@ def row_fingerprint(df: DataFrame, seed: int) -> Column:
 def stratified_sample(df: DataFrame, strata: list[str], fraction: float, seed: int) -> DataFrame:
     """A reproducible sample of each stratum of ``floor(fraction * n)`` rows, no row twice.
 
-    Rows are put in a seeded pseudo-random order within their stratum (by a
-    hash of the whole row), numbered by ``global_positions`` and every row at
-    which ``fraction * position`` crosses an integer is taken. Equal copies
-    of a row are told apart by their position, so each input row is taken at
-    most once. The same input, fraction and seed give the same rows.
+    Rows have a seeded pseudo-random order within their stratum (by a hash of the
+    whole row), and the first ones are taken. Rows are counted in ranges of that
+    order; only the range in which a stratum's sample ends is sorted. Equal copies
+    of a row are next to each other and count singly. The same input, fraction and
+    seed give the same rows.
     """
     cols = df.columns
-    keyed = df.withColumn("_h", row_fingerprint(df, seed))
-    order = [F.col(s).asc_nulls_first() for s in strata] + [F.col("_h")] + \
-            [F.col(c).asc_nulls_first() for c in cols]
-    numbered = global_positions(keyed, order, "_pos")
-    starts = numbered.groupBy(*strata).agg(F.min("_pos").alias("_first"))
-    joined = numbered.alias("a").join(
-        starts.alias("b"), [F.col(f"a.{s}").eqNullSafe(F.col(f"b.{s}")) for s in strata])
-    k = F.col("a._pos") - F.col("b._first") + 1
-    take = F.floor(k * fraction) > F.floor((k - 1) * fraction)
-    return joined.where(take).select(*[F.col(f"a.{c}").alias(c) for c in cols])
+    keyed = df.withColumn("_h", F.shiftrightunsigned(row_fingerprint(df, seed), 1))
+    keyed = keyed.withColumn("_range", F.shiftright("_h", 63 - SAMPLE_RANGE_BITS))
+    stratum = Window.partitionBy(*strata)
+    counts = (keyed.groupBy(*strata, "_range").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_through", F.sum("_n").over(stratum.orderBy("_range")))
+              .withColumn("_wanted", F.floor(F.sum("_n").over(stratum) * F.lit(fraction))))
+    ends = (counts.where(F.col("_through") > F.col("_wanted")).groupBy(*strata)
+            .agg(F.min("_range").alias("_end"),
+                 F.min_by(F.col("_wanted") - F.col("_through") + F.col("_n"), "_range").alias("_rest")))
+    same = [F.col(f"a.{s}").eqNullSafe(F.col(f"b.{s}")) for s in strata]
+    joined = (keyed.alias("a").join(checked_broadcast(ends).alias("b"), same, "left")
+              .select(*[F.col(f"a.{c}").alias(c) for c in cols], "_h", "_range", "_end", "_rest")
+              .where(F.col("_end").isNull() | (F.col("_range") <= F.col("_end"))))
+    whole = joined.where(F.col("_end").isNull() | (F.col("_range") < F.col("_end")))
+    order = [F.col("_h"), *(F.col(c).asc_nulls_first() for c in cols)]
+    last = (joined.where((F.col("_range") == F.col("_end")) & (F.col("_rest") > 0))
+            .withColumn("_number", F.row_number().over(stratum.orderBy(*order)))
+            .where(F.col("_number") <= F.col("_rest")))
+    return whole.select(*cols).unionByName(last.select(*cols))
 
 
 # --- oracle SQL (DuckDB, over the raw tables as views) ----------------------

@@ -20,7 +20,9 @@ from spendwise.functions.text import mask_card_number
 from spendwise.operators.cleaning import with_clean
 from spendwise.operators.marts import with_client
 from spendwise.operators.quality import DEDUP_TRANSACTIONS_SQL
-from spendwise.operators.measures import TOTAL_TYPE, average, total, tx_count
+from spendwise.operators.measures import (
+    TOTAL_TYPE, average, merged_count, merged_total, partial_spend, total, tx_count,
+)
 
 TOP_MERCHANTS = 10
 TOP_INDUSTRIES = 5
@@ -253,28 +255,29 @@ def daily_spend_series(tx: DataFrame) -> DataFrame:
 
 def age_at_purchase_spend(tx: DataFrame, users: DataFrame) -> DataFrame:
     """Yearly spend by the client's age band at the time of purchase."""
-    joined = with_client(tx, users, "birth_year", "birth_month")
+    joined = with_client(partial_spend(tx, "year", "month", "client_id"), users,
+                         "birth_year", "birth_month")
     age = age_at("year", "month", "birth_year", "birth_month")
     return (joined.groupBy("year", age_band(age).alias("age_band"))
-            .agg(tx_count().alias("transactions"), total().alias("total_spent")))
+            .agg(merged_count().alias("transactions"), merged_total().alias("total_spent")))
 
 
 def credit_band_spend(tx: DataFrame, users: DataFrame) -> DataFrame:
     """Yearly spend by the purchaser's credit-score band."""
-    joined = with_client(tx, users, "credit_score")
+    joined = with_client(partial_spend(tx, "year", "client_id"), users, "credit_score")
     return (joined.groupBy("year", score_band("credit_score").alias("score_band"))
-            .agg(tx_count().alias("transactions"),
+            .agg(merged_count().alias("transactions"),
                  F.count_distinct("client_id").alias("clients"),
-                 total().alias("total_spent")))
+                 merged_total().alias("total_spent")))
 
 
 def home_grid_spend(tx: DataFrame, users: DataFrame) -> DataFrame:
     """Yearly spend by the purchaser's home location on a one-degree grid."""
-    joined = with_client(tx, users, "latitude", "longitude")
+    joined = with_client(partial_spend(tx, "year", "client_id"), users, "latitude", "longitude")
     return (joined.groupBy("year",
                            F.floor(F.col("latitude").cast("double")).cast("int").alias("lat_cell"),
                            F.floor(F.col("longitude").cast("double")).cast("int").alias("lon_cell"))
-            .agg(F.count_distinct("client_id").alias("clients"), total().alias("total_spent")))
+            .agg(F.count_distinct("client_id").alias("clients"), merged_total().alias("total_spent")))
 
 
 def client_card_portfolio(clean_cards: DataFrame) -> DataFrame:
