@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwise.operators import (
-    affinity, cleaning, graph, marts, quality, ranking, reconcile, scoring, segments,
+    affinity, cleaning, graph, marts, merchants, quality, ranking, reconcile, scoring, segments,
     sequences, sketches, spend, trend,
 )
 from spendwise import schemas
@@ -481,6 +481,13 @@ def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
         join_path(out, "transactions"))
 
 
+def merchant_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the merchant dimension, replacing what was there, and read it back."""
+    path = join_path(new_run_dir(spark, "merchant_directory"), "merchants")
+    storage.write_table(merchants.merchant_directory(transactions(spark, data_dir)), path)
+    return storage.read_table(spark, path)
+
+
 def mask_card_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the analyst card export with masked numbers and read it back."""
     out = new_run_dir(spark, "mask_card_export")
