@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +33,9 @@ TRAINING_WORDS = 200_000
 #: Cost of a change of language between two words, in nats.
 SWITCH_PENALTY = 12.0
 TABLE_BITS = 16
-#: Characters scored together, and documents labelled together.
-CHARS_AT_ONCE = 1 << 20
-TEXTS_AT_ONCE = 4096
+#: Characters scored together, and bytes of text labelled together; single texts may be longer.
+CHARS_AT_ONCE = 1 << 19
+BYTES_AT_ONCE = 1 << 21
 
 #: First code points of script ranges; each range reaches to the next one.
 SCRIPTS = [
@@ -119,9 +120,9 @@ def _word_scores(texts: list[str], model: Model) -> tuple[np.ndarray, ...]:
         if not len(starts):
             continue
         document = np.searchsorted(begins, starts, side="right") - 1
-        # Characters between words add nothing: they are cut off each word's sum.
-        sums = np.add.reduceat(model.scores[buckets], np.stack([starts, ends], 1).ravel()[:-1])[::2] \
-            if len(buckets) else np.zeros((0, len(model.languages)))
+        # Every second sum is that of the characters between two words.
+        values = np.vstack([model.scores[buckets], np.zeros((1, len(model.languages)), np.float32)])
+        sums = np.add.reduceat(values, np.stack([starts, ends], 1).ravel())[::2]
         allowed = model.uses_script[scripts]
         evidence = allowed.any(axis=1)
         sums = np.where(allowed, sums, -1e6)
@@ -143,8 +144,8 @@ def _labels(document: np.ndarray, scores: np.ndarray, penalty: float) -> np.ndar
     order = np.argsort(-sizes, kind="stable")
     firsts, sizes = firsts[order], sizes[order]
     active = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")  # documents longer than t
-    came_from = np.empty(scores.shape, np.uint8)
-    stay = np.arange(scores.shape[1], dtype=np.uint8)
+    came_from = np.empty(scores.shape, np.int16)
+    stay = np.arange(scores.shape[1], dtype=np.int16)
     best = np.zeros((len(firsts), scores.shape[1]))
     for t, n in enumerate(active.tolist()):
         now, at = best[:n], firsts[:n] + t
@@ -192,8 +193,11 @@ def identify_languages(documents: DataFrame, model: Model) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                some = batch.slice(i, TEXTS_AT_ONCE)
+            sizes = pc.fill_null(pc.binary_length(batch["row"].field("text")), 0)
+            group = np.cumsum(sizes.to_numpy()) // BYTES_AT_ONCE
+            firsts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+            for i, end in zip(firsts, [*firsts[1:], batch.num_rows]):
+                some = batch.slice(i, end - i)
                 texts = [x or "" for x in some["row"].field("text").to_pylist()]
                 found = zip(*label_texts(texts, shared.value))
                 kinds = [pa.string(), pa.float64(), spans]
