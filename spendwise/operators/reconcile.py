@@ -6,12 +6,15 @@ is one partial-aggregated scan, and the checks are unioned into one table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwise.operators import marts
 from spendwise.operators.cleaning import clean_transactions_sql, with_clean
 from spendwise.operators.measures import TOTAL_TYPE
+from spendwise.settings import ensure_checkpoint_dir
 
 CHECK_TYPE = "decimal(38,2)"
 # A month's figures are first reported at 00:00 on this day of the next month.
@@ -40,39 +43,35 @@ def restatement_impact(tx_received: DataFrame) -> DataFrame:
     return out.withColumn("change", change.cast(TOTAL_TYPE))
 
 
-def _check(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: both single-value sides as decimals and whether they are equal."""
-    both = left.select(F.col("v").cast(CHECK_TYPE).alias("left_value"), F.lit(1).alias("_k")).join(
-        right.select(F.col("v").cast(CHECK_TYPE).alias("right_value"), F.lit(1).alias("_k")), "_k")
-    return both.select(F.lit(name).alias("check_name"), "left_value", "right_value",
-                       F.col("left_value").eqNullSafe(F.col("right_value")).alias("passed"))
-
-
 def mart_consistency_check(tx: DataFrame, users: DataFrame) -> DataFrame:
     """Totals and counts of the marts against each other and the clean transactions.
 
     Client and card mart totals may exceed the clean total when dimension
-    ids repeat, so they are compared only through their own roll-ups.
+    ids repeat, so they are compared only through their own roll-ups. Each
+    mart is built once and gives one row with everything that is checked.
     """
-    merchant = marts.merchant_summary(tx)
-    yoy = marts.yoy_growth(tx)
-    recency = marts.client_recency(tx)
-    client = marts.client_summary(tx, users)
-    by_age = marts.spend_by_age(client)
-    clean_total = tx.agg(F.sum("amount").alias("v"))
-    clean_count = tx.agg(F.count("id").alias("v"))
-    checks = [
-        _check("merchant_total", merchant.agg(F.sum("Total Spent").alias("v")), clean_total),
-        _check("yearly_total", yoy.agg(F.sum("Total Spent").alias("v")), clean_total),
-        _check("merchant_count", merchant.agg(F.sum("Transaction Count").alias("v")), clean_count),
-        _check("recency_count", recency.agg(F.sum("Transaction Frequency").alias("v")), clean_count),
-        _check("age_total", by_age.agg(F.sum("Total Spent").alias("v")),
-               client.agg(F.sum("Total Spent").alias("v"))),
+    ensure_checkpoint_dir(tx.sparkSession)
+    client = marts.client_summary(tx, users).checkpoint(eager=True)
+    spent, one = F.sum("Total Spent"), F.lit(1).alias("_one")
+    sides = [
+        tx.agg(F.sum("amount").alias("clean_total"), F.count("id").alias("clean_count")),
+        marts.merchant_summary(tx).agg(spent.alias("merchant_total"),
+                                       F.sum("Transaction Count").alias("merchant_count")),
+        marts.yoy_growth(tx).agg(spent.alias("yearly_total")),
+        marts.client_recency(tx).agg(F.sum("Transaction Frequency").alias("recency_count")),
+        client.agg(spent.alias("client_total")),
+        marts.spend_by_age(client).agg(spent.alias("age_total")),
     ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    row = reduce(lambda left, right: left.join(right, "_one"), [x.select("*", one) for x in sides])
+    checks = [("merchant_total", "clean_total"), ("yearly_total", "clean_total"),
+              ("merchant_count", "clean_count"), ("recency_count", "clean_count"),
+              ("age_total", "client_total")]
+    pairs = F.array(*(F.struct(F.lit(name).alias("check_name"),
+                               F.col(name).cast(CHECK_TYPE).alias("left_value"),
+                               F.col(other).cast(CHECK_TYPE).alias("right_value"))
+                      for name, other in checks))
+    return (row.select(F.explode(pairs).alias("pair")).select("pair.*")
+            .withColumn("passed", F.col("left_value").eqNullSafe(F.col("right_value"))))
 
 
 # --- oracle SQL (DuckDB, over the raw tables as views) ----------------------
