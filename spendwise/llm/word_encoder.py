@@ -18,7 +18,7 @@ import numpy as np
 #: Word forms remembered by one worker process (about 200 bytes each).
 REMEMBERED_WORDS = 600_000
 #: Texts whose words are looked up together.
-TEXTS_AT_ONCE = 128
+TEXTS_AT_ONCE = 256
 #: Words joined into one string when the library encodes them together.
 WORDS_AT_ONCE = 200
 SPACE_RUN = re.compile(r"\s \s")
@@ -42,10 +42,15 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.vocabulary_size = max(vocabulary.values()) + 1
         self.ends_words = any(token.endswith("</w>") for token in vocabulary)
-        self.word_end = np.zeros(self.vocabulary_size, bool)
-        self.word_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        # The byte-level alphabet writes a space as \u0120.
+        edges = [i for token, i in vocabulary.items()
+                 if (token.endswith("</w>") if self.ends_words else token.startswith("\u0120"))]
+        self.word_edge = np.zeros(self.vocabulary_size, bool)
+        self.word_edge[edges] = True
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added)) if added else None
+        self.marks = {x: array("I", self.tokenizer.encode(x, add_special_tokens=False).ids).tobytes()
+                      for x in ",.;:!?"}
         self.known: dict[str | bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -60,13 +65,9 @@ class WordEncoder:
             self.known.clear()
         whole = {i for i, text in enumerate(texts) if self.added and self.added.search(text)}
         words = [[] if i in whole else self._words(text) for i, text in enumerate(texts)]
-        found = [list(map(self.known.get, row)) for row in words]
-        new = {word for row, ids in zip(words, found) for word, x in zip(row, ids) if x is None}
-        if new:
-            self._learn(list(new))
-            found = [[self.known[word] if x is None else x for word, x in zip(row, ids)]
-                     for row, ids in zip(words, found)]
-        out = [np.frombuffer(b"".join(ids), np.uint32) for ids in found]
+        self._learn(list(set().union(*words).difference(self.known)))
+        out = [np.frombuffer(b"".join(map(self.known.__getitem__, row)), np.uint32)
+               for row in words]
         for i in whole:
             ids = self.tokenizer.encode(texts[i], add_special_tokens=False).ids
             out[i] = np.array(ids, np.uint32)
@@ -81,24 +82,39 @@ class WordEncoder:
         return [first.encode(), *rest]
 
     def _learn(self, words: list[str | bytes]) -> None:
-        if self.ends_words:
-            letters = [word for word in words if word.isalpha()]
-            for i in range(0, len(letters), WORDS_AT_ONCE):
-                self._learn_letters(letters[i:i + WORDS_AT_ONCE])
-            words = [word for word in words if word not in self.known]
-            strings = words
-        else:
-            strings = [word.decode() if isinstance(word, bytes) else f" {word}" for word in words]
-        for i in range(0, len(words), 4096):
+        letters, marked, rest = set(), [], []
+        for word in words:
+            if type(word) is bytes:
+                rest.append(word)
+            elif word.isalpha():
+                letters.add(word)
+            elif word[-1:] in self.marks and word[:-1].lower().isalpha():
+                marked.append(word)
+            else:
+                rest.append(word)
+        # No token holds letters and a mark behind them, so such a word is two known parts. Letters
+        # that lower case turns into something else were left out above.
+        letters.update({word[:-1] for word in marked}.difference(self.known))
+        letters = list(letters)
+        for i in range(0, len(letters), WORDS_AT_ONCE):
+            self._learn_letters(letters[i:i + WORDS_AT_ONCE])
+        rest += [word for word in letters if word not in self.known]
+        before = "" if self.ends_words else " "
+        strings = [word.decode() if type(word) is bytes else before + word for word in rest]
+        for i in range(0, len(rest), 4096):
             found = self.tokenizer.encode_batch_fast(strings[i:i + 4096], add_special_tokens=False)
-            for word, encoding in zip(words[i:i + 4096], found):
+            for word, encoding in zip(rest[i:i + 4096], found):
                 self.known[word] = array("I", encoding.ids).tobytes()
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.marks[word[-1]]
 
     def _learn_letters(self, words: list[str]) -> None:
-        """Encode words of letters in one string; each ends with its only word-end token."""
-        joined = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        """Encode words of letters in one string; one token of each marks its start or end."""
+        text = " ".join(words) if self.ends_words else f" {' '.join(words)}"
+        joined = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         ids = np.array(joined[0].ids, np.uint32)
-        ends = np.flatnonzero(self.word_end[ids]) + 1
+        edges = np.flatnonzero(self.word_edge[ids])
+        ends = edges + 1 if self.ends_words else np.append(edges[1:], len(ids))
         if len(ends) == len(words):
             data, start = ids.tobytes(), 0
             for word, end in zip(words, ends.tolist()):
