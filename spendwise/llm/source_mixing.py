@@ -128,7 +128,8 @@ def mix_sources(documents: DataFrame, levels: Sequence[Level], budget_share: flo
                     F.explode(F.sequence(F.lit(0), (times - 1).cast("int"))).alias("epoch")))
 
 
-#: The kinds of site that the corpus is crawled from, by the feeds that deliver them.
+#: An assumed grouping of feeds into domains: documents name their feed but no domain.
+#: Put the real one here, or pass levels of your own to ``mix_sources``.
 DOMAINS = {
     "web": ["src0", "src1", "src2", "src3", "src4", "src5", "src6", "src7"],
     "reference": ["src8", "src9", "src10", "src11", "src12", "src13"],
@@ -137,7 +138,7 @@ DOMAINS = {
 
 
 def corpus_levels() -> list[Level]:
-    """The tree and the target weights that training corpora are mixed with."""
+    """The default tree, with assumed target weights."""
     domains = {source: domain for domain, sources in DOMAINS.items() for source in sources}
     return [
         Level("domain", _choose(F.col("source"), domains, "other"),
