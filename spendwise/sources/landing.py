@@ -18,9 +18,9 @@ from spendwise.functions.text import signed_integer
 from spendwise.schemas import LANDING_FIELDS
 
 PARTIAL_SUFFIX = ".partial"
-# A field from its left end: quoted with doubled inner quotes, or up to the next comma.
+# A comma and the field after it: quoted with doubled inner quotes, or up to the next comma.
 # A quote inside an unquoted field, as in O"Fallon, is an ordinary character.
-FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
 QUOTED_FIELD = r'^"[\s\S]*"\z'
 # A calendar date, optionally followed by a space and a time of day.
 DATE_TEXT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -50,7 +50,9 @@ def _unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of one CSV line, empty fields as NULL."""
-    return F.transform(F.regexp_extract_all(line, F.lit(FIELD), 1), _unquote)
+    # With a comma before the first field too, no match is empty, so none moves the next one on.
+    led = F.concat(F.lit(","), line)
+    return F.transform(F.regexp_extract_all(led, F.lit(FIELD), 1), _unquote)
 
 
 def parse_date_text(c: Column) -> Column:

@@ -66,6 +66,19 @@ def test_quarantine_reasons(spark, landing_dir, workdir):
     assert out.where("line_no = 3").first()["line"] == LINES[2][2]
 
 
+def test_an_empty_first_field_moves_no_other(spark, workdir):
+    lines = [(F1, 2, ',2019-01-02,5,7,$1.50,Chip,9,Austin,TX,73301,5411'),
+             (F1, 3, ',,5,7,$1.50,Chip,9,Austin,TX,73301,'),
+             (F1, 4, '"",2019-01-02,5,7,"$1,300.00",Chip,9,Austin,TX,73301,5411')]
+    folder = land(spark, os.path.join(workdir, "raw"), landing_lines=lines)
+    rows = {r["line_no"]: tuple(r)[2:] for r in reports.parse_landing_files(spark, folder).collect()}
+    day, rest = dt.date(2019, 1, 2), ("Chip", 9, "Austin", "TX", 73301)
+    assert rows == {2: (None, day, 5, 7, "$1.50", *rest, 5411), 3: (None, None, 5, 7, "$1.50", *rest, None),
+                    4: (None, day, 5, 7, "$1,300.00", *rest, 5411)}
+    out = landing_job.quarantine_landing(spark, tables.landing_lines(spark, folder), workdir)
+    assert {r["line_no"]: r["reason"] for r in out.collect()} == {2: "id", 3: "id", 4: "id"}
+
+
 # --- whole-table checks against a plain Python reading of the same lines ---------
 
 INTEGER = re.compile(r"[+-]?[0-9]+")
