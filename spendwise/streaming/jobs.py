@@ -19,14 +19,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spendwise import schemas
+from spendwise.functions.calendar import epoch_micros
 from spendwise.operators import cleaning
 from spendwise.operators.measures import TOTAL_TYPE
 from spendwise.operators.quality import dedup_transactions
-from spendwise.operators.sequences import VELOCITY_WINDOW_MINUTES, card_velocity_alerts
+from spendwise.operators.sequences import (
+    MICROS_PER_MINUTE, VELOCITY_WINDOW_MINUTES, card_velocity_alerts,
+)
 from spendwise.settings import join_path
 from spendwise.sources import storage
 
-VELOCITY_LATENESS = dt.timedelta(hours=2)
+# Nearly all purchases arrive within two days of being made; most of the others take months.
+VELOCITY_LATENESS = dt.timedelta(days=2)
 
 
 def read_landed(spark: SparkSession, source: str,
@@ -145,25 +149,33 @@ def _before(spark: SparkSession, folder: str, schema: T.StructType, epoch_id: in
     return rows.where(F.col("epoch") < epoch_id).drop("epoch")
 
 
+def _versions_around(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """All earlier versions of the ``new`` purchases and of those near them on the same cards."""
+    reach = dt.timedelta(minutes=VELOCITY_WINDOW_MINUTES)
+    first, last = new.agg(F.min("date"), F.max("date")).first()
+    ids = new.select("id")
+    if first is not None:
+        # All that shares a window with a purchase lies in its own time block or one beside it.
+        block = F.floor(epoch_micros("date") / (VELOCITY_WINDOW_MINUTES * MICROS_PER_MINUTE))
+        near = new.select("card_id", F.explode(F.sequence(block - 1, block + 1)).alias("_b")).distinct()
+        around = (earlier.where(F.col("date").between(F.lit(first - reach), F.lit(last + reach)))
+                  .withColumn("_b", block).join(near, ["card_id", "_b"], "left_semi"))
+        ids = ids.unionByName(around.select("id"))
+    return earlier.join(ids, "id", "left_semi")
+
+
 def _alert_on(out_dir: str, lateness: dt.timedelta):
     purchases, alerts = join_path(out_dir, "recent_purchases"), join_path(out_dir, "alerts")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         earlier = _before(spark, purchases, schemas.CARD_PURCHASES, epoch_id)
-        latest = earlier.agg(F.max("date")).first()[0]
-        new = batch.where(F.col("card_id").isNotNull() & F.col("date").isNotNull())
-        if latest is not None:
-            new = new.where(F.col("date") >= F.lit(latest - lateness))
+        late = F.col("received_at") > F.col("date") + F.lit(lateness)
         # A replay of the same micro-batch replaces what its first run wrote.
         path = join_path(purchases, f"epoch={epoch_id}")
-        new.write.mode("overwrite").parquet(path)
+        batch.where(~F.coalesce(late, F.lit(False))).write.mode("overwrite").parquet(path)
         new = spark.read.schema(schemas.CARD_PURCHASES).parquet(path)
-        around = earlier.join(new.select("card_id").distinct(), "card_id", "left_semi")
-        if latest is not None:
-            reach = lateness + dt.timedelta(minutes=VELOCITY_WINDOW_MINUTES)
-            around = around.where(F.col("date") > F.lit(latest - reach))
-        found = card_velocity_alerts(dedup_transactions(around.unionByName(new)))
+        found = card_velocity_alerts(dedup_transactions(_versions_around(earlier, new).unionByName(new)))
         fresh = found.join(_before(spark, alerts, ALERTS, epoch_id), "id", "left_anti")
         fresh.write.mode("overwrite").parquet(join_path(alerts, f"epoch={epoch_id}"))
 
@@ -176,12 +188,12 @@ def start_velocity_alert_stream(spark: SparkSession, source: str, out_dir: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Raise an alert as soon as a card's purchases within an hour reach the limit.
 
-    Each micro-batch looks at its purchases together with the recent ones of
-    the same cards and applies the rule of ``card_velocity_alerts``, with one
+    Each micro-batch looks at its purchases together with those near them in time
+    on the same cards and applies the rule of ``card_velocity_alerts``, with one
     version of each purchase. The purchase that opens a burst raises one alert,
-    with the count at that time. Purchases more than ``lateness`` older than the
-    latest one of earlier micro-batches are dropped: an alert about them would
-    come too late to act on.
+    with the count at that time. Purchases received more than ``lateness`` after
+    they were made are dropped: an alert about them would come too late to act on.
+    Files may land in any order.
     """
     writer = (read_landed(spark, source, max_files_per_trigger).writeStream
               .option("checkpointLocation", join_path(out_dir, "_checkpoints", "velocity"))

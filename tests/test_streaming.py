@@ -65,10 +65,11 @@ def test_daily_spend_stream_matches_batch(spark, workdir):
     assert compare(spark_rows(got), spark_rows(want)) is None
 
 
-def _burst(card, start, minutes, first_id):
-    """Purchases of one card at the given minutes after ``start``."""
-    return [purchase(first_id + i, start + dt.timedelta(minutes=m), 1, card, "$2.00")
-            for i, m in enumerate(minutes)]
+def _burst(card, start, minutes, first_id, delay=dt.timedelta(0)):
+    """Purchases of one card at the given minutes after ``start``, received ``delay`` later."""
+    times = [start + dt.timedelta(minutes=m) for m in minutes]
+    return [purchase(first_id + i, t, 1, card, "$2.00", received_at=t + delay)
+            for i, t in enumerate(times)]
 
 
 def test_velocity_alerts_equal_the_batch_rule(spark, workdir):
@@ -89,7 +90,29 @@ def test_velocity_alerts_equal_the_batch_rule(spark, workdir):
         want = card_velocity_alerts(dedup_transactions(landed))
         assert compare(spark_rows(got), spark_rows(want)) is None
     assert sorted(r["id"] for r in got.collect()) == [10, 20, 30]
-    # Too late to act on: a burst of yesterday.
-    late = _burst(5, nine - dt.timedelta(days=1), range(5), 40)
+    # Too late to act on: a burst received three days after it.
+    late = _burst(5, nine - dt.timedelta(days=1), range(5), 40, delay=dt.timedelta(days=3))
     spark.createDataFrame(late, schemas.CARD_PURCHASES).coalesce(1).write.mode("append").parquet(src)
     assert jobs.stream_card_velocity_alerts(spark, src, out).count() == 3
+
+
+def test_velocity_alerts_do_not_depend_on_the_order_of_files(spark, workdir):
+    nine, hours = dt.datetime(2019, 5, 1, 9), dt.timedelta(hours=5)
+    moved = purchase(20, nine, 1, 3, "$2.00", received_at=nine + hours)
+    steps = [
+        # The last version of purchase 20 lands before two older ones.
+        [*_burst(1, nine + dt.timedelta(days=200), range(5), 1, hours), moved],
+        _burst(2, nine, [50, 59], 13, hours),
+        [*_burst(2, nine, [5, 20, 40], 10, hours), *_burst(3, nine, range(1, 4), 21, hours),
+         purchase(20, nine + dt.timedelta(minutes=4), 1, 3, "$2.00", received_at=nine + hours / 2)],
+        _burst(4, nine, range(4), 30, hours),
+        [purchase(20, nine + dt.timedelta(minutes=5), 1, 4, "$2.00", received_at=nine + hours / 4)],
+    ]
+    src, out = os.path.join(workdir, "landing"), os.path.join(workdir, "out")
+    for rows in steps:
+        spark.createDataFrame(rows, schemas.CARD_PURCHASES).coalesce(1).write.mode("append").parquet(src)
+        got = jobs.stream_card_velocity_alerts(spark, src, out)
+    want = card_velocity_alerts(dedup_transactions(
+        spark.createDataFrame(sum(steps, []), schemas.CARD_PURCHASES)))
+    assert compare(spark_rows(got), spark_rows(want)) is None
+    assert sorted(r["id"] for r in got.collect()) == [1, 10]
