@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from spendwise.llm.inputs import read_corpus_table
 
-#: Labelled documents per language that a model is learned from, and word forms kept of them.
+#: Labelled documents that each language is learned from, and word forms kept of them.
 TRAINING_DOCUMENTS = 500
 TRAINING_WORDS = 200_000
 #: Cost of a change of language between two words, in nats.
@@ -85,17 +85,19 @@ def learn_model(documents: DataFrame, per_language: int = TRAINING_DOCUMENTS) ->
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labelled.select("doc_id", "lang").withColumn("_n", F.row_number().over(order))
               .where(F.col("_n") <= per_language).select("doc_id"))
+    frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     words = (labelled.join(chosen, "doc_id", "left_semi")
              .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
              .where(F.col("word") != "").groupBy("lang", "word").count()
-             .orderBy(F.desc("count"), "lang", "word").limit(TRAINING_WORDS).collect())
-    languages = sorted({row["lang"] for row in words})
+             .withColumn("_n", F.row_number().over(frequent))
+             .where(F.col("_n") <= TRAINING_WORDS).orderBy("lang", "_n").toArrow())
+    languages = sorted(pc.unique(words["lang"]).to_pylist())
     found = np.full((1 << TABLE_BITS, len(languages)), 0.5)
     letters = np.zeros((len(SCRIPT_NAMES), len(languages)))
     for k, language in enumerate(languages):
-        mine = [row for row in words if row["lang"] == language]
-        starts, ends, scripts, buckets = _words(" ".join(row["word"] for row in mine))
-        weights = np.array([row["count"] for row in mine], float)
+        mine = words.filter(pc.equal(words["lang"], language))
+        starts, ends, scripts, buckets = _words(" ".join(mine["word"].to_pylist()))
+        weights = mine["count"].to_numpy().astype(float)
         if len(starts) != len(mine):  # a word that lower case took apart
             weights = np.ones(len(starts))
         spread = np.repeat(weights, ends - starts)

@@ -84,6 +84,15 @@ def test_languages_of_odd_documents(odd_documents, no_documents):
     assert language_id.identify_languages(no_documents, model).collect() == []
 
 
+def test_a_language_with_few_documents_keeps_its_words(spark, monkeypatch):
+    random = np.random.default_rng(7)
+    rows = [(i, made_up_text(random, lang), lang) for i, lang in enumerate(["en", "de"] * 60 + ["ru"])]
+    monkeypatch.setattr(language_id, "TRAINING_WORDS", 100)
+    model = language_id.learn_model(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert model.languages == ["de", "en", "ru"]
+    assert language_id.label_texts([made_up_text(random, "ru")], model)[0][0] == "ru"
+
+
 def test_held_out_quality(spark):
     random = np.random.default_rng(4)
     rows = [(i, made_up_text(random, "en", 30).replace(" ", " " if i % 4 else "### "), int(i % 4 > 0))
