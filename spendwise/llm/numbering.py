@@ -19,8 +19,10 @@ def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
 
     ``group`` is a text column without NULLs. Rows are sorted into ranges, so a large group is
     spread over many tasks. Each range is numbered on its own; only its first group can have
-    begun in an earlier range, so one number per range corrects the places.
+    begun in an earlier range, so one number per range corrects the places. ``rows`` are stored
+    first, because Spark reads them once more to choose the ranges.
     """
+    rows = stored(rows, "unnumbered")
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, first, last, seen = TaskContext.get().partitionId(), None, None, 0
