@@ -19,8 +19,9 @@ from spendwise.schemas import LANDING_FIELDS
 
 PARTIAL_SUFFIX = ".partial"
 # A comma and the field after it: quoted with doubled inner quotes, or up to the next comma.
-# A quote inside an unquoted field, as in O"Fallon, is an ordinary character.
-FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# A quote inside an unquoted field, as in O"Fallon, is an ordinary character. Possessive
+# repetitions take no stack, so a field can be of any length.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 QUOTED_FIELD = r'^"[\s\S]*"\z'
 # A calendar date, optionally followed by a space and a time of day.
 DATE_TEXT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"

@@ -79,6 +79,19 @@ def test_an_empty_first_field_moves_no_other(spark, workdir):
     assert {r["line_no"]: r["reason"] for r in out.collect()} == {2: "id", 3: "id", 4: "id"}
 
 
+def test_very_long_fields(spark, workdir):
+    texts = ["x" * 1_000_000, 'say "hi", ' * 100_000]
+    quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+    lines = [(F1, i, f"{i},2019-01-02,5,7,$1.50,Chip,9,{text},TX,73301,5411")
+             for i, text in enumerate([*quoted, texts[0]], start=2)]
+    folder = land(spark, os.path.join(workdir, "raw"), landing_lines=lines)
+    rows = {r["line_no"]: r for r in reports.parse_landing_files(spark, folder).collect()}
+    assert [rows[i]["merchant_city"] for i in (2, 3, 4)] == [*texts, texts[0]]
+    assert all(r["mcc"] == 5411 for r in rows.values())
+    out = landing_job.quarantine_landing(spark, tables.landing_lines(spark, folder), workdir)
+    assert out.count() == 0
+
+
 # --- whole-table checks against a plain Python reading of the same lines ---------
 
 INTEGER = re.compile(r"[+-]?[0-9]+")
