@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from spendwise import schemas
 from spendwise.settings import join_path
 from spendwise.sources.category_document import read_documents
+from spendwise.sources.split_csv import read_split_csv
 
 # What the CSV parser gives for a field without anything, to tell it from a quoted empty text.
 UNQUOTED_EMPTY = "\x00empty\x00"
@@ -60,11 +61,10 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     Quoted fields may hold commas, line breaks and doubled quotes. An empty
     field is NULL, an empty text is quoted. Bad or missing fields become NULL
     and extra fields are ignored; no row is dropped. No date format is set, so
-    a date followed by a time still reads.
+    a date followed by a time still reads. Large files are read by many tasks.
     """
-    return (spark.read.option("header", True).option("mode", "PERMISSIVE")
-            .option("enforceSchema", True).option("multiLine", True).option("escape", '"')
-            .option("nullValue", UNQUOTED_EMPTY).schema(schema).csv(path))
+    options = {"mode": "PERMISSIVE", "enforceSchema": "true", "escape": '"', "nullValue": UNQUOTED_EMPTY}
+    return read_split_csv(spark, path, schema, options)
 
 
 def raw_inputs(spark: SparkSession, data_dir: str, source: str = "parquet") -> dict[str, DataFrame]:
