@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendwise.functions.bands import age_band, age_band_sql
@@ -76,7 +76,11 @@ def client_summary(transactions: DataFrame, users: DataFrame) -> DataFrame:
 
     Bands use the client's current age, not the age at purchase.
     """
-    parts = partial_spend(transactions, "year", "month", "client_id")
+    return client_summary_of(partial_spend(transactions, "year", "month", "client_id"), users)
+
+
+def client_summary_of(parts: DataFrame, users: DataFrame) -> DataFrame:
+    """``client_summary`` from ``partial_spend`` per year, month and client."""
     joined = with_client(parts, users, "gender", "current_age")
     out = (joined.groupBy("year", "month", "gender", age_band("current_age").alias("age_band"))
            .agg(merged_count().alias("transactions"), merged_total().alias("total_spent"),
@@ -96,9 +100,21 @@ def merchant_summary(transactions: DataFrame) -> DataFrame:
     return labelled(out, MERCHANT_SUMMARY_LABELS)
 
 
+def merchant_summary_of(parts: DataFrame) -> DataFrame:
+    """``merchant_summary`` from ``partial_spend`` per year, month, merchant city, industry and client."""
+    out = (parts.groupBy("year", "month", "merchant_city", "merchant_industry")
+           .agg(merged_count().alias("transactions"), merged_total().alias("total_spent"),
+                merged_average().alias("avg_amount"), distinct_count("client_id").alias("clients")))
+    return labelled(out, MERCHANT_SUMMARY_LABELS)
+
+
 def card_summary(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     """Per year, month, card type and brand: count, total, average, largest and smallest amount."""
-    parts = partial_spend(transactions, "year", "month", "card_id")
+    return card_summary_of(partial_spend(transactions, "year", "month", "card_id"), cards)
+
+
+def card_summary_of(parts: DataFrame, cards: DataFrame) -> DataFrame:
+    """``card_summary`` from ``partial_spend`` per year, month and card."""
     joined = with_card(parts, cards, "card_type", "card_brand")
     out = (joined.groupBy("year", "month", "card_type", "card_brand")
            .agg(merged_count().alias("transactions"), merged_total().alias("total_spent"),
@@ -119,7 +135,11 @@ def yoy_growth(transactions: DataFrame) -> DataFrame:
     A NULL year sorts first and serves as the base of the first real year; a
     zero base gives NULL growth.
     """
-    yearly = yearly_spend(transactions)
+    return yoy_growth_of(yearly_spend(transactions))
+
+
+def yoy_growth_of(yearly: DataFrame) -> DataFrame:
+    """``yoy_growth`` from ``yearly_spend``."""
     w = Window.orderBy(F.col("year").asc_nulls_first())
     out = (yearly.withColumn("prev_year_spent", F.lag("total_spent").over(w))
            .withColumn("growth", growth_ratio("total_spent", "prev_year_spent")))
@@ -131,8 +151,16 @@ def client_recency(transactions: DataFrame, as_of: dt.date | str | None = None)
 
     ``as_of`` defaults to today.
     """
-    out = (transactions.groupBy("client_id")
-           .agg(tx_count().alias("transactions"), F.max("date").alias("last_date"))
+    return _client_recency(transactions, tx_count(), F.max("date"), as_of)
+
+
+def client_recency_of(parts: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """``client_recency`` from ``partial_spend`` per client, or per client and more keys."""
+    return _client_recency(parts, merged_count(), F.max("_last"), as_of)
+
+
+def _client_recency(rows: DataFrame, count: Column, last_date: Column, as_of: dt.date | str | None) -> DataFrame:
+    out = (rows.groupBy("client_id").agg(count.alias("transactions"), last_date.alias("last_date"))
            .withColumn("recency_days", days_since("last_date", as_of)))
     return labelled(out, CLIENT_RECENCY_LABELS)
 

@@ -11,18 +11,22 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendwise import schemas
 from spendwise.functions.calendar import calendar_date
 from spendwise.operators import cleaning
 from spendwise.settings import join_path
 from spendwise.sources import storage, versions
+from spendwise.sources.commits import record, recorded
 from spendwise.sources.versions import read_current_transactions
 
 PROGRESS_LOG = "_progress"
-PROGRESS = "batch_day date, open boolean"
+PROGRESS = "first_day date, last_day date, batch string, open boolean"
+#: Rows that a catch-up loads before it records its progress.
+STEP_ROWS = 200_000_000
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -80,63 +84,78 @@ def compact_transactions(spark: SparkSession, clean_dir: str,
 
 # --- incremental loading --------------------------------------------------
 
-def first_open_day(spark: SparkSession, table_path: str) -> dt.date | None:
+def first_open_day(log: list[Row]) -> dt.date | None:
     """The first day of receipt that may still have rows to load; None before any load."""
-    try:
-        row = (spark.read.schema(PROGRESS).json(join_path(table_path, PROGRESS_LOG))
-               .groupBy("batch_day").agg(F.bool_and("open").alias("open"))
-               .orderBy(F.col("batch_day").desc()).first())
-    except Exception as err:  # no progress log yet: nothing loaded
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return None
-    return row and (row["batch_day"] if row["open"] else row["batch_day"] + dt.timedelta(days=1))
-
-
-def batch_days(purchases: DataFrame, since: dt.date | None) -> list[dt.date]:
-    """The calendar days of ``received_at`` from ``since`` on, ascending (one small row per day)."""
-    days = purchases.select(calendar_date("received_at").alias("d")).distinct()
+    return log and (log[-1]["last_day"] + dt.timedelta(days=0 if log[-1]["open"] else 1)) or None
+
+
+def batch_days(purchases: DataFrame, since: dt.date | None) -> dict[dt.date, int]:
+    """Rows by calendar day of ``received_at`` from ``since`` on, ascending (one small row per day)."""
+    days = purchases.groupBy(calendar_date("received_at").alias("day")).count()
     if since is not None:
-        days = days.where(F.col("d") >= F.lit(since))
-    return [r["d"] for r in days.orderBy("d").collect()]
+        days = days.where(F.col("day") >= F.lit(since))
+    return {r["day"]: r["count"] for r in days.orderBy("day").collect()}
+
 
+def load_steps(days: dict[dt.date, int], step_rows: int) -> list[list[dt.date]]:
+    """Consecutive days in steps of up to ``step_rows`` rows; the latest day is a step of its own."""
+    steps: list[list[dt.date]] = []
+    rows = 0
+    for day in list(days)[:-1]:
+        rows += days[day]
+        if not steps or rows > step_rows:
+            steps.append([])
+            rows = days[day]
+        steps[-1].append(day)
+    return steps + [[day] for day in list(days)[-1:]]
 
-def load_days(purchases: DataFrame, mcc_codes: DataFrame, table_path: str,
-              first: dt.date, last: dt.date) -> None:
-    """Write the purchases received from ``first`` to ``last`` as the batch named ``first``.
 
-    The table is laid out by purchase year and month, and below that by batch.
-    Writing a batch again replaces it (dynamic partition overwrite), and no other
-    batch is touched.
+def load_days(purchases: DataFrame, mcc_codes: DataFrame, table_path: str, first: dt.date, last: dt.date) -> str:
+    """Write the purchases received from ``first`` to ``last`` as a new batch and return its name.
+
+    The table is laid out by purchase year and month, and below that by batch, so no
+    folder of an earlier batch is touched. Readers see a batch once it is recorded.
     """
+    batch = f"{first.isoformat()}-{uuid.uuid4().hex}"
     rows = purchases.where(calendar_date("received_at").between(F.lit(first), F.lit(last)))
-    cleaned = cleaning.clean_transactions(rows, mcc_codes).withColumn("batch", F.lit(first.isoformat()))
-    (cleaned.hint("rebalance", "year", "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    (cleaning.clean_transactions(rows, mcc_codes).withColumn("batch", F.lit(batch))
+     .hint("rebalance", "year", "month").write.mode("append")
      .partitionBy("year", "month", "batch").parquet(table_path))
+    return batch
+
+
+def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
+    """The incrementally loaded table: all recorded batches, the last one of each first day."""
+    log = recorded(spark, join_path(table_path, PROGRESS_LOG), PROGRESS)
+    batches = {r["first_day"]: r["batch"] for r in log}
+    if not batches:
+        return spark.createDataFrame([], schemas.TRANSACTIONS)
+    schema = T.StructType([*schemas.TRANSACTIONS, T.StructField("batch", T.StringType())])
+    rows = spark.read.schema(schema).parquet(table_path)
+    return rows.where(F.col("batch").isin(list(batches.values()))).select(*schemas.names(schemas.TRANSACTIONS))
 
 
 def incremental_clean_load(spark: SparkSession, purchases: DataFrame, mcc_codes: DataFrame,
-                           table_path: str, stop_after_days: int | None = None) -> DataFrame:
+                           table_path: str, stop_after_days: int | None = None,
+                           step_rows: int = STEP_ROWS) -> DataFrame:
     """Load newly received purchases into the year/month clean table.
 
-    Batches are the days of receipt. All days before the latest one are closed:
-    a run writes those that are due together and records each of them. The
-    latest day may still receive rows, so it is a batch of its own, recorded as
-    open, and every run loads it again until a later day has come.
-
-    A batch is named by its first day. After a stop, the next run starts with the
-    same first day and replaces whatever the stopped one wrote.
-    ``stop_after_days`` ends a run early, as an operator's pause would.
+    All days of receipt before the latest one are closed. Those that are due are loaded in
+    steps of whole days, each recorded when it is complete, so a stop loses one step at most.
+    The latest day may still receive rows: it is recorded as open, and every run loads it
+    again until a later day has come. What a stopped run wrote without recording it is never
+    read. ``stop_after_days`` ends a run early, as an operator's pause would.
     """
-    due = batch_days(purchases, first_open_day(spark, table_path))
-    latest = due[-1:]
-    for days in (due[:-1][:stop_after_days], latest):
-        if days and (stop_after_days is None or len(due) <= stop_after_days or days != latest):
-            load_days(purchases, mcc_codes, table_path, days[0], days[-1])
-            (spark.createDataFrame([(day, days == latest) for day in days], PROGRESS).coalesce(1)
-             .write.mode("append").json(join_path(table_path, PROGRESS_LOG)))
-    return storage.read_partitioned_or_empty(spark, table_path, schemas.TRANSACTIONS)
-
-
-__all__ = ["compact_transactions", "incremental_clean_load", "read_current_transactions"]
+    log_path = join_path(table_path, PROGRESS_LOG)
+    due = batch_days(purchases, first_open_day(recorded(spark, log_path, PROGRESS)))
+    latest = max(due, default=None)
+    wanted = set(list(due)[:stop_after_days])
+    for step in load_steps(due, step_rows):
+        days = [day for day in step if day in wanted]
+        if days:
+            batch = load_days(purchases, mcc_codes, table_path, days[0], days[-1])
+            record(spark, log_path, PROGRESS, days[0], days[-1], batch, days[-1] == latest)
+    return read_loaded(spark, table_path)
+
+
+__all__ = ["compact_transactions", "incremental_clean_load", "read_current_transactions", "read_loaded"]

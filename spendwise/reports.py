@@ -19,7 +19,7 @@ from spendwise.operators import (
     sequences, sketches, spend, trend,
 )
 from spendwise import schemas
-from spendwise.plans import jobs, maintenance
+from spendwise.plans import jobs, maintenance, mart_refresh
 from spendwise.plans import landing as landing_job
 from spendwise.settings import join_path, new_run_dir
 from spendwise.sources import landing as landing_source
@@ -28,6 +28,8 @@ from spendwise import functions as fn
 
 # Default as-of date of recency-style reports: the day after the bundled history ends.
 DEFAULT_AS_OF = dt.date(2020, 1, 1)
+# Up to when the purchases of the first of two mart refreshes were received: the last month comes later.
+DEFAULT_LOADED_UNTIL = dt.datetime(2019, 12, 1)
 # Analysis period used by the period reports: 2016 and the two years after it.
 DEFAULT_START_YEAR = 2016
 DEFAULT_NO_OF_YEARS = 2
@@ -458,6 +460,15 @@ def build_marts_for_period(spark: SparkSession, data_dir: str,
                                        start_year, no_of_years, as_of)
 
 
+def refresh_marts_incrementally(spark: SparkSession, data_dir: str, loaded_until=DEFAULT_LOADED_UNTIL,
+                                as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Marts of the purchases received before ``loaded_until``, brought up to date with all later ones."""
+    inputs = (tables.card_purchases(spark, data_dir), mcc_codes(spark, data_dir), users(spark, data_dir),
+              cards(spark, data_dir), join_path(new_run_dir(spark, "refresh_marts"), "marts"))
+    mart_refresh.refresh_marts(spark, *inputs, until=loaded_until, as_of=as_of)
+    return mart_refresh.refresh_marts(spark, *inputs, as_of=as_of)
+
+
 def full_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Clean layer then marts, with one run date; one row per written table."""
     out = new_run_dir(spark, "full_refresh")

@@ -73,9 +73,10 @@ def publish_base(spark: SparkSession, clean_dir: str) -> None:
         publish(spark, clean_dir, base)
 
 
-def in_partitions(partitions: list[tuple[int | None, int | None]]) -> Column:
+def in_partitions(partitions: list[tuple[int | None, int | None]],
+                  year: str = "year", month: str = "month") -> Column:
     """Whether a row lies in one of the partitions; Spark prunes folders by it."""
-    one = [F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m))
+    one = [F.col(year).eqNullSafe(F.lit(y)) & F.col(month).eqNullSafe(F.lit(m))
            for y, m in partitions]
     return reduce(lambda a, b: a | b, one, F.lit(False))
 

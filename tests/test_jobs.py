@@ -12,7 +12,7 @@ from rawdata import GOLDEN, T, document, land, purchase
 from spendwise import reports, schemas
 from spendwise.operators import cleaning, marts
 from spendwise.plans import jobs, maintenance
-from spendwise.sources import category_document, storage, tables, versions
+from spendwise.sources import category_document, commits, storage, tables, versions
 
 AS_OF = dt.date(2020, 1, 1)
 
@@ -193,18 +193,32 @@ def test_incremental_load_restarts_without_loss(spark, workdir):
     raw = land(spark, os.path.join(workdir, "raw"), **{**GOLDEN, "card_purchases": _late_rows()})
     purchases, codes = tables.card_purchases(spark, raw), reports.mcc_codes(spark, raw)
     want = cleaning.clean_transactions(purchases, codes)
-    days = maintenance.batch_days(purchases, None)
+    days = list(maintenance.batch_days(purchases, None))
     for stop in range(len(days) + 1):
         table = os.path.join(workdir, f"tx{stop}")
         maintenance.incremental_clean_load(spark, purchases, codes, table, stop_after_days=stop)
-        due = maintenance.batch_days(purchases, maintenance.first_open_day(spark, table))
+        log = commits.recorded(spark, os.path.join(table, "_progress"), maintenance.PROGRESS)
+        due = list(maintenance.batch_days(purchases, maintenance.first_open_day(log)))
         assert due == (days[stop:] or days[-1:])
         # A run that stops between its write and its progress record leaves a batch behind.
-        maintenance.load_days(purchases, codes, table, due[0], due[0])
+        maintenance.load_days(purchases, codes, table, due[0], due[-1])
+        if stop % 2:
+            maintenance.incremental_clean_load(spark, purchases, codes, table, stop_after_days=1)
         assert same_rows(maintenance.incremental_clean_load(spark, purchases, codes, table), want)
         assert same_rows(maintenance.incremental_clean_load(spark, purchases, codes, table), want)
 
 
+def test_a_long_catch_up_is_recorded_in_steps(spark, workdir):
+    raw = land(spark, os.path.join(workdir, "raw"), **{**GOLDEN, "card_purchases": _late_rows()})
+    purchases, codes = tables.card_purchases(spark, raw), reports.mcc_codes(spark, raw)
+    table = os.path.join(workdir, "tx")
+    maintenance.incremental_clean_load(spark, purchases, codes, table, step_rows=3)
+    log = commits.recorded(spark, os.path.join(table, "_progress"), maintenance.PROGRESS)
+    assert len(log) == 4 and [r.open for r in log] == [False, False, False, True]
+    assert all(a.last_day < b.first_day for a, b in zip(log, log[1:]))
+    assert same_rows(maintenance.read_loaded(spark, table), cleaning.clean_transactions(purchases, codes))
+
+
 def test_incremental_load_takes_rows_that_land_later_the_same_day(spark, workdir):
     first = purchase(1, T(2019, 1, 30), 1, 10, "$1.00", received_at=T(2019, 1, 31, 9))
     evening = purchase(2, T(2019, 1, 31), 1, 10, "$2.00", received_at=T(2019, 1, 31, 20))
