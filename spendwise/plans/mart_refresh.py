@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwise.operators import cleaning, marts
-from spendwise.operators.measures import merged_total, partial_spend
+from spendwise.operators.measures import TOTAL_TYPE, merged_total, partial_spend
 from spendwise.settings import join_path
 from spendwise.sources import storage, versions
 from spendwise.sources.commits import record, recorded
@@ -57,17 +57,20 @@ def _read_partials(spark: SparkSession, parts: list[str], name: str) -> DataFram
 
 
 def _added_up(partials: DataFrame, name: str) -> DataFrame:
-    """One row per key from the partial results of several refreshes."""
+    """One row per key of ``name`` from partial results by the same or more keys."""
     return partials.groupBy(*PARTIALS[name]).agg(
         F.sum("_count").alias("_count"), merged_total().alias("_sum"), F.sum("_amounts").alias("_amounts"),
         F.min("_first").alias("_first"), F.max("_last").alias("_last"),
         F.min("_least").alias("_least"), F.max("_most").alias("_most"))
 
 
-def _write_partials(partials: dict[str, DataFrame], folder: str) -> None:
-    for name, rows in partials.items():
-        rows = rows.withColumn("_sum", F.col("_sum").cast("decimal(28,2)"))
-        storage.write_partitioned(rows, join_path(folder, name))
+def _write_partials(spark: SparkSession, by_merchant: DataFrame, by_card: DataFrame, folder: str) -> None:
+    """Store partial results below ``folder``. Those by client are added up from those by merchant."""
+    # Single months are read of this one alone, which is the largest.
+    storage.write_partitioned(by_merchant, join_path(folder, "by_merchant"))
+    storage.write_table(by_card, join_path(folder, "by_card"))
+    storage.write_table(_added_up(_read_partials(spark, [folder], "by_merchant"), "by_client"),
+                        join_path(folder, "by_client"))
 
 
 def refresh_marts(spark: SparkSession, purchases: DataFrame, mcc_codes: DataFrame, users: DataFrame,
@@ -92,21 +95,25 @@ def refresh_marts(spark: SparkSession, purchases: DataFrame, mcc_codes: DataFram
     if not log or latest is not None or log[-1]["as_of"] != as_of:
         folder = join_path(marts_dir, f"refresh-{uuid.uuid4().hex}")
         transactions = cleaning.clean_transactions(new, mcc_codes)
-        _write_partials({name: partial_spend(transactions, *keys) for name, keys in PARTIALS.items()}, folder)
+        _write_partials(spark, *(partial_spend(transactions, *PARTIALS[name]).withColumn(
+            "_sum", F.col("_sum").cast(TOTAL_TYPE)) for name in ("by_merchant", "by_card")), folder)
         parts = [*(log[-1]["parts"] if log else []), folder]
         changed = [(r["year"], r["month"]) for r in
                    _read_partials(spark, [folder], "by_client").select("year", "month").distinct().collect()]
         if len(parts) > MAX_PARTS:
             folded = join_path(folder, "added_up")
-            _write_partials({name: _added_up(_read_partials(spark, parts, name), name) for name in PARTIALS}, folded)
+            _write_partials(spark, *(_added_up(_read_partials(spark, parts, name), name)
+                                     for name in ("by_merchant", "by_card")), folded)
             parts = [folded]
         by_client = _read_partials(spark, parts, "by_client")
-        # Only the months of new purchases are read, and counted again.
-        of_merchants = marts.merchant_summary_of(
-            _read_partials(spark, parts, "by_merchant").where(versions.in_partitions(changed)))
+        by_merchant = _read_partials(spark, parts, "by_merchant")
         if before:
-            is_changed = versions.in_partitions(changed, "Year", "Month")
-            of_merchants = of_merchants.unionByName(before["merchant_summary"].where(~is_changed))
+            # Only the months of new purchases are read, and counted again.
+            other_months = before["merchant_summary"].where(~versions.in_partitions(changed, "Year", "Month"))
+            of_merchants = marts.merchant_summary_of(
+                by_merchant.where(versions.in_partitions(changed))).unionByName(other_months)
+        else:
+            of_merchants = marts.merchant_summary_of(by_merchant)
         built = {
             "client_summary": marts.client_summary_of(by_client, users),
             "merchant_summary": of_merchants,
