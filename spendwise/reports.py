@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwise.operators import (
-    affinity, cleaning, graph, marts, merchants, quality, ranking, reconcile, scoring, segments,
-    sequences, sketches, spend, trend,
+    affinity, cleaning, graph, marts, merchants, quality, ranking, reconcile, refunds, scoring,
+    segments, sequences, sketches, spend, travel, trend,
 )
 from spendwise import schemas
 from spendwise.plans import jobs, maintenance, mart_refresh
@@ -234,6 +234,25 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrival_report(tables.card_purchases(spark, data_dir))
 
 
+# --- archived and live purchases together ---------------------------------
+
+def all_latest_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest received version of each purchase id over the archived and the live purchases."""
+    return quality.dedup_transactions(
+        tables.card_purchases(spark, data_dir).unionByName(tables.live_purchases(spark, data_dir)))
+
+
+def refund_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refund with the purchase it reverses."""
+    return refunds.refund_origins(all_latest_purchases(spark, data_dir))
+
+
+def card_travel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards used in person at two places too far apart for the time between."""
+    return travel.card_travel_alerts(all_latest_purchases(spark, data_dir),
+                                     tables.merchant_locations(spark, data_dir))
+
+
 # --- spend analytics ------------------------------------------------------
 
 def client_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,12 @@ PAYMENT_CARDS = T.StructType([
     T.StructField("acct_open_date", T.StringType()),
 ])
 
+MERCHANT_LOCATIONS = T.StructType([
+    T.StructField("merchant_id", T.LongType()),
+    T.StructField("latitude", T.FloatType()),
+    T.StructField("longitude", T.FloatType()),
+])
+
 MCC_CODE_DOCUMENTS = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("body", T.StringType()),
@@ -66,6 +72,8 @@ LANDING_LINES = T.StructType([
 ])
 
 RAW_TABLES = {
+    "live_purchases": CARD_PURCHASES,
+    "merchant_locations": MERCHANT_LOCATIONS,
     "card_purchases": CARD_PURCHASES,
     "cardholders": CARDHOLDERS,
     "payment_cards": PAYMENT_CARDS,

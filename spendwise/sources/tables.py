@@ -35,6 +35,16 @@ def card_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "card_purchases")
 
 
+def live_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw purchase records of closely watched cards, which continue ``card_purchases``."""
+    return read_raw(spark, data_dir, "live_purchases")
+
+
+def merchant_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where merchants have their place of business."""
+    return read_raw(spark, data_dir, "merchant_locations")
+
+
 def cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw client records."""
     return read_raw(spark, data_dir, "cardholders")

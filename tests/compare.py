@@ -9,7 +9,7 @@ import math
 import duckdb
 
 RAW_TABLES = ["card_purchases", "cardholders", "payment_cards", "mcc_code_documents",
-              "landing_lines"]
+              "landing_lines", "live_purchases", "merchant_locations"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -8,7 +8,7 @@ from compare import compare, duck_rows, spark_rows
 from spendwise import reports
 from spendwise.plans import jobs, mart_refresh
 from spendwise.operators import (
-    affinity, cleaning, marts, quality, ranking, reconcile, sequences, spend, trend,
+    affinity, cleaning, marts, quality, ranking, reconcile, refunds, sequences, spend, travel, trend,
 )
 
 CASES = {
@@ -39,6 +39,8 @@ CASES = {
     "pre_open_card_purchases": (reports.pre_open_card_purchases,
                                 quality.PRE_OPEN_CARD_PURCHASES_SQL),
     "late_arrival_report": (reports.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL),
+    "refund_origins": (reports.refund_origins, refunds.REFUND_ORIGINS_SQL),
+    "card_travel_alerts": (reports.card_travel_alerts, travel.CARD_TRAVEL_ALERTS_SQL),
     "client_monthly_spend": (reports.client_monthly_spend, spend.CLIENT_MONTHLY_SPEND_SQL),
     "top_merchants_by_month": (reports.top_merchants_by_month, spend.TOP_MERCHANTS_BY_MONTH_SQL),
     "top_industries_by_state": (reports.top_industries_by_state,
