@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from spendwise.functions.calendar import epoch_micros
 from spendwise.functions.money import parse_amount, parse_amount_sql
 from spendwise.operators.quality import DEDUP_TRANSACTIONS_SQL
+from spendwise.settings import ensure_checkpoint_dir
 
 MICROS_PER_DAY = 86_400 * 1_000_000
 BLOCK_DAYS = 60
@@ -65,7 +66,8 @@ def refund_origins(latest: DataFrame) -> DataFrame:
     ``latest`` has one raw row per purchase id. A refund is a row with a negative amount. Among
     purchases at the same time the greatest id is taken, and refunds may share an origin.
     """
-    rows = latest.select("id", "card_id", "merchant_id", "date", parse_amount("amount").alias("amount"))
+    ensure_checkpoint_dir(latest.sparkSession)
+    rows = latest.select("id", "card_id", "merchant_id", "date", parse_amount("amount").alias("amount")).checkpoint()
     refunds = rows.where("amount < 0")
     usable = rows.where("card_id IS NOT NULL AND merchant_id IS NOT NULL AND date IS NOT NULL AND amount != 0")
     at = epoch_micros("date")
@@ -75,7 +77,7 @@ def refund_origins(latest: DataFrame) -> DataFrame:
         F.when(F.col("amount") > 0, F.col("id")).alias("item"),
         F.abs(F.col("amount") * 100).cast("bigint").alias("cents"))
     purchases, asking = events.where("refund IS NULL"), events.where("refund IS NOT NULL")
-    in_own_block = latest_sufficient(events, KEYS)
+    in_own_block = latest_sufficient(events, KEYS).checkpoint()
 
     open_refunds = asking.join(in_own_block.where("found IS NULL"), "refund").select(*events.columns)
     largest = purchases.groupBy(*KEYS).agg(F.max("cents").alias("cents"))
