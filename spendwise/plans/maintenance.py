@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from spendwise import schemas
 from spendwise.functions.calendar import calendar_date
 from spendwise.operators import cleaning
-from spendwise.settings import join_path
+from spendwise.settings import ensure_checkpoint_dir, join_path
 from spendwise.sources import storage, versions
 from spendwise.sources.commits import record, recorded
 from spendwise.sources.versions import read_current_transactions
@@ -42,11 +43,9 @@ def partition_file_stats(rows: DataFrame) -> DataFrame:
 
 def _stats(spark: SparkSession, parts: list[versions.Part]) -> dict:
     """File statistics by partition, one small row for each."""
-    found = {}
-    for part in parts:
-        stats = partition_file_stats(versions.read_parts(spark, [part]))
-        found |= {(r["year"], r["month"]): r for r in stats.collect()}
-    return found
+    stats = reduce(DataFrame.unionByName, [partition_file_stats(versions.read_parts(spark, [part])) for part in parts])
+    totals = stats.groupBy("year", "month").agg(*(F.sum(c).alias(c) for c in ("rows", "files", "bytes")))
+    return {(r["year"], r["month"]): r for r in totals.collect()}
 
 
 def compact_transactions(spark: SparkSession, clean_dir: str,
@@ -82,6 +81,54 @@ def compact_transactions(spark: SparkSession, clean_dir: str,
         "year int, month int, rows_before bigint, rows_after bigint, files_after bigint")
 
 
+# --- retention ------------------------------------------------------------
+
+def purge_inactive_clients(spark: SparkSession, clean_dir: str, cutoff: dt.date) -> DataFrame:
+    """Delete clients without purchases since ``cutoff``, with their cards and purchases, from the clean tables.
+
+    Clients are those of the client table. Purchases without a date don't keep a client, and rows
+    of unknown clients stay. The purchases that are left become the table's new version first. Then
+    every folder that held earlier ones is overwritten, so that no file keeps deleted data. A
+    stopped run is completed by the next one. Returns the rows of each table before and after.
+    """
+    ensure_checkpoint_dir(spark)
+    paths = {name: join_path(clean_dir, name) for name in ("users_data", "card_data")}
+    transactions = read_current_transactions(spark, clean_dir)
+    users = storage.read_table(spark, paths["users_data"], schemas.USERS_DATA)
+    cards = storage.read_table(spark, paths["card_data"], schemas.CARD_DATA)
+    active = transactions.where(F.col("date") >= F.lit(cutoff)).select(F.col("client_id").alias("id"))
+    inactive = users.select("id").distinct().join(active, "id", "left_anti").checkpoint()
+
+    before = {name: df.count() for name, df in
+              (("transactions", transactions), ("users_data", users), ("card_data", cards))}
+    of_client = inactive.withColumnRenamed("id", "client_id")
+    old = {versions.base_path(clean_dir), *versions.published_paths(spark, clean_dir)}
+    target = join_path(versions.versions_dir(clean_dir), f"v-{uuid.uuid4().hex}")
+    storage.write_partitioned(transactions.join(of_client, "client_id", "left_anti"), target)
+    versions.publish(spark, clean_dir, [versions.Part(target)])
+    kept = {"users_data": users.join(inactive, "id", "left_anti").select(*users.columns).checkpoint(),
+            "card_data": cards.join(of_client, "client_id", "left_anti").select(*cards.columns).checkpoint()}
+    for name, rows in kept.items():
+        storage.write_table(rows, paths[name])
+    for path in old:
+        storage.write_partitioned(spark.createDataFrame([], schemas.TRANSACTIONS), path)
+    after = {"transactions": read_current_transactions(spark, clean_dir).count(),
+             **{name: storage.read_table(spark, path).count() for name, path in paths.items()}}
+    return spark.createDataFrame([(name, n, n - after[name], after[name]) for name, n in before.items()],
+                                 "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
+
+
+PURGE_INACTIVE_CLIENTS_SQL = cleaning.with_clean("""
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (WHERE inactive) AS rows_removed,
+       count(*) FILTER (WHERE NOT inactive) AS rows_after
+FROM (SELECT 'transactions' AS table_name, coalesce(client_id IN (FROM gone), false) AS inactive FROM tx
+      UNION ALL SELECT 'users_data', id IN (FROM gone) FROM users
+      UNION ALL SELECT 'card_data', coalesce(client_id IN (FROM gone), false) FROM cards)
+GROUP BY table_name
+""", gone="""SELECT id FROM users WHERE id NOT IN
+  (SELECT client_id FROM tx WHERE date >= DATE '2019-01-01' AND client_id IS NOT NULL)""")
+
+
 # --- incremental loading --------------------------------------------------
 
 def first_open_day(log: list[Row]) -> dt.date | None:
@@ -158,4 +205,4 @@ def incremental_clean_load(spark: SparkSession, purchases: DataFrame, mcc_codes:
     return read_loaded(spark, table_path)
 
 
-__all__ = ["compact_transactions", "incremental_clean_load", "read_current_transactions", "read_loaded"]
+__all__ = ["compact_transactions", "incremental_clean_load", "purge_inactive_clients", "read_current_transactions", "read_loaded"]

@@ -23,13 +23,15 @@ from spendwise.plans import jobs, maintenance, mart_refresh
 from spendwise.plans import landing as landing_job
 from spendwise.settings import join_path, new_run_dir
 from spendwise.sources import landing as landing_source
-from spendwise.sources import category_document, storage, tables
+from spendwise.sources import category_document, storage, tables, versions
 from spendwise import functions as fn
 
 # Default as-of date of recency-style reports: the day after the bundled history ends.
 DEFAULT_AS_OF = dt.date(2020, 1, 1)
 # Up to when the purchases of the first of two mart refreshes were received: the last month comes later.
 DEFAULT_LOADED_UNTIL = dt.datetime(2019, 12, 1)
+# Clients without purchases since then are deleted.
+DEFAULT_CUTOFF = dt.date(2019, 1, 1)
 # Analysis period used by the period reports: 2016 and the two years after it.
 DEFAULT_START_YEAR = 2016
 DEFAULT_NO_OF_YEARS = 2
@@ -511,6 +513,21 @@ def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
         join_path(out, "transactions"))
 
 
+def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean transactions, then add the records of all landed files to them."""
+    clean = join_path(new_run_dir(spark, "ingest_landing_files"), "clean")
+    codes = mcc_codes(spark, data_dir)
+    storage.write_partitioned(transactions(spark, data_dir), versions.base_path(clean))
+    return landing_job.ingest_landing_files(spark, tables.landing_lines(spark, data_dir), codes, clean)
+
+
+def purge_inactive_clients(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Build the clean layer, then delete clients without purchases since ``cutoff``."""
+    clean = join_path(new_run_dir(spark, "purge_inactive_clients"), "clean")
+    jobs.build_clean_layer(spark, data_dir, clean)
+    return maintenance.purge_inactive_clients(spark, clean, cutoff)
+
+
 def merchant_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the merchant dimension, replacing what was there, and read it back."""
     path = join_path(new_run_dir(spark, "merchant_directory"), "merchants")

@@ -59,6 +59,19 @@ def current_version(spark: SparkSession, clean_dir: str) -> tuple[int, list[Part
              else [(x["year"], x["month"]) for x in p["partitions"]]) for p in row["parts"]]
 
 
+def published_paths(spark: SparkSession, clean_dir: str) -> set[str]:
+    """Every folder but the base one that versions have named since the table was last rebuilt."""
+    if not current_version(spark, clean_dir)[0]:
+        return set()
+    log = spark.read.schema(VERSION_LOG).json(_log_path(clean_dir)).orderBy(F.desc("version")).collect()
+    found: set[str] = set()
+    for row in log:
+        if [tuple(p) for p in row["parts"]] == [tuple(Part(base_path(clean_dir)))]:
+            break
+        found |= {p["path"] for p in row["parts"]}
+    return found - {base_path(clean_dir)}
+
+
 def publish(spark: SparkSession, clean_dir: str, parts: list[Part]) -> None:
     """Make ``parts`` the current version. Numbers, not clocks, order the versions."""
     version = current_version(spark, clean_dir)[0] + 1

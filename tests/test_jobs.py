@@ -181,6 +181,22 @@ def test_refresh_after_compaction_is_what_readers_see(spark, small_dir, workdir)
     assert same_rows(jobs.read_clean_layer(spark, clean)["transactions"], want)
 
 
+def test_purge_leaves_no_deleted_data_in_any_file(spark, workdir):
+    raw = land(spark, os.path.join(workdir, "raw"), **GOLDEN)
+    clean = os.path.join(workdir, "clean")
+    jobs.build_clean_layer(spark, raw, clean)
+    _scatter(spark, clean)
+    maintenance.compact_transactions(spark, clean)
+    cutoff = dt.date(2020, 2, 15)  # clients 1 and 2 bought later, client 99 is unknown
+    counts = {r[0]: tuple(r)[1:] for r in maintenance.purge_inactive_clients(spark, clean, cutoff).collect()}
+    assert counts == {"transactions": (7, 1, 6), "users_data": (3, 1, 2), "card_data": (3, 1, 2)}
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    assert files.schema(schemas.TRANSACTIONS).parquet(clean).where("client_id = 3").count() == 0
+    assert sorted(r.id for r in versions.read_current_transactions(spark, clean).collect()) == [1, 2, 3, 4, 6, 7]
+    again = maintenance.purge_inactive_clients(spark, clean, cutoff).collect()
+    assert {r.rows_removed for r in again} == {0} and {r.rows_after for r in again} == {6, 2}
+
+
 def _late_rows():
     rows = [p for p in GOLDEN["card_purchases"]]
     rows.append(purchase(8, T(2019, 1, 7), 1, 10, "$5.00", received_at=T(2023, 12, 31, 23)))

@@ -9,13 +9,15 @@ import csv
 import datetime as dt
 import os
 import re
+from decimal import Decimal
 
 import pytest
-from rawdata import land
+from rawdata import document, land, purchase
 
 from spendwise import reports
 from spendwise.plans import landing as landing_job
-from spendwise.sources import tables
+from spendwise.plans import maintenance
+from spendwise.sources import storage, tables, versions
 
 HEADER = "id,date,client_id,card_id,amount,use_chip,merchant_id,merchant_city,merchant_state,zip,mcc"
 F1 = "landing/transactions/2019-01-02/tx_1.csv"
@@ -151,3 +153,52 @@ def test_whole_tables_match_python_reading(spark, request, folder, workdir):
     assert {(r[0], r[1]): r[3] for r in out.collect()} == reasons
     loaded = spark.read.parquet(os.path.join(workdir, "loaded"))
     assert loaded.count() + out.count() == len(records)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_ingested_files_match_python_reading(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    lines = [tuple(r) for r in tables.landing_lines(spark, data_dir).collect()]
+    records, reasons = _python_reading(lines)
+    found = {r["file_name"]: r for r in reports.ingest_landing_files(spark, data_dir).collect()}
+    assert found.keys() == {name for name, _, _ in lines if not name.endswith(".partial")}
+    for name, r in found.items():
+        assert r["records"] == sum(key[0] == name for key in records)
+        assert r["quarantined"] == sum(key[0] == name for key in reasons)
+        assert r["loaded"] == r["records"] - r["quarantined"] <= r["rows_added"]
+
+
+def test_no_file_is_loaded_twice(spark, workdir, monkeypatch):
+    body = '{"5411": "Grocery", "05411": "Food"}'
+    lines = [*LINES, ("landing/empty.csv", 1, HEADER)]
+    raw = land(spark, os.path.join(workdir, "raw"), landing_lines=lines, mcc_code_documents=[document(body)],
+               card_purchases=[purchase(1, dt.datetime(2019, 1, 5), 1, 10, "$100.00")])
+    clean, codes = os.path.join(workdir, "clean"), reports.mcc_codes(spark, raw)
+    storage.write_partitioned(reports.transactions(spark, raw), versions.base_path(clean))
+    job = (spark, tables.landing_lines(spark, raw), codes, clean)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    def stored():
+        return sorted(r["id"] for r in versions.read_current_transactions(spark, clean).collect())
+
+    with monkeypatch.context() as patched:
+        patched.setattr(versions, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            landing_job.ingest_landing_files(*job)
+    assert stored() == [1, 1] and landing_job.loaded_files(spark, clean).count() == 0
+    for _ in range(2):
+        found = {r["file_name"]: tuple(r)[1:] for r in landing_job.ingest_landing_files(*job).collect()}
+        assert found == {F1: (9, 2, 7, 3, Decimal("1.50")), "landing/empty.csv": (0, 0, 0, 0, None)}
+        assert stored() == [1, 1, 10, 10, 18]
+        assert landing_job.quarantined_lines(spark, clean).count() == 7
+    # The files stay loaded after compaction, and one that lands later is added.
+    maintenance.compact_transactions(spark, clean)
+    late = spark.createDataFrame([(F2[:-8], 2, LINES[-1][2])], lines_schema(spark, raw))
+    assert landing_job.ingest_landing_files(spark, job[1].union(late), codes, clean).count() == 3
+    assert stored() == [1, 1, 10, 10, 18, 19, 19]
+
+
+def lines_schema(spark, raw):
+    return tables.landing_lines(spark, raw).schema

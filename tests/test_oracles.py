@@ -6,7 +6,7 @@ import pytest
 from compare import compare, duck_rows, spark_rows
 
 from spendwise import reports
-from spendwise.plans import jobs, mart_refresh
+from spendwise.plans import jobs, maintenance, mart_refresh
 from spendwise.operators import (
     affinity, cleaning, marts, quality, ranking, reconcile, refunds, sequences, spend, travel, trend,
 )
@@ -80,6 +80,7 @@ CASES = {
     "build_marts": (reports.build_marts, jobs.BUILD_MARTS_SQL),
     "build_marts_for_period": (reports.build_marts_for_period, jobs.BUILD_MARTS_FOR_PERIOD_SQL),
     "refresh_marts_incrementally": (reports.refresh_marts_incrementally, mart_refresh.REFRESH_MARTS_SQL),
+    "purge_inactive_clients": (reports.purge_inactive_clients, maintenance.PURGE_INACTIVE_CLIENTS_SQL),
     "full_refresh": (reports.full_refresh, jobs.FULL_REFRESH_SQL),
     "mart_consistency_check": (reports.mart_consistency_check,
                                reconcile.MART_CONSISTENCY_CHECK_SQL),
