@@ -2,27 +2,37 @@
 
 Byte-pair merges never cross the white space in front of a word, so the ids of
 a text are the ids of its words, one after the other. Most words of a corpus
-repeat; a process keeps the ids of the words that it has met and asks the
-library only for new ones.
+repeat; a process keeps the ids of the words that it has met. A new word is cut as the tokenizer
+file says, and only pieces that are new too go to the library's byte-pair model. That leaves out the
+library's bookkeeping of offsets, which takes most of its time.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from functools import lru_cache
 
 import numpy as np
+import regex
 
 #: Word forms remembered by one worker process (about 200 bytes each).
 REMEMBERED_WORDS = 600_000
 #: Texts whose words are looked up together.
 TEXTS_AT_ONCE = 256
-#: Words joined into one string when the library encodes them together.
-WORDS_AT_ONCE = 200
 SPACE_RUN = re.compile(r"\s \s")
 SAFE_CUT = re.compile(r"(?<=\S) | (?=\S)")
+#: How byte-level tokenizers cut a text unless their file has a pattern of its own.
+BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_letters() -> dict[int, int]:
+    """The letters that byte-level vocabularies write bytes with: printable ones stand for themselves."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: 256 + i for i, byte in enumerate(others)}
 
 
 class WordEncoder:
@@ -39,19 +49,19 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.vocabulary_size = max(vocabulary.values()) + 1
         self.ends_words = any(token.endswith("</w>") for token in vocabulary)
-        # The byte-level alphabet writes a space as \u0120.
-        edges = [i for token, i in vocabulary.items()
-                 if (token.endswith("</w>") if self.ends_words else token.startswith("\u0120"))]
-        self.word_edge = np.zeros(self.vocabulary_size, bool)
-        self.word_edge[edges] = True
+        with open(path, encoding="utf-8") as file:
+            steps = json.load(file)["pre_tokenizer"].get("pretokenizers", [])
+        own = [step["pattern"]["Regex"] for step in steps if step["type"] == "Split"]
+        self.pieces = regex.compile(own[0] if own else BYTE_LEVEL_PIECES)
+        self.letters = byte_letters()
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added)) if added else None
-        self.marks = {x: array("I", self.tokenizer.encode(x, add_special_tokens=False).ids).tobytes()
-                      for x in ",.;:!?"}
         self.known: dict[str | bytes, bytes] = {}
+        self.known_pieces: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text, as unsigned 32-bit integers."""
@@ -61,11 +71,13 @@ class WordEncoder:
         return out
 
     def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) + len(self.known_pieces) > REMEMBERED_WORDS:
             self.known.clear()
+            self.known_pieces.clear()
         whole = {i for i, text in enumerate(texts) if self.added and self.added.search(text)}
         words = [[] if i in whole else self._words(text) for i, text in enumerate(texts)]
-        self._learn(list(set().union(*words).difference(self.known)))
+        for word in set().union(*words).difference(self.known):
+            self.known[word] = self._encode_word(word)
         out = [np.frombuffer(b"".join(map(self.known.__getitem__, row)), np.uint32)
                for row in words]
         for i in whole:
@@ -81,45 +93,25 @@ class WordEncoder:
         # Only the first word has no space in front; as bytes, it can't be taken for another.
         return [first.encode(), *rest]
 
-    def _learn(self, words: list[str | bytes]) -> None:
-        letters, marked, rest = set(), [], []
-        for word in words:
-            if type(word) is bytes:
-                rest.append(word)
-            elif word.isalpha():
-                letters.add(word)
-            elif word[-1:] in self.marks and word[:-1].lower().isalpha():
-                marked.append(word)
-            else:
-                rest.append(word)
-        # No token holds letters and a mark behind them, so such a word is two known parts. Letters
-        # that lower case turns into something else were left out above.
-        letters.update({word[:-1] for word in marked}.difference(self.known))
-        letters = list(letters)
-        for i in range(0, len(letters), WORDS_AT_ONCE):
-            self._learn_letters(letters[i:i + WORDS_AT_ONCE])
-        rest += [word for word in letters if word not in self.known]
-        before = "" if self.ends_words else " "
-        strings = [word.decode() if type(word) is bytes else before + word for word in rest]
-        for i in range(0, len(rest), 4096):
-            found = self.tokenizer.encode_batch_fast(strings[i:i + 4096], add_special_tokens=False)
-            for word, encoding in zip(rest[i:i + 4096], found):
-                self.known[word] = array("I", encoding.ids).tobytes()
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.marks[word[-1]]
-
-    def _learn_letters(self, words: list[str]) -> None:
-        """Encode words of letters in one string; one token of each marks its start or end."""
-        text = " ".join(words) if self.ends_words else f" {' '.join(words)}"
-        joined = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        ids = np.array(joined[0].ids, np.uint32)
-        edges = np.flatnonzero(self.word_edge[ids])
-        ends = edges + 1 if self.ends_words else np.append(edges[1:], len(ids))
-        if len(ends) == len(words):
-            data, start = ids.tobytes(), 0
-            for word, end in zip(words, ends.tolist()):
-                self.known[word] = data[4 * start:4 * end]
-                start = end
+    def _encode_word(self, word: str | bytes) -> bytes:
+        if self.ends_words:
+            # Of plain letters, the file's normalizer changes nothing but their case.
+            text = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+        else:
+            text = word.decode() if type(word) is bytes else " " + word
+        if word.isalpha() and text[1:].isalpha():
+            return self._encode_piece(text)
+        ids = []
+        for piece in self.pieces.findall(text):
+            found = self.known_pieces.get(piece)
+            if found is None:
+                found = self.known_pieces[piece] = self._encode_piece(piece)
+            ids.append(found)
+        return b"".join(ids)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        written = piece.encode().decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
 
 
 @lru_cache(maxsize=2)
