@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import regex
@@ -22,17 +23,18 @@ import regex
 REMEMBERED_WORDS = 600_000
 #: Texts whose words are looked up together.
 TEXTS_AT_ONCE = 256
+TOKEN_ID = attrgetter("id")
 SPACE_RUN = re.compile(r"\s \s")
 SAFE_CUT = re.compile(r"(?<=\S) | (?=\S)")
 #: How byte-level tokenizers cut a text unless their file has a pattern of its own.
 BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def byte_letters() -> dict[int, int]:
-    """The letters that byte-level vocabularies write bytes with: printable ones stand for themselves."""
+def byte_letters() -> str:
+    """The letter that byte-level vocabularies write each byte with; printable ones stand for themselves."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [byte for byte in range(256) if byte not in printable]
-    return {byte: 256 + i for i, byte in enumerate(others)}
+    others = iter(range(256, 512))
+    return "".join(chr(byte if byte in printable else next(others)) for byte in range(256))
 
 
 class WordEncoder:
@@ -44,10 +46,11 @@ class WordEncoder:
     library whole, since such tokens may take white space with them.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        self.remembered_words = remembered_words
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
@@ -71,13 +74,14 @@ class WordEncoder:
         return out
 
     def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) + len(self.known_pieces) > REMEMBERED_WORDS:
-            self.known.clear()
-            self.known_pieces.clear()
         whole = {i for i, text in enumerate(texts) if self.added and self.added.search(text)}
         words = [[] if i in whole else self._words(text) for i, text in enumerate(texts)]
-        for word in set().union(*words).difference(self.known):
-            self.known[word] = self._encode_word(word)
+        used = set().union(*words)
+        if len(self.known) + len(self.known_pieces) > self.remembered_words:
+            # Frequent words are among those of any few texts, so they stay.
+            self.known = {word: self.known[word] for word in used.intersection(self.known)}
+            self.known_pieces.clear()
+        self._learn(used.difference(self.known))
         out = [np.frombuffer(b"".join(map(self.known.__getitem__, row)), np.uint32)
                for row in words]
         for i in whole:
@@ -93,28 +97,42 @@ class WordEncoder:
         # Only the first word has no space in front; as bytes, it can't be taken for another.
         return [first.encode(), *rest]
 
+    def _learn(self, words: set[str | bytes]) -> None:
+        plain = [word for word in words if type(word) is str and word.isalpha()]
+        # Words of letters are one piece each, and are prepared all at once.
+        if self.ends_words:
+            texts = self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ")
+        else:
+            texts = [" " + word for word in plain]
+        pieces = zip(plain, texts, self._written(texts))
+        self.known.update((word, self._ids(piece)) for word, text, piece in pieces if text.strip(" ").isalpha())
+        for word in words.difference(self.known):
+            self.known[word] = self._encode_word(word)
+
     def _encode_word(self, word: str | bytes) -> bytes:
         if self.ends_words:
-            # Of plain letters, the file's normalizer changes nothing but their case.
+            # Of ASCII texts, the file's normalizer changes only case and white space, which is dropped.
             text = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
         else:
             text = word.decode() if type(word) is bytes else " " + word
-        if word.isalpha() and text[1:].isalpha():
-            return self._encode_piece(text)
         ids = []
         for piece in self.pieces.findall(text):
             found = self.known_pieces.get(piece)
             if found is None:
-                found = self.known_pieces[piece] = self._encode_piece(piece)
+                written = piece.encode().decode("latin-1").translate(self.letters)
+                found = self.known_pieces[piece] = self._ids(written)
             ids.append(found)
         return b"".join(ids)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        written = piece.encode().decode("latin-1").translate(self.letters)
-        return array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
+    def _written(self, pieces: list[str]) -> list[str]:
+        """Pieces without line breaks as the vocabulary writes them."""
+        return "\n".join(pieces).encode().decode("latin-1").translate(self.letters).split(self.letters[10])
+
+    def _ids(self, written: str) -> bytes:
+        return array("I", map(TOKEN_ID, self.model.tokenize(written))).tobytes()
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, remembered_words: int = REMEMBERED_WORDS) -> WordEncoder:
     """The encoder of a tokenizer file, one for each worker process."""
-    return WordEncoder(path)
+    return WordEncoder(path, remembered_words)
