@@ -35,8 +35,8 @@ from spendwise.llm.word_encoder import word_encoder
 
 #: Groups in which the pieces of one length are numbered.
 NUMBERING_GROUPS = 128
-#: Word forms that an encoding process remembers. It neither sorts nor shuffles texts, so there is room.
-REMEMBERED_WORDS = 1_000_000
+#: Word forms that an encoding process remembers, and how many where ids are kept and take room too.
+REMEMBERED_WORDS, REMEMBERED_BESIDE_IDS = 1_000_000, 600_000
 #: Texts encoded together.
 TEXTS_AT_ONCE = 512
 
@@ -136,7 +136,7 @@ def encode_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: i
     names = [x.split()[0] for x in columns.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer, REMEMBERED_WORDS)
+        encoder = word_encoder(tokenizer, REMEMBERED_BESIDE_IDS if keep_ids else REMEMBERED_WORDS)
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 some, out = batch.slice(i, TEXTS_AT_ONCE).to_pydict(), []
