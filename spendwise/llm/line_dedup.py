@@ -1,15 +1,20 @@
 """Dropping lines that many documents share, with an index that grows batch by batch.
 
 The index keeps one entry per line key: how many documents hold it and the
-largest id among them. Every batch of documents adds a run of entries sorted
-by key hash. Once a level has ``fanout`` runs they are merged into one run of
-the next level, so the number of runs grows with the logarithm of the number
-of batches. Before a batch is added, its entries are anti-joined with the runs:
-what a run already says about a line that is common enough isn't written again.
+largest id among them. Every batch of documents adds a run of entries, stored in
+buckets and sorted by key hash. Once a level has ``fanout`` runs they are merged into
+one run of the next level, so the number of runs grows with the logarithm of the number
+of batches. Before a batch is added, its entries are anti-joined with one run after the
+other: what a run already says about a line that is common enough isn't written again.
+Runs are cut alike, so Spark merge-joins a batch with them bucket by bucket and never
+shuffles a run for it.
+
+The few lines that make up a large part of a corpus are looked up in every task, so that
+no task gets all copies of one.
 
 Keys are held as 128 bits of hash. A line's key is the line without ASCII white
 space at both ends and with A-Z in lower case; shorter keys than
-``min_chars`` never count.
+``min_chars`` never count. Texts of any length are read whole.
 
 NULL and empty texts are one empty line. Rows with the same ``doc_id`` are one
 document, and rows without an id are one document below all others. Extra
@@ -18,17 +23,21 @@ columns are kept where whole rows are returned and ignored elsewhere.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwise.llm.inputs import read_corpus_table
+from spendwise.llm.inputs import read_corpus_table, stored
 from spendwise.settings import new_run_dir
 
 ASCII_SPACE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RUN = "h1 bigint, h2 bigint, n_docs bigint, last_doc bigint"
+#: Lines with more than this share of all repeated ones are common; there are at most as many as
+#: such shares fit into a whole.
+COMMON_SHARE = 0.001
 #: Batches that a whole corpus is indexed in, by descending document id.
 BATCHES = 4
 
@@ -61,27 +70,30 @@ def _keyed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
 
 @dataclass
 class LineIndex:
-    """Levelled runs of line entries below ``folder``; ``runs`` lists (level, path) of live ones."""
+    """Levelled runs of line entries below ``folder``; ``runs`` lists (level, path, entries) of live ones."""
 
     spark: SparkSession
     folder: str
     min_docs: int = 3
     min_chars: int = 20
     fanout: int = 3
-    runs: list[tuple[int, str]] = field(default_factory=list)
+    runs: list[tuple[int, str, DataFrame]] = field(default_factory=list)
     written: int = 0
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(RUN).parquet(*paths)
-
     def _write(self, entries: DataFrame, level: int) -> None:
-        path = f"{self.folder}/level-{level}-run-{self.written}"
-        entries.repartition("h1").sortWithinPartitions("h1", "h2").write.parquet(path)
-        self.runs.append((level, path))
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        table, path = f"line_run_{uuid.uuid4().hex}", f"{self.folder}/level-{level}-run-{self.written}"
+        (entries.repartition(buckets, "h1", "h2").write.format("parquet")
+         .bucketBy(buckets, "h1", "h2").sortBy("h1", "h2")
+         .option("path", path).saveAsTable(table))
+        self.runs.append((level, path, self.spark.table(table)))
+        # Only writing as a table keeps the buckets known. The name isn't needed any more; the files stay.
+        self.spark.sql(f"DROP TABLE {table}")
         self.written += 1
 
     def _merged(self, paths: list[str]) -> DataFrame:
-        return (self._read(paths).groupBy("h1", "h2")
+        # Read as plain files: Spark 4.1 leaves equal keys apart in a union of bucketed tables.
+        return (self.spark.read.schema(RUN).parquet(*paths).groupBy("h1", "h2")
                 .agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc")))
 
     def add(self, documents: DataFrame) -> None:
@@ -89,33 +101,44 @@ class LineIndex:
         entries = (_keyed_lines(documents, self.min_chars).select("h1", "h2", "doc").distinct()
                    .groupBy("h1", "h2")
                    .agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc").alias("last_doc")))
-        if self.runs:
-            settled = (self._read([path for _, path in self.runs])
-                       .where(F.col("n_docs") >= self.min_docs)
-                       .select("h1", "h2", F.col("last_doc").alias("settled_doc")))
+        for _, _, run in self.runs:
+            settled = run.where(F.col("n_docs") >= self.min_docs)
             entries = entries.join(
                 settled, (entries.h1 == settled.h1) & (entries.h2 == settled.h2)
-                & (entries.last_doc <= settled.settled_doc), "left_anti")
+                & (entries.last_doc <= settled.last_doc), "left_anti")
         self._write(entries, level=0)
         level = 0
-        while len(full := [path for at, path in self.runs if at == level]) >= self.fanout:
-            self.runs = [(at, path) for at, path in self.runs if at != level]
+        while len(full := [path for at, path, _ in self.runs if at == level]) >= self.fanout:
+            self.runs = [run for run in self.runs if run[0] != level]
             level += 1
             self._write(self._merged(full), level)
 
     def repeated(self) -> DataFrame:
-        """h1, h2 and last_doc of every line found in at least ``min_docs`` documents."""
+        """h1, h2, n_docs and last_doc of every line found in at least ``min_docs`` documents."""
         if not self.runs:
-            return self.spark.createDataFrame([], "h1 bigint, h2 bigint, last_doc bigint")
-        return (self._merged([path for _, path in self.runs])
-                .where(F.col("n_docs") >= self.min_docs).drop("n_docs"))
+            return self.spark.createDataFrame([], RUN)
+        return self._merged([path for _, path, _ in self.runs]).where(F.col("n_docs") >= self.min_docs)
+
+    def _last_documents(self, lines: DataFrame) -> DataFrame:
+        """``lines`` that are repeated, with the ``last_doc`` that holds each."""
+        repeated = stored(self.repeated(), "repeated_lines")
+        total = repeated.agg(F.sum("n_docs")).first()[0] or 0
+        is_common = F.col("n_docs") > COMMON_SHARE * total
+        common = repeated.where(is_common).select("h1", "h2", F.col("last_doc").alias("common_doc"))
+        rare = repeated.where(~is_common).select("h1", "h2", "last_doc")
+        # Common lines need no second look-up. Other hashes spread them over all tasks of that join.
+        found = lines.join(F.broadcast(common), ["h1", "h2"], "left").withColumn(
+            "h1", F.when(F.col("common_doc").isNull(), F.col("h1")).otherwise(F.xxhash64("doc", "position")))
+        last = F.coalesce("common_doc", "last_doc")
+        return (found.join(rare, ["h1", "h2"], "left").where(last.isNotNull())
+                .select("doc", "text_hash", "position", last.alias("last_doc")))
 
     def clean(self, documents: DataFrame) -> DataFrame:
         """``documents`` as ``row``, with the kept text, n_lines and n_dropped beside it.
 
         A repeated line stays only in the document with the largest id that holds it.
         """
-        dropped = (_keyed_lines(documents, self.min_chars).join(self.repeated(), ["h1", "h2"])
+        dropped = (self._last_documents(_keyed_lines(documents, self.min_chars))
                    .where(F.col("doc") != F.col("last_doc"))
                    .groupBy("doc", "text_hash")
                    .agg(F.collect_set("position").alias("dropped")))

@@ -3,9 +3,11 @@
 Every document gets a few base measures: words, symbols, repeated lines and
 repeated passages. Documents that pass the base limits go through a cascade of
 rules, and the first rule that rejects a document ends it, so later rules cost
-nothing for that row. Rules that reject much for little time belong in front:
-each rule is timed on a sample, and the cascade runs by rejected share per second.
-The order never changes a verdict. Everything runs as DataFrame expressions.
+nothing for that row. Rules that reject much for little work belong in front: what
+each rule rejects and costs is added up over a sample, and the cascade runs by
+rejected documents per cost. Costs come from the characters that a rule looks at, not
+from a clock, so the same documents always give the same order.
+The order never changes a verdict. Texts of any length are read whole. Everything runs as DataFrame expressions.
 
 NULL and empty texts have no words and fail the base limits. Repeated rows each
 give a row, extra columns are ignored, and an empty table gives an empty result.
@@ -13,43 +15,47 @@ give a row, extra columns are ignored, and an empty table gives an empty result.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwise.llm.inputs import read_corpus_table, stored
+from spendwise.llm.inputs import read_corpus_table
 
 ASCII_SPACE = " \t\n\x0b\f\r"
 WINDOW_WORDS = 5
-#: Documents that rules are timed on.
+#: Documents that the rules' costs and rejections are estimated on, about.
 SAMPLE_DOCUMENTS = 2000
+HASHES = 1 << 20
 
 
 class Rule(NamedTuple):
-    """A reason to reject a document, over ``text`` and the base measures."""
+    """A reason to reject a document, over ``text`` and the base measures.
+
+    ``char_cost`` is about how many nanoseconds the rule takes for a character of the text.
+    """
 
     name: str
     rejects: Column
+    char_cost: float = 0.0
 
 
 def quality_rules() -> list[Rule]:
     """The rules that training documents must pass."""
     text, words = F.col("text"), F.col("n_words")
     capitals = F.regexp_count(text, F.lit(r"\p{Lu}"))
-    letters = F.regexp_count(text, F.lit(r"\p{L}"))
+    letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
     return [
         Rule("symbols instead of words", F.col("n_symbols") * 10 > words),
         Rule("words too short or too long",
              (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 15 * words)),
-        Rule("lines that repeat", F.col("n_dup_lines") * 2 > F.size(F.split(text, "\n"))),
-        Rule("mostly capitals", capitals * 2 > F.col("word_chars")),
-        Rule("hardly any letters", letters * 2 < F.col("word_chars")),
-        Rule("shouting", F.regexp_count(text, F.lit("!")) * 5 > words),
+        Rule("lines that repeat", F.col("n_dup_lines") * 2 > F.size(F.split(text, "\n")), 3),
+        Rule("mostly capitals", capitals * 2 > F.col("word_chars"), 25),
+        Rule("hardly any letters", letters * 2 < F.col("word_chars"), 60),
+        Rule("shouting", F.regexp_count(text, F.lit("!")) * 5 > words, 25),
         Rule("one word over and over",
-             F.regexp_count(text, F.lit(r"(?<!\S)(\S+)\s+\1(?!\S)")) * 10 > words),
+             F.regexp_count(text, F.lit(r"(?<!\S)(\S+)\s+\1(?!\S)")) * 10 > words, 150),
     ]
 
 
@@ -98,20 +104,13 @@ def base_measures(documents: DataFrame) -> DataFrame:
 
 
 def cheapest_order(measured: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
-    """``rules`` by rejected share per second, both taken on ``measured``, a small stored table."""
-
-    def timed(rejects: Column) -> tuple[float, float]:
-        start = time.perf_counter()
-        share = measured.agg(F.avg(rejects.cast("int"))).first()[0]
-        return share or 0.0, time.perf_counter() - start
-
-    timed(F.lit(True))  # compiles what all of the runs share
-    fixed = timed(F.lit(True))[1]
-    gain = {}
-    for rule in rules:
-        share, seconds = timed(rule.rejects)
-        gain[rule.name] = share / max(seconds - fixed, 0.001)
-    return sorted(rules, key=lambda rule: -gain[rule.name])
+    """``rules`` by rejected documents per cost, both added up over ``measured``."""
+    rejected = [F.count_if(rule.rejects) for rule in rules]
+    n, chars, *found = measured.agg(F.count(F.lit(1)), F.sum(F.length("text")), *rejected).first()
+    cost = [n + rule.char_cost * (chars or 0) for rule in rules]
+    gain = {rule.name: count / max(spent, 1) for rule, count, spent in zip(rules, found, cost)}
+    # Of rules that reject nothing in the sample, the cheaper ones go first.
+    return sorted(rules, key=lambda rule: (-gain[rule.name], rule.char_cost, rule.name))
 
 
 def apply_rules(documents: DataFrame, rules: Sequence[Rule],
@@ -119,7 +118,8 @@ def apply_rules(documents: DataFrame, rules: Sequence[Rule],
     """Base measures of every document, base_failed, kept, and the rule that rejected it."""
     measured = base_measures(documents)
     share = min(1.0, sample / max(documents.count(), 1))
-    some = stored(base_measures(documents.sample(share, seed=0)), "rule_sample")
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(HASHES)) < share * HASHES
+    some = base_measures(documents.where(drawn))
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     verdict = F.when(base_failed, F.lit("base limits"))
     for rule in cheapest_order(some, rules):

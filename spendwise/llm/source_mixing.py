@@ -7,8 +7,8 @@ back to the level above. Each leaf is read in seeded random order, epoch after
 epoch: whole epochs first, then the longest prefix of the next one that fits.
 
 The prefix is found from token sums over ranges of the random order, so a leaf
-of any size is spread over all tasks. Tokens are estimated as a quarter of a
-text's bytes. Everything runs as DataFrame expressions.
+of any size is spread over all tasks. Tokens are estimated from a text's characters,
+alike for all alphabets. Everything runs as DataFrame expressions.
 
 NULL texts count as empty. NULL labels form a branch ``unknown``. Rows that are
 alike in id and text have one place in the order and are taken together. All
@@ -30,6 +30,13 @@ from spendwise.llm.inputs import read_corpus_table, stored
 RANGES_BITS = 12
 
 
+def estimated_tokens(text: Column) -> Column:
+    """A token for every four characters, and one for each sign of scripts that write words in one or two."""
+    signs = F.when(F.octet_length(text) > F.length(text), F.regexp_count(
+        text, F.lit(r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}]"))).otherwise(0)
+    return F.ceil((F.length(text) + 3 * signs) / 4)
+
+
 class Level(NamedTuple):
     """One level of the tree: its name, each document's branch, and the weights of branches."""
 
@@ -88,7 +95,7 @@ def mix_sources(documents: DataFrame, levels: Sequence[Level], budget_share: flo
         F.struct("*").alias("row"),
         *(F.coalesce(level.branch.cast("string"), F.lit("unknown")).alias(level.name)
           for level in levels),
-        F.ceil(F.octet_length(text) / 4).alias("tokens"),
+        estimated_tokens(text).alias("tokens"),
         F.xxhash64("doc_id", text).alias("_document"))
     narrow = stored(sized.drop("row"), "sizes")
     leaves = stored(narrow.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "leaves")

@@ -37,6 +37,16 @@ def test_repeated_lines_stay_in_the_last_document_only(spark):
     assert got[23] == got[24] == ("", 1, 0)
 
 
+def test_a_batch_joins_stored_runs_without_shuffling_them(spark):
+    rows = [(i, f"a line that is long enough to count, number {i % 50}") for i in range(200)]
+    index = line_dedup.indexed(spark.createDataFrame(rows, "doc_id bigint, text string"), batches=2)
+    left, right = (run[2] for run in index.runs)
+    joined = left.hint("merge").join(right, ["h1", "h2"], "left_anti")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert joined.count() == 0
+
+
 @pytest.mark.parametrize("batches", [1, 2, 7])
 def test_line_runs_give_the_same_whatever_the_batches(odd_documents, batches):
     index = line_dedup.indexed(odd_documents, batches)
@@ -147,9 +157,31 @@ def test_base_measures_and_verdicts(spark, odd_documents, no_documents):
     assert quality_rules.apply_rules(no_documents, quality_rules.quality_rules()).collect() == []
 
 
-def test_rule_order_never_changes_a_verdict(odd_documents):
-    measured, rules = quality_rules.base_measures(odd_documents), quality_rules.quality_rules()
-    assert {r.name for r in quality_rules.cheapest_order(measured, rules)} == {r.name for r in rules}
+def test_rule_order_never_changes_a_verdict(odd_documents, monkeypatch):
+    rules, verdicts = quality_rules.quality_rules(), []
+    for order in (rules, rules[::-1]):
+        monkeypatch.setattr(quality_rules, "cheapest_order", lambda measured, _: order)
+        verdicts.append(Counter((r.doc_id, r.n_words, r.kept)
+                                for r in quality_rules.apply_rules(odd_documents, rules).collect()))
+    assert verdicts[0] == verdicts[1]
+
+
+def test_rules_run_by_rejections_per_cost(spark):
+    rows = [(i, "x" * 100, i) for i in range(100)]
+    measured = spark.createDataFrame(rows, "doc_id bigint, text string, n_words int")
+    below = lambda n: F.col("n_words") < n
+    rules = [quality_rules.Rule("never", below(0)), quality_rules.Rule("dear", below(90), 100),
+             quality_rules.Rule("cheap", below(10)), quality_rules.Rule("better", below(90), 1)]
+    orders = {tuple(r.name for r in quality_rules.cheapest_order(measured.repartition(n), rules))
+              for n in (1, 3)}
+    assert orders == {("cheap", "better", "dear", "never")}
+
+
+def test_all_alphabets_count_alike(spark):
+    texts = [("latin", "word " * 8), ("cyrillic", "слов " * 8), ("han", "中文" * 5), ("empty", "")]
+    found = spark.createDataFrame(texts, "name string, text string").select(
+        "name", source_mixing.estimated_tokens(F.col("text")).alias("tokens")).collect()
+    assert dict(map(tuple, found)) == {"latin": 10, "cyrillic": 10, "han": 10, "empty": 0}
 
 
 def test_shortages_go_to_siblings_before_ancestors(spark):
