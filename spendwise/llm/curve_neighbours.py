@@ -12,6 +12,10 @@ neighbours are searched among all vectors, and the narrowest window that holds
 ``recall`` of them is taken. For vectors without any structure that is a large
 part of each curve.
 
+A task reads a range's vectors first and then its queries batch by batch, so it holds
+one range and never all queries that reach it. Of each query's results only the best
+are kept before they are merged.
+
 Inner products become distances by the usual extra coordinate, which lifts all
 vectors to the length of the longest one. Equal vectors are indexed once.
 
@@ -35,8 +39,8 @@ from spendwise.llm.inputs import read_corpus_table, stored
 CURVES = 4
 #: Directions that a curve runs through, and bits of each coordinate on it.
 DIRECTIONS, BITS = 3, 16
-#: Vectors in a range of a curve.
-RANGE_VECTORS = 4096
+#: Vectors in a range of a curve, and ranges that a curve has at least.
+RANGE_VECTORS, LEAST_RANGES = 4096, 32
 #: Queries whose true neighbours set the window's width, and the share it has to hold.
 SAMPLE_QUERIES = 128
 RECALL = 0.95
@@ -177,7 +181,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in found.T], names)
 
     names = [f"key{c}" for c in range(CURVES)]
-    ranges = max(1, n // RANGE_VECTORS)
+    ranges = max(1, n // RANGE_VECTORS, min(n // 2, LEAST_RANGES))
     shares = [i / ranges for i in range(1, ranges)]
     bounds = np.zeros((CURVES, 0), np.int64)
     if shares:
@@ -206,27 +210,44 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int) -> DataF
                              pa.array(np.full(len(taken), step is not None))],
                             ["curve", "range", "point", "ids", "vector", "is_query"])
 
-    def search(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        asks = table["is_query"].to_numpy()
-        there, asking = table.filter(pa.array(~asks)), table.filter(pa.array(asks))
-        out: list[list[dict]] = []
-        if len(there) and len(asking):
-            vectors, ids = _vectors(there["vector"].combine_chunks()), there["ids"].to_pylist()
-            queries = _vectors(asking["vector"].combine_chunks())
-            for i in range(0, len(queries), 256):
-                some = queries[i:i + 256]
-                for query, best in zip(some, _best(some @ vectors.T, k + 1)):
-                    out.append(_ranked(query, vectors[best], [ids[j] for j in best], k + 1))
-        return pa.table({"point": asking["point"] if out else pa.array([], pa.int64()),
-                         "found": pa.array(out, hits)})
-
-    hits = pa.list_(pa.struct([("lost", pa.float64()), ("vec_id", pa.int64())]))
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best of each range for its queries; a range's vectors come before its queries."""
+        place, held, vectors, ids = None, [], None, []
+        for batch in batches:
+            columns = [batch[c].to_numpy(zero_copy_only=False) for c in ("curve", "range", "is_query")]
+            change = np.any([np.diff(x.astype(np.int64), prepend=-1) != 0 for x in columns], axis=0)
+            firsts = np.flatnonzero(change).tolist()
+            for i, end in zip(firsts, [*firsts[1:], batch.num_rows]):
+                some, here = batch.slice(i, end - i), (columns[0][i], columns[1][i])
+                if here != place:
+                    place, held, vectors = here, [], None
+                if not columns[2][i]:
+                    held.append(some)
+                elif held:
+                    if vectors is None:
+                        vectors = np.concatenate([_vectors(x["vector"]) for x in held])
+                        ids = [x for part in held for x in part["ids"].to_pylist()]
+                    yield from answer(some, vectors, ids)
+
+    def answer(asking: pa.RecordBatch, vectors: np.ndarray, ids: list) -> Iterator[pa.RecordBatch]:
+        queries, points_asked = _vectors(asking["vector"]), asking["point"].to_pylist()
+        for i in range(0, len(queries), 256):
+            some, rows = queries[i:i + 256], []
+            for point, query, best in zip(points_asked[i:], some, _best(some @ vectors.T, k + 1)):
+                rows += [(point, hit["lost"], hit["vec_id"])
+                         for hit in _ranked(query, vectors[best], [ids[j] for j in best], k + 1)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.float64(), pa.int64()))],
+                ["point", "lost", "vec_id"])
+
     dealt = points.mapInArrow(deal, f"curve bigint, range bigint, {POINTS}")
-    best = (dealt.groupBy("curve", "range")
-            .applyInArrow(search, "point bigint, found array<struct<lost: double, vec_id: bigint>>")
-            .groupBy("point").agg(F.flatten(F.collect_list("found")).alias("found"))
-            .select("point", F.slice(F.array_sort(F.array_distinct("found")), 1, k + 1).alias("found")))
+    hits = (dealt.repartition("curve", "range").sortWithinPartitions("curve", "range", "is_query")
+            .mapInArrow(search, "point bigint, lost double, vec_id bigint"))
+    # A vector is found at most once on each curve, so these rows hold the k + 1 best.
+    order = Window.partitionBy("point").orderBy("lost", "vec_id")
+    best = (hits.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= CURVES * (k + 1))
+            .groupBy("point").agg(F.collect_set(F.struct("lost", "vec_id")).alias("found"))
+            .select("point", F.slice(F.array_sort("found"), 1, k + 1).alias("found")))
     # Every query gets the result of its vector, without itself.
     asked = (embeddings.where(is_query).select(
         F.col("vec_id").cast("bigint").alias("query_id"),
