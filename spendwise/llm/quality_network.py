@@ -4,7 +4,7 @@ A text is read as bytes in overlapping chunks that together cover all of it.
 Learned filters slide over each chunk, and each keeps its strongest response.
 The responses are weighed, averaged over the chunks of the text and turned into
 one probability. The network is plain numpy; it is trained on the driver on a
-bounded sample of chunks and applied by Spark to every whole text.
+bounded sample of whole texts and applied by Spark to every whole text, however long.
 
 NULL and empty texts count as one empty chunk and get a score like any other.
 Repeated rows each give a row, extra columns are ignored, and an empty table gives
@@ -30,8 +30,8 @@ FILTERS, BYTE_FEATURES = 16, 6
 CHUNK_BYTES = 256
 OVERLAP = STRIDE * (SPAN - 1)
 CHUNKS_AT_ONCE = 1024
-#: Labelled texts of each kind, and chunks of each text, that the network is trained on.
-TRAINING_TEXTS, TRAINING_CHUNKS = 1500, 6
+#: The network is trained on so many whole labelled texts of each kind, none over so many bytes.
+TRAINING_TEXTS, TRAINING_TEXT_BYTES = 1500, 1 << 16
 EPOCHS, BATCH_TEXTS, RATE = 12, 50, 0.01
 
 
@@ -151,31 +151,19 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> Network:
         share = np.clip(good / (good + bad), 0.01, 0.99) if good + bad else 0.5
         silent = Network(*(np.zeros_like(x) for x in _start()))
         return silent._replace(constant=np.float32([np.log(share / (1 - share))]))
+    text = F.coalesce("text", F.lit("")).cast("binary")
     order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = [known.where(F.col("quality") == kind).orderBy(*order).limit(TRAINING_TEXTS)
+    sizes = documents.select("doc_id", F.octet_length("text").alias("n_bytes"))
+    short = known.join(sizes.where(F.coalesce("n_bytes", F.lit(0)) <= TRAINING_TEXT_BYTES), "doc_id", "left_semi")
+    chosen = [short.where(F.col("quality") == kind).orderBy(*order).limit(TRAINING_TEXTS)
               for kind in (0, 1)]
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Some chunks from anywhere in each text."""
-        for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                rows = chunks((text or "").encode("utf-8", "replace"))
-                random = np.random.default_rng(abs(doc_id))
-                some = random.permutation(len(rows))[:TRAINING_CHUNKS]
-                out.append(rows[np.sort(some)].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["quality"], pa.array(out, pa.binary())],
-                ["doc_id", "quality", "chunks"])
-
-    texts = (documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-             .join(chosen[0].unionByName(chosen[1]), "doc_id")
-             .select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
-             .mapInArrow(pick, "doc_id bigint, quality int, chunks binary").collect())
-    texts.sort(key=lambda row: (row["doc_id"], row["chunks"]))
+    texts = (documents.select("doc_id", text.alias("text"))
+             .where(F.octet_length("text") <= TRAINING_TEXT_BYTES)
+             .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+             .select("doc_id", F.col("quality").cast("int").alias("quality"), "text").collect())
+    texts.sort(key=lambda row: (row["doc_id"], row["text"]))
     kinds = np.array([row["quality"] for row in texts], np.float32)
-    network = train([np.frombuffer(row["chunks"], np.uint8).reshape(-1, CHUNK_BYTES)
-                     for row in texts], kinds)
+    network = train([chunks(bytes(row["text"])) for row in texts], kinds)
     # The sample has another share of good texts than the corpus.
     sampled = max(kinds.sum(), 1) / max(len(kinds) - kinds.sum(), 1)
     return network._replace(constant=network.constant + np.float32(np.log(good / bad / sampled)))
