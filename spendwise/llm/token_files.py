@@ -32,15 +32,19 @@ from spendwise.settings import new_run_dir
 BLOCK_IDS = 1 << 18
 #: Texts encoded together.
 TEXTS_AT_ONCE = 512
+#: Numbers of bits that numpy has a type for.
+WHOLE_TYPES = {8: "<u1", 16: "<u2", 32: "<u4"}
 
 BLOCKS = ("shard int, block int, start bigint, n_ids bigint, id_bits int, "
-          "doc_ids array<bigint>, ends array<bigint>, ids binary")
+          "first_doc bigint, last_doc bigint, doc_ids array<bigint>, ends array<bigint>, ids binary")
 DOCUMENTS = "doc_id bigint, start bigint, ids array<bigint>"
 DIGESTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
 def pack_ids(ids: np.ndarray, id_bits: int) -> bytes:
     """``ids`` as one bit string of ``id_bits`` bits an id, least significant bit first."""
+    if id_bits in WHOLE_TYPES:
+        return ids.astype(WHOLE_TYPES[id_bits]).tobytes()
     octets = np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4)
     if id_bits % 8 == 0:
         return octets[:, :id_bits // 8].tobytes()
@@ -50,6 +54,8 @@ def pack_ids(ids: np.ndarray, id_bits: int) -> bytes:
 
 def unpack_ids(data: bytes, id_bits: int, first: int, count: int) -> np.ndarray:
     """``count`` ids from place ``first`` of what ``pack_ids`` made, reading only their bytes."""
+    if id_bits in WHOLE_TYPES:
+        return np.frombuffer(data, WHOLE_TYPES[id_bits], count, first * id_bits // 8).astype("<u4")
     begin, end = first * id_bits, (first + count) * id_bits
     octets = np.frombuffer(data, np.uint8)[begin // 8:-(-end // 8)]
     out = np.zeros((count, 4), np.uint8)
@@ -72,7 +78,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         doc_ids, parts, n_ids = [], [], 0
 
         def close() -> pa.RecordBatch:
-            row = [shard, block, start, n_ids, id_bits, doc_ids,
+            known = [x for x in doc_ids if x is not None] or [None]
+            row = [shard, block, start, n_ids, id_bits, known[0], known[-1], doc_ids,
                    np.cumsum([len(x) for x in parts]).tolist(),
                    pack_ids(np.concatenate(parts), id_bits)]
             return pa.RecordBatch.from_arrays(
@@ -91,8 +98,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         if doc_ids:
             yield close()
 
-    names = ["shard", "block", "start", "n_ids", "id_bits", "doc_ids", "ends", "ids"]
-    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(),
+    names = ["shard", "block", "start", "n_ids", "id_bits", "first_doc", "last_doc", "doc_ids", "ends", "ids"]
+    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(),
              pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                              F.coalesce("text", F.lit("")).alias("text"))
@@ -100,8 +107,13 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
      .mapInArrow(blocks, BLOCKS).write.parquet(path))
 
 
-def _documents(spark: SparkSession, path: str, columns: str, row) -> DataFrame:
-    """One row per document of the files: ``row(ids)`` behind its id and its first id's place."""
+def _documents(spark: SparkSession, path: str, columns: str, row,
+               between: tuple[int, int] | None = None) -> DataFrame:
+    """One row per document of the files: ``row(ids)`` behind its id and its first id's place.
+
+    ``between`` gives the smallest and largest ``doc_id`` wanted; blocks without such documents
+    aren't read, and of the others only the wanted ids are unpacked.
+    """
     blocks = spark.read.schema(BLOCKS).parquet(path)
     # One number per shard: where the shard's first id stands among all ids.
     sizes = {x.shard: x.n for x in blocks.groupBy("shard").agg(F.sum("n_ids").alias("n")).collect()}
@@ -111,21 +123,32 @@ def _documents(spark: SparkSession, path: str, columns: str, row) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_pylist():
-                start, out = before[block["shard"]] + block["start"], []
-                ids = unpack_ids(block["ids"], block["id_bits"], 0, block["n_ids"])
-                for doc_id, a, b in zip(block["doc_ids"], [0, *block["ends"]], block["ends"]):
-                    out.append((doc_id, start + a, *row(ids[a:b])))
+                start = before[block["shard"]] + block["start"]
+                found = [(doc_id, a, b) for doc_id, a, b
+                         in zip(block["doc_ids"], [0, *block["ends"]], block["ends"])
+                         if between is None or doc_id is not None and between[0] <= doc_id <= between[1]]
+                if not found:
+                    continue
+                first, last = found[0][1], found[-1][2]
+                ids = unpack_ids(block["ids"], block["id_bits"], first, last - first)
+                out = [(doc_id, start + a, *row(ids[a - first:b - first])) for doc_id, a, b in found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, kind) for x, kind in zip(zip(*out), kinds)], names)
 
     names = [x.split()[0] for x in columns.split(", ")]
     kinds = [pa.list_(pa.int64()) if "array" in x else pa.int64() for x in columns.split(", ")]
+    if between is not None:
+        blocks = blocks.where((F.col("first_doc") <= between[1]) & (F.col("last_doc") >= between[0]))
     return blocks.mapInArrow(read, columns)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """doc_id, start and ids of every document; start counts the ids of all documents before it."""
-    return _documents(spark, path, DOCUMENTS, lambda ids: (ids.tolist(),))
+def read_token_files(spark: SparkSession, path: str,
+                     between: tuple[int, int] | None = None) -> DataFrame:
+    """doc_id, start and ids of every document; start counts the ids of all documents before it.
+
+    ``between`` limits this to documents from one ``doc_id`` to another, both included.
+    """
+    return _documents(spark, path, DOCUMENTS, lambda ids: (ids.tolist(),), between)
 
 
 def token_file_digests(spark: SparkSession, path: str) -> DataFrame:

@@ -24,6 +24,8 @@ REMEMBERED_WORDS = 600_000
 #: Texts whose words are looked up together.
 TEXTS_AT_ONCE = 256
 TOKEN_ID = attrgetter("id")
+#: Signs that are a piece of their own behind a word of letters.
+END_SIGNS = frozenset(".,;:!?")
 SPACE_RUN = re.compile(r"\s \s")
 SAFE_CUT = re.compile(r"(?<=\S) | (?=\S)")
 #: How byte-level tokenizers cut a text unless their file has a pattern of its own.
@@ -63,8 +65,11 @@ class WordEncoder:
         self.letters = byte_letters()
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added)) if added else None
+        self.end_signs = {sign: self._ids(sign) for sign in END_SIGNS}
         self.known: dict[str | bytes, bytes] = {}
         self.known_pieces: dict[str, bytes] = {}
+        #: Words whose letters become marks when normalized; a mark and a sign behind it are one piece.
+        self.uneven: set[str] = set()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text, as unsigned 32-bit integers."""
@@ -81,6 +86,7 @@ class WordEncoder:
             # Frequent words are among those of any few texts, so they stay.
             self.known = {word: self.known[word] for word in used.intersection(self.known)}
             self.known_pieces.clear()
+            self.uneven.intersection_update(self.known)
         self._learn(used.difference(self.known))
         out = [np.frombuffer(b"".join(map(self.known.__getitem__, row)), np.uint32)
                for row in words]
@@ -98,16 +104,28 @@ class WordEncoder:
         return [first.encode(), *rest]
 
     def _learn(self, words: set[str | bytes]) -> None:
-        plain = [word for word in words if type(word) is str and word.isalpha()]
-        # Words of letters are one piece each, and are prepared all at once.
+        texts = [word for word in words if type(word) is str]
+        ended = [word for word in texts if word[-1:] in END_SIGNS and word[:-1].isalpha()]
+        plain = {word for word in texts if word.isalpha()}
+        plain.update(word[:-1] for word in ended if word[:-1] not in self.known)
+        self._learn_plain(list(plain))
+        self.known.update((word, self.known[word[:-1]] + self.end_signs[word[-1]])
+                          for word in ended if word[:-1] not in self.uneven)
+        for word in words.difference(self.known):
+            self.known[word] = self._encode_word(word)
+
+    def _learn_plain(self, plain: list[str]) -> None:
+        """Words of letters are one piece each, and are prepared all at once."""
         if self.ends_words:
             texts = self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ")
         else:
             texts = [" " + word for word in plain]
-        pieces = zip(plain, texts, self._written(texts))
-        self.known.update((word, self._ids(piece)) for word, text, piece in pieces if text.strip(" ").isalpha())
-        for word in words.difference(self.known):
-            self.known[word] = self._encode_word(word)
+        for word, text, written in zip(plain, texts, self._written(texts)):
+            if text.strip(" ").isalpha():
+                self.known[word] = self._ids(written)
+            else:
+                self.uneven.add(word)
+                self.known[word] = self._encode_word(word)
 
     def _encode_word(self, word: str | bytes) -> bytes:
         if self.ends_words:

@@ -17,7 +17,7 @@ from spendwise.llm.word_encoder import WordEncoder
 
 #: Pieces of made-up texts: white space of all kinds, contractions, marks, added tokens.
 PARTS = [" ", "  ", "\n", "\t", "a", "'s", "B", "é", "ß", "İ", "ﬁ", "1", "23", ".", "!?", "\xa0", "̈",
-         "中", "🙂", "^", "the", "\x1c", "\x00", "<|endoftext|>", "</w>", "Σ", "ς", "​", "\r", "▁", "ing"]
+         "中", "🙂", "^", "the", "\x1c", "\x00", "<|endoftext|>", "</w>", "Σ", "ς", "​", "\r", "▁", "ing", "?", ",", "\u0958"]
 
 
 def made_up_texts(n, length, seed):
@@ -76,6 +76,9 @@ def test_token_files_hold_every_document_in_order(spark, odd_documents, no_docum
     got = sorted(map(tuple, token_files.read_token_files(spark, f"{workdir}/tokens").collect()),
                  key=lambda row: row[1])
     assert got == want
+    part = token_files.read_token_files(spark, f"{workdir}/tokens", between=(5, 107)).collect()
+    assert sorted(map(tuple, part)) == [row for row in want if row[0] is not None and 5 <= row[0] <= 107]
+    assert token_files.read_token_files(spark, f"{workdir}/tokens", between=(50, 60)).collect() == []
     digests = token_files.token_file_digests(spark, f"{workdir}/tokens").orderBy("start").collect()
     assert [tuple(r) for r in digests] == [
         (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
