@@ -27,7 +27,7 @@ LATE_AFTER_DAYS = 2
 
 # --- repeated records -----------------------------------------------------
 
-def dedup_transactions(purchases: DataFrame) -> DataFrame:
+def dedup_transactions(purchases: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Keep the latest received version of each purchase id.
 
     Per id, the row with the greatest ``received_at``; among rows sharing it,
@@ -35,11 +35,17 @@ def dedup_transactions(purchases: DataFrame) -> DataFrame:
     lowest, text by code point), so exact copies give one row. One ``max``
     over a struct per id: Spark aggregates partially before the shuffle, so
     each task sends at most one row per id.
+
+    ``columns`` limits the result to these columns. Columns behind the last of
+    them then aren't read: they only decide between rows that are equal in all others.
     """
     cols = schemas.names(schemas.CARD_PURCHASES)
-    order_key = F.struct(F.col("received_at").alias("_received"), *[F.col(c) for c in cols])
+    columns = columns or cols
+    last = max(cols.index(c) for c in columns if c != "received_at")
+    compared = [c for c in cols[:last + 1] if c != "id"]
+    order_key = F.struct("received_at", *[c for c in compared if c != "received_at"])
     latest = purchases.groupBy("id").agg(F.max(order_key).alias("_row"))
-    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    return latest.select(*["id" if c == "id" else F.col(f"_row.{c}").alias(c) for c in columns])
 
 
 def _versions(df: DataFrame, key: str, extra_aggs: list) -> DataFrame:

@@ -24,13 +24,16 @@ from spendwise.operators import cleaning
 from spendwise.operators.measures import TOTAL_TYPE
 from spendwise.operators.quality import dedup_transactions
 from spendwise.operators.sequences import (
-    MICROS_PER_MINUTE, VELOCITY_WINDOW_MINUTES, card_velocity_alerts,
+    MICROS_PER_MINUTE, VELOCITY_MIN_PURCHASES, VELOCITY_WINDOW_MINUTES, card_velocity_alerts,
 )
 from spendwise.settings import join_path
 from spendwise.sources import storage
 
 # Nearly all purchases arrive within two days of being made; most of the others take months.
 VELOCITY_LATENESS = dt.timedelta(days=2)
+# What alerts need to know of a purchase and its versions.
+RECENT_PURCHASES = T.StructType([schemas.CARD_PURCHASES[name] for name in
+                                 ("id", "date", "client_id", "card_id", "amount", "received_at")])
 
 
 def read_landed(spark: SparkSession, source: str,
@@ -149,35 +152,57 @@ def _before(spark: SparkSession, folder: str, schema: T.StructType, epoch_id: in
     return rows.where(F.col("epoch") < epoch_id).drop("epoch")
 
 
-def _versions_around(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """All earlier versions of the ``new`` purchases and of those near them on the same cards."""
+def _near_in_time(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """``new`` and the earlier records that may share a window with one of them."""
     reach = dt.timedelta(minutes=VELOCITY_WINDOW_MINUTES)
     first, last = new.agg(F.min("date"), F.max("date")).first()
-    ids = new.select("id")
-    if first is not None:
-        # All that shares a window with a purchase lies in its own time block or one beside it.
-        block = F.floor(epoch_micros("date") / (VELOCITY_WINDOW_MINUTES * MICROS_PER_MINUTE))
-        near = new.select("card_id", F.explode(F.sequence(block - 1, block + 1)).alias("_b")).distinct()
-        around = (earlier.where(F.col("date").between(F.lit(first - reach), F.lit(last + reach)))
-                  .withColumn("_b", block).join(near, ["card_id", "_b"], "left_semi"))
-        ids = ids.unionByName(around.select("id"))
-    return earlier.join(ids, "id", "left_semi")
+    if first is None:
+        return new
+    return earlier.where(F.col("date").between(F.lit(first - reach), F.lit(last + reach))).unionByName(new)
+
+
+def _crowded_purchases(records: DataFrame) -> DataFrame:
+    """Ids of all purchases in windows that reach the limit if every record counts.
+
+    A window lies in two time blocks of its length, so one of them holds half the limit.
+    """
+    block = F.floor(epoch_micros("date") / (VELOCITY_WINDOW_MINUTES * MICROS_PER_MINUTE))
+    placed = (records.where(F.col("card_id").isNotNull() & F.col("date").isNotNull())
+              .select("id", "card_id", block.alias("_b")))
+    busy = (placed.groupBy("card_id", "_b").agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= (VELOCITY_MIN_PURCHASES + 1) // 2)
+            .select("card_id", F.explode(F.sequence(F.col("_b") - 1, F.col("_b") + 1)).alias("_b")))
+    return placed.join(busy, ["card_id", "_b"], "left_semi").select("id").distinct()
+
+
+def _versions_of(ids: DataFrame, records: DataFrame) -> DataFrame:
+    """All records of the purchases in the stored table ``ids``.
+
+    Such a table has a known size, so Spark brings a small one to the records instead of
+    shuffling all of those.
+    """
+    between = F.col("id").between(*map(F.lit, ids.agg(F.min("id"), F.max("id")).first()))
+    return records.where(between).join(ids, "id", "left_semi")
 
 
 def _alert_on(out_dir: str, lateness: dt.timedelta):
-    purchases, alerts = join_path(out_dir, "recent_purchases"), join_path(out_dir, "alerts")
+    purchases, crowded, alerts = (join_path(out_dir, x) for x in ("recent_purchases", "crowded", "alerts"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = _before(spark, purchases, schemas.CARD_PURCHASES, epoch_id)
+        epoch = f"epoch={epoch_id}"
+        earlier = _before(spark, purchases, RECENT_PURCHASES, epoch_id)
         late = F.col("received_at") > F.col("date") + F.lit(lateness)
         # A replay of the same micro-batch replaces what its first run wrote.
-        path = join_path(purchases, f"epoch={epoch_id}")
-        batch.where(~F.coalesce(late, F.lit(False))).write.mode("overwrite").parquet(path)
-        new = spark.read.schema(schemas.CARD_PURCHASES).parquet(path)
-        found = card_velocity_alerts(dedup_transactions(_versions_around(earlier, new).unionByName(new)))
-        fresh = found.join(_before(spark, alerts, ALERTS, epoch_id), "id", "left_anti")
-        fresh.write.mode("overwrite").parquet(join_path(alerts, f"epoch={epoch_id}"))
+        (batch.where(~F.coalesce(late, F.lit(False))).select(*RECENT_PURCHASES.names)
+         .write.mode("overwrite").parquet(join_path(purchases, epoch)))
+        new = spark.read.schema(RECENT_PURCHASES).parquet(join_path(purchases, epoch))
+        storage.write_table(_crowded_purchases(_near_in_time(earlier, new)), join_path(crowded, epoch))
+        ids = storage.read_table(spark, join_path(crowded, epoch), "id bigint")
+        versions = _versions_of(ids, earlier.unionByName(new))
+        found = card_velocity_alerts(dedup_transactions(versions, ["id", "date", "card_id", "amount"]))
+        raised = _before(spark, alerts, ALERTS, epoch_id).join(ids, "id", "left_semi")
+        found.join(raised, "id", "left_anti").write.mode("overwrite").parquet(join_path(alerts, epoch))
 
     return handle
 
@@ -188,9 +213,9 @@ def start_velocity_alert_stream(spark: SparkSession, source: str, out_dir: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Raise an alert as soon as a card's purchases within an hour reach the limit.
 
-    Each micro-batch looks at its purchases together with those near them in time
-    on the same cards and applies the rule of ``card_velocity_alerts``, with one
-    version of each purchase. The purchase that opens a burst raises one alert,
+    Each micro-batch looks for purchases that are close together on a card, among its own
+    and those near them in time, and applies the rule of ``card_velocity_alerts`` to these,
+    with one version of each purchase. The purchase that opens a burst raises one alert,
     with the count at that time. Purchases received more than ``lateness`` after
     they were made are dropped: an alert about them would come too late to act on.
     Files may land in any order.

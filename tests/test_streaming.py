@@ -116,3 +116,17 @@ def test_velocity_alerts_do_not_depend_on_the_order_of_files(spark, workdir):
         spark.createDataFrame(sum(steps, []), schemas.CARD_PURCHASES)))
     assert compare(spark_rows(got), spark_rows(want)) is None
     assert sorted(r["id"] for r in got.collect()) == [1, 10]
+
+
+def test_velocity_alerts_do_not_shuffle_earlier_purchases(spark, workdir):
+    nine = dt.datetime(2019, 5, 1, 9)
+    # A lone purchase every two hours, and one burst.
+    earlier = [row for i in range(200) for row in _burst(1, nine + dt.timedelta(hours=2 * i), [0], i)]
+    records = spark.createDataFrame(earlier + _burst(2, nine, range(5), 1000), schemas.CARD_PURCHASES)
+    records.write.parquet(f"{workdir}/records")
+    records = spark.read.schema(schemas.CARD_PURCHASES).parquet(f"{workdir}/records")
+    storage.write_table(jobs._crowded_purchases(records), f"{workdir}/ids")
+    ids = storage.read_table(spark, f"{workdir}/ids", "id bigint")
+    versions = jobs._versions_of(ids, records)
+    assert sorted(r.id for r in versions.collect()) == list(range(1000, 1005))
+    assert "Exchange hashpartitioning" not in versions._jdf.queryExecution().toString()
