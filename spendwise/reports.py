@@ -447,8 +447,10 @@ def client_segments_kmeans(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each purchase is for its card, scored from its history."""
-    return scoring.transaction_anomaly_scores(latest_purchases(spark, data_dir),
-                                              cards(spark, data_dir), users(spark, data_dir))
+    latest = quality.dedup_transactions(
+        tables.card_purchases(spark, data_dir),
+        ["id", "date", "client_id", "card_id", "amount", "merchant_id", "merchant_state"])
+    return scoring.transaction_anomaly_scores(latest, cards(spark, data_dir), users(spark, data_dir))
 
 
 # --- jobs that write tables -----------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from spendwise import reports
 from spendwise.plans import jobs
@@ -53,3 +54,15 @@ def test_hot_card_windows_partition_by_time_block(spark, small_dir):
     assert "hashpartitioning(card_id" in p and "_b" in p.split("hashpartitioning(card_id")[1][:60]
     p = plan(reports.client_running_spend(spark, small_dir))
     assert "_blk" in p.split("hashpartitioning(client_id")[1][:60]
+
+
+def test_anomaly_scores_shuffle_purchases_three_times(spark, small_dir, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)  # as with tables too large to broadcast
+    try:
+        reports.transaction_anomaly_scores(spark, small_dir).explain("formatted")
+    finally:
+        spark.conf.set(threshold, before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len([columns for columns in shuffled if re.search(r"\bid#.*\bamount#", columns)]) == 3
