card_bursts: deal out purchases by card and day once

Symptom: card_bursts wrote 1005 MB to shuffles and read 1731 MB for 0.09 GB of purchases.
Evidence: Every purchase was copied into the next half hour to find its predecessor, then dealt out again by day to number the sessions, then once more to add them up, though most purchases are alone in their session.
Fix: Work in days from the start and copy only purchases of a day's last half hour; number sessions in the same partitions, and leave out purchases without another one within the gap before that.
Effect: at 1 GB of input CPU 1081 -> 546 s, shuffle 10.51 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 5088 -> 2117 s, shuffle 64.39 -> 27.83 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 5.60 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1110 -> 554 s, shuffle 9.85 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 738 -> 604 MB.

@@ -7,9 +7,9 @@ operators split each key's timeline into time blocks instead:
 * running totals use block prefix sums - totals per (key, block), a window
   over the much smaller block table for offsets, then a window within each
   (key, block) plus its offset;
-* look-ahead and look-back windows (velocity, sessions) copy each row into
-  the neighbouring block, so every row sees all rows it needs inside one
-  (key, block) partition; at most twice the rows move.
+* look-ahead and look-back windows (velocity, sessions) copy rows that are
+  near a neighbouring block into it, so every row sees all rows it needs
+  inside one (key, block) partition; at most twice the rows move.
 
 The join on (key, block) hash-partitions both sides, and the window that
 follows reuses that partitioning without another shuffle.
@@ -39,15 +39,17 @@ OUTLIER_MIN_AMOUNTS = 10
 
 def running_totals(df: DataFrame, key: str, order: list[str], values: dict[str, Column],
                    block_micros: int = MICROS_PER_DAY, time_col: str = "_t",
-                   seq_name: str | None = None) -> DataFrame:
+                   seq_name: str | None = None, block_col: str | None = None) -> DataFrame:
     """Add running sums of ``values`` (and a 1-based position) per ``key`` in ``order``.
 
     ``order`` must start with ``time_col`` (microseconds) and give a total
     order. A running sum is NULL until the first non-NULL value, like a
     window sum. Work per task is bounded by one key's rows in one block.
+    ``block_col`` names a column that already holds each row's time block;
+    rows partitioned by it and ``key`` aren't shuffled again.
     """
     names = list(values)
-    d = df.withColumn("_blk", F.floor(F.col(time_col) / block_micros))
+    d = df.withColumn("_blk", F.col(block_col) if block_col else F.floor(F.col(time_col) / block_micros))
     for i, n in enumerate(names):
         d = d.withColumn(f"_v{i}", values[n])
     blocks = d.groupBy(key, "_blk").agg(
@@ -87,12 +89,16 @@ def client_running_spend(latest: DataFrame) -> DataFrame:
                       F.col("running_total").cast(TOTAL_TYPE).alias("running_total"))
 
 
-def _with_neighbour_copies(rows: DataFrame, bucket_micros: int, shift: int) -> DataFrame:
-    """Each row once in its own bucket (``_own`` true) and once copied into bucket ``+shift``."""
-    rows = rows.withColumn("_b", F.floor(F.col("_t") / bucket_micros))
-    own = rows.withColumn("_own", F.lit(True))
-    copy = rows.withColumn("_b", F.col("_b") + shift).withColumn("_own", F.lit(False))
-    return own.unionByName(copy)
+def _with_neighbour_copies(rows: DataFrame, bucket_micros: int, shift: int, reach_micros: int) -> DataFrame:
+    """Each row once in its own time bucket (``_own`` true), and a copy in bucket ``+shift`` if near it.
+
+    ``shift`` is 1 or -1. Near are rows at most ``reach_micros`` from that bucket. ``_b`` is where a bucket starts.
+    """
+    into = F.pmod("_t", F.lit(bucket_micros))
+    own = F.col("_t") - into
+    near = into >= bucket_micros - reach_micros if shift > 0 else into < reach_micros
+    buckets = F.when(near, F.array(own, own + shift * bucket_micros)).otherwise(F.array(own))
+    return rows.withColumn("_b", F.explode(buckets)).withColumn("_own", F.col("_b") == own)
 
 
 def card_velocity_alerts(latest: DataFrame, minutes: int = VELOCITY_WINDOW_MINUTES,
@@ -106,7 +112,7 @@ def card_velocity_alerts(latest: DataFrame, minutes: int = VELOCITY_WINDOW_MINUT
     width = minutes * MICROS_PER_MINUTE
     rows = _timed(latest, "card_id").select(
         "id", "card_id", "date", "_t", parse_amount("amount").alias("_amount"))
-    both = _with_neighbour_copies(rows, width, -1)
+    both = _with_neighbour_copies(rows, width, -1, width)
     ahead = Window.partitionBy("card_id", "_b").orderBy("_t").rangeBetween(0, width - 1)
     counted = (both.withColumn("window_count", F.count(F.lit(1)).over(ahead))
                .withColumn("window_total", F.sum("_amount").over(ahead))
@@ -121,22 +127,26 @@ def card_bursts(latest: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
     """Sessions of a card's purchases split by idle gaps longer than ``gap_minutes``.
 
     A row starts a session when its predecessor (in time, then id order) is
-    more than ``gap_minutes`` earlier, or absent. The predecessor, when
-    within the gap, lies in the same or the previous bucket of ``gap_minutes``
-    width, so rows copied one bucket forward make the check local. Session
-    numbers are running counts of session starts (block prefix sums).
+    more than ``gap_minutes`` earlier, or absent. Rows in the last
+    ``gap_minutes`` of a day are copied into the next one, so the check is local
+    to a card's day. Purchases that are alone in their session are left out
+    there. Session numbers are running counts of session starts (block prefix
+    sums) over the same days.
     """
     width = gap_minutes * MICROS_PER_MINUTE
+    block = max(MICROS_PER_DAY, width)
     rows = _timed(latest, "card_id").select(
         "id", "card_id", "date", "merchant_id", "_t", parse_amount("amount").alias("_amount"))
-    both = _with_neighbour_copies(rows, width, 1)
+    both = _with_neighbour_copies(rows, block, 1, width)
     w = Window.partitionBy("card_id", "_b").orderBy("_t", "id")
-    prev_t = F.lag("_t").over(w)
-    flagged = (both.withColumn("_prev", prev_t).where(F.col("_own"))
-               .withColumn("_start", (F.col("_prev").isNull()
-                                      | (F.col("_t") - F.col("_prev") > width)).cast("int"))
-               .drop("_b", "_own", "_prev"))
-    numbered = running_totals(flagged, "card_id", ["_t", "id"], {"_session": F.col("_start")})
+    # Without a later purchase in this block, the next one comes after its end at the earliest.
+    to_next = F.coalesce(F.lead("_t").over(w) - F.col("_t"), block - F.pmod("_t", F.lit(block)))
+    flagged = (both.withColumn("_start", F.coalesce(F.col("_t") - F.lag("_t").over(w) > width, F.lit(True)))
+               .withColumn("_alone", F.col("_start") & (to_next > width))
+               .where(F.col("_own") & (~F.col("_alone") | F.lit(min_purchases <= 1)))
+               .drop("_own", "_alone"))
+    numbered = running_totals(flagged, "card_id", ["_t", "id"], {"_session": F.col("_start").cast("int")},
+                              block_col="_b")
     sessions = (numbered.groupBy("card_id", "_session")
                 .agg(F.min("date").alias("session_start"), F.max("date").alias("session_end"),
                      F.count(F.lit(1)).alias("purchases"),

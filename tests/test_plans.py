@@ -56,6 +56,14 @@ def test_hot_card_windows_partition_by_time_block(spark, small_dir):
     assert "_blk" in p.split("hashpartitioning(client_id")[1][:60]
 
 
+def test_card_sessions_deal_out_purchases_by_card_once(spark, small_dir, capsys):
+    reports.card_bursts(spark, small_dir).explain("formatted")
+    text = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    assert len([columns for columns in shuffled if re.search(r"\bid#.*\bmerchant_id#", columns)]) == 1
+    assert "Union" not in text
+
+
 def test_anomaly_scores_shuffle_purchases_three_times(spark, small_dir, capsys):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from rawdata import T, land, purchase
 
-from spendwise import reports
+from spendwise import reports, schemas
 from spendwise.operators import sequences
 
 
@@ -76,6 +76,35 @@ def test_exact_window_edges(spark, bursts_dir):
     assert sorted(r["purchases"] for r in sessions) == [3, 3]
 
 
+@pytest.mark.parametrize("gap,least", [(7, 1), (30, 1), (30, 2), (31, 3), (24 * 60, 3), (3 * 24 * 60, 1)])
+def test_sessions_of_any_gap_and_size(spark, bursts_dir, gap, least):
+    latest = reports.latest_purchases(spark, bursts_dir)
+    got = sequences.card_bursts(latest, gap, least)
+    sql = (sequences.CARD_BURSTS_SQL.replace("INTERVAL 30 MINUTE", f"INTERVAL {gap} MINUTE")
+           .replace("count(*) >= 3", f"count(*) >= {least}"))
+    _, want = duck_rows(bursts_dir, sql)
+    assert len(want) > 0
+    assert compare(spark_rows(got), want) is None
+
+
+def test_sessions_across_midnight(spark):
+    midnight = T(2019, 3, 2)
+    minutes = {
+        1: [-30, 0, 30],                    # each exactly the gap after the one before
+        2: [-31, 0, 30],                    # one minute more: the first is alone
+        3: [-1, 1, 29],
+        4: range(-1440, 2 * 1440, 30),      # never idle for three days
+    }
+    rows = [(card, midnight + dt.timedelta(minutes=m)) for card, ms in minutes.items() for m in ms]
+    # Purchases without a merchant, an amount, a card or a date.
+    rows += [(5, midnight)] * 3 + [(None, midnight)] * 3 + [(6, None)] * 3
+    bought = [purchase(i, date, 1, card, None, merchant_id=None) for i, (card, date) in enumerate(rows)]
+    found = sequences.card_bursts(spark.createDataFrame(bought, schemas.CARD_PURCHASES)).collect()
+    assert {r.card_id: r.purchases for r in found} == {1: 3, 3: 3, 4: 144, 5: 3}
+    assert {(r.merchants, r.total_spent) for r in found} == {(0, None)}
+    assert sequences.card_bursts(spark.createDataFrame([], schemas.CARD_PURCHASES)).count() == 0
+
+
 @pytest.mark.parametrize("block_minutes", [1, 7, 60, 24 * 60])
 def test_running_totals_any_block_size(spark, block_minutes):
     rows = [(k % 3, i, (i * 37) % 1000 * 60_000_000, None if i % 11 == 0 else i % 7 - 3)
