@@ -26,7 +26,7 @@ from spendwise.operators.quality import dedup_transactions
 from spendwise.operators.sequences import (
     MICROS_PER_MINUTE, VELOCITY_MIN_PURCHASES, VELOCITY_WINDOW_MINUTES, card_velocity_alerts,
 )
-from spendwise.settings import join_path
+from spendwise.settings import ensure_checkpoint_dir, join_path
 from spendwise.sources import storage
 
 # Nearly all purchases arrive within two days of being made; most of the others take months.
@@ -51,6 +51,12 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _read_once(lookup: DataFrame) -> DataFrame:
+    """``lookup`` as it is now, stored in the shared folder, so no micro-batch has to build it again."""
+    ensure_checkpoint_dir(lookup.sparkSession)
+    return lookup.checkpoint(eager=True)
+
+
 def start_clean_stream(spark: SparkSession, source: str, mcc_codes: DataFrame, table_path: str,
                        checkpoint: str, max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
@@ -103,10 +109,11 @@ def start_daily_spend_stream(spark: SparkSession, source: str, mcc_codes: DataFr
     """Keep daily totals current as records land; each micro-batch emits the days it changed.
 
     Aggregate state is kept in the checkpoint, so a restart continues the
-    totals instead of recounting; each epoch's output is idempotent.
+    totals instead of recounting; each epoch's output is idempotent. The category
+    lookup is read once, when the query starts.
     """
     stream = read_landed(spark, source, max_files_per_trigger)
-    cleaned = cleaning.clean_transactions(stream, mcc_codes, keep=["received_at"])
+    cleaned = cleaning.clean_transactions(stream, _read_once(mcc_codes), keep=["received_at"])
     writer = (daily_spend_updates(cleaned).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_upsert_epoch(sink)))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from compare import compare, spark_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from rawdata import GOLDEN, land, purchase
+from rawdata import GOLDEN, document, land, purchase
 
 from spendwise import reports, schemas
 from spendwise.operators import cleaning
@@ -65,6 +66,32 @@ def test_daily_spend_stream_matches_batch(spark, workdir):
     assert compare(spark_rows(got), spark_rows(want)) is None
 
 
+def test_daily_spend_of_odd_purchases(spark, workdir):
+    day = dt.datetime(2019, 5, 1)
+    twice = purchase(1, day, 1, 1, "$2.00", mcc=742)  # a code that the document lists as two keys
+    rows = [twice, twice, purchase(2, day, 1, 1, None, mcc=None), purchase(3, day, None, None, "two", mcc=1),
+            purchase(4, None, 1, 1, "$4.00")]
+    codes = document('{"742": "Vets", "0742": "Animal care", "letters": "None"}')
+    raw = land(spark, os.path.join(workdir, "raw"), card_purchases=rows, mcc_code_documents=[codes])
+    src = os.path.join(workdir, "landing")
+    _land_files(spark, tables.card_purchases(spark, raw), src, 2)
+    got = jobs.stream_daily_spend(spark, src, reports.mcc_codes(spark, raw), workdir, 1).collect()
+    assert [(r.day, r.transactions, r.total_spent) for r in got] == [(day.date(), 6, 8)]
+
+
+@pytest.mark.parametrize("start", [jobs.start_daily_spend_stream])
+def test_micro_batches_do_not_parse_the_category_document(spark, workdir, capsys, start):
+    raw = land(spark, os.path.join(workdir, "raw"), **GOLDEN)
+    src = os.path.join(workdir, "landing")
+    _land_files(spark, tables.card_purchases(spark, raw), src, 2)
+    query = start(spark, src, reports.mcc_codes(spark, raw), os.path.join(workdir, "out"),
+                  os.path.join(workdir, "ckpt"), 1)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "posexplode" not in plan
+
+
 def _burst(card, start, minutes, first_id, delay=dt.timedelta(0)):
     """Purchases of one card at the given minutes after ``start``, received ``delay`` later."""
     times = [start + dt.timedelta(minutes=m) for m in minutes]
