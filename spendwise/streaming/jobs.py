@@ -62,13 +62,13 @@ def start_clean_stream(spark: SparkSession, source: str, mcc_codes: DataFrame, t
                        available_now: bool = True) -> StreamingQuery:
     """Clean landed records continuously and append them to the year/month clean table.
 
-    The category lookup is static and joined to each micro-batch. The file
+    The category lookup is read once, when the query starts, and joined to each micro-batch. The file
     sink records every committed batch in its metadata log, so a batch
     replayed after a failure is never written twice, and readers of the
     table see only committed files.
     """
     stream = read_landed(spark, source, max_files_per_trigger)
-    cleaned = cleaning.clean_transactions(stream, mcc_codes)
+    cleaned = cleaning.clean_transactions(stream, _read_once(mcc_codes))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint)
               .partitionBy("year", "month").option("path", table_path))

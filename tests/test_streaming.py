@@ -66,7 +66,7 @@ def test_daily_spend_stream_matches_batch(spark, workdir):
     assert compare(spark_rows(got), spark_rows(want)) is None
 
 
-def test_daily_spend_of_odd_purchases(spark, workdir):
+def test_streams_of_odd_purchases(spark, workdir):
     day = dt.datetime(2019, 5, 1)
     twice = purchase(1, day, 1, 1, "$2.00", mcc=742)  # a code that the document lists as two keys
     rows = [twice, twice, purchase(2, day, 1, 1, None, mcc=None), purchase(3, day, None, None, "two", mcc=1),
@@ -77,9 +77,12 @@ def test_daily_spend_of_odd_purchases(spark, workdir):
     _land_files(spark, tables.card_purchases(spark, raw), src, 2)
     got = jobs.stream_daily_spend(spark, src, reports.mcc_codes(spark, raw), workdir, 1).collect()
     assert [(r.day, r.transactions, r.total_spent) for r in got] == [(day.date(), 6, 8)]
+    got = jobs.stream_clean_transactions(spark, src, reports.mcc_codes(spark, raw), workdir, 1)
+    assert compare(spark_rows(got), spark_rows(reports.transactions(spark, raw))) is None
+    assert got.count() == 7
 
 
-@pytest.mark.parametrize("start", [jobs.start_daily_spend_stream])
+@pytest.mark.parametrize("start", [jobs.start_daily_spend_stream, jobs.start_clean_stream])
 def test_micro_batches_do_not_parse_the_category_document(spark, workdir, capsys, start):
     raw = land(spark, os.path.join(workdir, "raw"), **GOLDEN)
     src = os.path.join(workdir, "landing")
